@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantwatch.functions import compliance_score_vector, reward_status, risk_level
+from plantwatch.functions.timeparts import hour_start, week_start
 from plantwatch.operators.clean import first_per_key, valid_rows
 
 BREACH_CATEGORIES = ["temperature", "humidity", "noise", "light", "vibration"]
@@ -40,7 +41,7 @@ def breach_map(prefix_cols: dict[str, Column]) -> Column:
 
 
 def with_hour(df: DataFrame, ts: str = "reading_timestamp") -> DataFrame:
-    return df.withColumn("hour_timestamp", F.date_trunc("hour", F.col(ts)))
+    return df.withColumn("hour_timestamp", hour_start(ts))
 
 
 def hourly_partials(clean_valid: DataFrame) -> DataFrame:
@@ -109,8 +110,7 @@ def daily_compliance(hourly: DataFrame) -> DataFrame:
 def weekly_trend(daily: DataFrame) -> DataFrame:
     """Weekly trend per factory; Monday-start weeks, most frequent risk level
     (ties to the alphabetically smallest)."""
-    return (daily.withColumn("week_start",
-                             F.to_date(F.date_trunc("week", F.col("compliance_date"))))
+    return (daily.withColumn("week_start", week_start("compliance_date"))
             .groupBy("factory_id", "week_start")
             .agg(F.avg("avg_compliance_score").alias("weekly_avg_score"),
                  F.min("min_compliance_score").alias("weekly_min_score"),

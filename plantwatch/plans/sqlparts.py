@@ -22,5 +22,6 @@ def round_half_up_sql(expr: str, digits: int) -> str:
     return f"(floor(({expr}) * {scale} + 0.5) / {scale})"
 
 
-def with_ctes(*ctes: tuple[str, str], body: str) -> str:
-    return "WITH " + ",\n".join(f"{name} AS ({sql})" for name, sql in ctes) + "\n" + body
+def with_ctes(*ctes: tuple[str, str], body: str, recursive: bool = False) -> str:
+    head = "WITH RECURSIVE " if recursive else "WITH "
+    return head + ",\n".join(f"{name} AS ({sql})" for name, sql in ctes) + "\n" + body
