@@ -21,6 +21,14 @@ def _duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("found")))
 
 
+def _side_by_side(found: DataFrame, expected: DataFrame) -> DataFrame:
+    """Two one-row, one-column frames as one row (found, exp), without a cross join."""
+    both = (found.select(F.lit("found").alias("k"), "v")
+            .unionByName(expected.select(F.lit("exp").alias("k"), "v")))
+    return both.agg(F.max(F.when(F.col("k") == "found", F.col("v"))).alias("found"),
+                    F.max(F.when(F.col("k") == "exp", F.col("v"))).alias("exp"))
+
+
 def data_quality_report(raw: DataFrame, clean: DataFrame, hourly: DataFrame,
                         daily: DataFrame) -> DataFrame:
     """PASS/FAIL rows of the pipeline's self-checks."""
@@ -29,7 +37,7 @@ def data_quality_report(raw: DataFrame, clean: DataFrame, hourly: DataFrame,
     clean_counts = clean.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if((F.col("co2_ppm") < 0) & F.col("is_valid")).alias("neg_co2"))
-    expected_rows = raw.agg(F.count_distinct("reading_id").alias("found"))
+    expected_rows = raw.agg(F.count_distinct("reading_id").alias("exp"))
     checks = [
         _check("clean_duplicate_ids", _duplicate_keys(clean, ["reading_id"]), 0),
         _check("hourly_duplicate_keys", _duplicate_keys(hourly, HOURLY_KEYS), 0),
@@ -39,9 +47,8 @@ def data_quality_report(raw: DataFrame, clean: DataFrame, hourly: DataFrame,
         _check("daily_breach_mismatch",
                daily.agg(F.count_if(F.col("total_breaches") != total).alias("found")), 0),
         _check("negative_co2_valid", clean_counts.select(F.col("neg_co2").alias("found")), 0),
-        _check("clean_rows",
-               clean_counts.select(F.col("rows").alias("found"))
-               .crossJoin(expected_rows.select(F.col("found").alias("exp"))),
+        _check("clean_rows", _side_by_side(clean_counts.select(F.col("rows").alias("v")),
+                                           expected_rows.select(F.col("exp").alias("v"))),
                F.col("exp")),
     ]
     out = checks[0]

@@ -74,8 +74,8 @@ def normalize(rows, digits: int = 6, json_cols: tuple[int, ...] = ()) -> Counter
         vals = []
         for i, v in enumerate(r):
             if i in json_cols and v is not None:
-                v = json.loads(v)
-                v = json.dumps(v, sort_keys=True)
+                vals.append(("json", norm(json.loads(v), digits)))
+                continue
             vals.append(norm(v, digits))
         out[tuple(vals)] += 1
     return out
