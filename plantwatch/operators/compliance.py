@@ -44,14 +44,19 @@ def with_hour(df: DataFrame, ts: str = "reading_timestamp") -> DataFrame:
     return df.withColumn("hour_timestamp", hour_start(ts))
 
 
-def hourly_partials(clean_valid: DataFrame) -> DataFrame:
-    """Mergeable per-hour partial sums and counts (used by batch and stream)."""
+def partial_aggs() -> list[Column]:
+    """Mergeable per-hour sums and counts behind the hourly facts."""
     aggs = []
     for name, src in MEANS:
         aggs += [F.sum(src).alias(f"sum_{src}"), F.count(src).alias(f"n_{src}")]
     aggs += [F.count_if(test()).alias(f"{cat}_breaches")
              for cat, test in HOURLY_BREACH_TESTS.items()]
-    return with_hour(clean_valid).groupBy(*HOURLY_KEYS).agg(*aggs)
+    return aggs
+
+
+def hourly_partials(clean_valid: DataFrame) -> DataFrame:
+    """Per-hour partial sums and counts (the batch form)."""
+    return with_hour(clean_valid).groupBy(*HOURLY_KEYS).agg(*partial_aggs())
 
 
 def finish_hourly(partials: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantwatch.functions import c_to_f, round_half_up
+from plantwatch.operators.parallel import spread_for_cpu
 from plantwatch.functions.packets import (
     estimate_co2, estimate_humidity, light_from_clear, magnitude, mic_rms_to_dba, pressure_hpa,
 )
@@ -38,7 +39,7 @@ def classify_lines(packets: DataFrame) -> DataFrame:
     line = F.trim(F.col("line"))
     parsed = F.when(line.startswith("{") & ~line.contains('"err"') & ~line.contains('"status"'),
                     F.try_parse_json(line))
-    df = packets.withColumn("_v", parsed)
+    df = spread_for_cpu(packets).withColumn("_v", parsed)
     v = F.col("_v")
     is_a = (F.schema_of_variant(F.try_variant_get(v, "$.temp_c", "variant")).rlike(NUMERIC)
             & (_present(v, "$.ts_ms") | _present(v, "$.accel")))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plantwatch.operators import clean as clean_ops
 from plantwatch.operators import compliance as comp
 from plantwatch.operators.features import hourly_feature_store as feature_store_op
+from plantwatch.operators.late import late_readings
 from plantwatch.plans.defaults import AS_OF, REPORT_FACTORY, ts_sql
 from plantwatch.plans.sqlparts import breach_map_sql, risk_level_sql, with_ctes
 from plantwatch.sources import read_table
@@ -74,6 +75,11 @@ def public_compliance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                                read_table(spark, data_dir, "factories"))
 
 
+def late_readings_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid readings that would miss the streamed hourly facts (default 2-hour delay)."""
+    return late_readings(load_clean(spark, data_dir))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _TIE = ", ".join(f"{c} NULLS FIRST" for c in clean_ops.TIE_BREAK)
@@ -283,3 +289,11 @@ SELECT f.country, f.region, f.industry_sector, d.compliance_date,
 FROM daily_compliance d JOIN factories f ON d.factory_id = f.factory_id
 GROUP BY 1, 2, 3, 4
 """)
+
+LATE_READINGS_SIDE_OUTPUT_SQL = with_ctes(("clean_readings", CLEAN_READINGS_SQL), ("w", """
+SELECT reading_id, factory_id, sensor_node_id, reading_timestamp, ingestion_timestamp,
+       max(reading_timestamp) OVER (ORDER BY ingestion_timestamp, reading_id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 2 HOUR AS watermark
+FROM clean_readings WHERE is_valid"""), body="""
+SELECT * FROM w
+WHERE time_bucket(INTERVAL 1 HOUR, reading_timestamp) + INTERVAL 1 HOUR <= watermark""")

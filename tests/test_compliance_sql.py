@@ -16,6 +16,7 @@ CASES = [
     (c.breach_details_flat, c.BREACH_DETAILS_FLAT_SQL),
     (c.breach_summary, c.BREACH_SUMMARY_SQL),
     (c.public_compliance_summary, c.PUBLIC_COMPLIANCE_SUMMARY_SQL),
+    (c.late_readings_side_output, c.LATE_READINGS_SIDE_OUTPUT_SQL),
 ]
 
 
