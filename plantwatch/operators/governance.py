@@ -150,3 +150,30 @@ def run_audit_record(clean: DataFrame, as_of: dt.datetime,
         F.lit("PIPELINE_COMPLETE").alias("event_type"), F.lit("SYSTEM").alias("actor"),
         F.lit("SENSOR_DATA_PIPELINE").alias("job_name"), at.alias("completed_at"),
         "records_processed", F.lit("RAW").alias("source_schema"))
+
+
+AUDIT_COLUMNS = ["event_type", "actor", "event_time", "details"]
+
+
+def audit_event(spark, event_type: str, actor: str, event_time, details: dict) -> DataFrame:
+    """One append-only audit row; ``details`` is stored as JSON text."""
+    import json
+
+    return spark.createDataFrame([(event_type, actor, event_time, json.dumps(details, sort_keys=True,
+                                                                                default=str))],
+                                 "event_type string, actor string, event_time timestamp_ntz, "
+                                 "details string")
+
+
+def append_audit(rows: DataFrame, path: str) -> None:
+    """Append audit rows to the audit log (Parquet, partitioned by event date)."""
+    (rows.withColumn("event_date", F.to_date("event_time"))
+     .write.mode("append").partitionBy("event_date").parquet(path))
+
+
+def export_public(daily: DataFrame, factories: DataFrame, path: str) -> None:
+    """Write the anonymized daily summary to a shared export folder, by date."""
+    from plantwatch.operators.compliance import public_summary
+
+    (public_summary(daily, factories).write.mode("overwrite")
+     .partitionBy("compliance_date").parquet(path))

@@ -5,8 +5,10 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampNTZType
 
 from plantwatch.functions import c_to_f, round_half_up
+from plantwatch.operators.chunked import chunked_fold
 from plantwatch.operators.parallel import spread_for_cpu
 from plantwatch.functions.packets import (
     estimate_co2, estimate_humidity, light_from_clear, magnitude, mic_rms_to_dba, pressure_hpa,
@@ -178,6 +180,10 @@ SIMILAR_MAGNETIC = 5.0
 FORWARD_COLUMNS = ["device_id", "factory_id", "received_at", "temperature_f", "humidity_pct",
                    "co2_ppm", "noise_dba", "light_lux", "pressure_hpa", "vibration_ms2",
                    "magnetic_ut"]
+FORWARD_STRUCT = StructType(
+    [StructField("device_id", StringType()), StructField("factory_id", StringType()),
+     StructField("received_at", TimestampNTZType())]
+    + [StructField(c, DoubleType()) for c in FORWARD_COLUMNS[3:]])
 FORWARD_SCHEMA = ("device_id string, factory_id string, received_at timestamp_ntz, "
                   "temperature_f double, humidity_pct double, co2_ppm double, noise_dba double, "
                   "light_lux double, pressure_hpa double, vibration_ms2 double, "
@@ -198,37 +204,52 @@ def _similar(a: dict, b: dict) -> bool:
     return abs(ma - mb) <= SIMILAR_MAGNETIC
 
 
-def forward_packets(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Ordered fold of one device: throttle on the last passed time, then drop
-    packets similar to the last forwarded one."""
+COMPARED = list(SIMILAR) + ["magnetic_ut"]
+
+
+def _plain(v):
+    return None if v is None or (isinstance(v, float) and v != v) else float(v)
+
+
+def forward_fold(pdf: pd.DataFrame, entry: dict | None):
+    """Throttle on the last passed time, then drop packets similar to the last
+    forwarded one. State = (last pass time, compared values of the last sent packet)."""
     pdf = pdf.sort_values(["received_at", "line"], kind="mergesort")
     times = pdf["received_at"].to_numpy(dtype="datetime64[us]").astype("int64")
     records = pdf[FORWARD_COLUMNS].to_dict("records")
+    last_pass = entry["last_pass"] if entry else None
+    last_sent = entry["last_sent"] if entry else None
     keep = []
-    last_pass = None
-    last_sent = None
     for t, rec in zip(times, records):
-        if last_pass is not None and t - last_pass < THROTTLE_MS * 1000:
+        if last_pass is not None and int(t) - last_pass < THROTTLE_MS * 1000:
             keep.append(False)
             continue
-        last_pass = t
+        last_pass = int(t)
         if last_sent is not None and _similar(rec, last_sent):
             keep.append(False)
             continue
-        last_sent = rec
+        last_sent = {c: _plain(rec[c]) for c in COMPARED}
         keep.append(True)
-    return pdf.loc[keep, FORWARD_COLUMNS]
+    state = None if last_pass is None else {"last_pass": last_pass, "last_sent": last_sent}
+    return pdf.loc[keep, FORWARD_COLUMNS], state
+
+
+def forward_packets(pdf: pd.DataFrame) -> pd.DataFrame:
+    """The forwarding fold over one device's whole history."""
+    return forward_fold(pdf, None)[0]
 
 
 def dedupe_similar_packets(smoothed: DataFrame) -> DataFrame:
     """Layout-A packets that pass the 2 s throttle and differ from the last forwarded one.
 
     ``smoothed`` is the output of :func:`ewma_noise_smoothing`. Both decisions
-    depend on the last kept packet, so this is an ordered fold per device
-    (``applyInPandas`` over only the columns it compares).
+    depend on the last kept packet, so this is an ordered fold, run per
+    (device, day) chunk with the carried throttle and last-sent state
+    (:func:`plantwatch.operators.chunked.chunked_fold`) over only the columns
+    it compares.
     """
     a = smoothed.select(*FORWARD_COLUMNS, "line")
-    return a.groupBy("device_id").applyInPandas(forward_packets, FORWARD_SCHEMA)
+    return chunked_fold(a, "device_id", "received_at", forward_fold, FORWARD_STRUCT)
 
 
 RECORD_COLUMNS = ["device_id", "factory_id", "record_time", "layout", "temperature_f",

@@ -7,8 +7,10 @@ import datetime as dt
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from plantwatch.functions import round_half_up, week_label
+from plantwatch.operators.chunked import chunked_fold
 
 # Daily payout tiers on the average compliance score: (lowest score, type, USD).
 DAILY_REWARD_TIERS = [(95, "CERTIFICATION", 500.0), (85, "INSURANCE_DISCOUNT", 200.0),
@@ -41,23 +43,27 @@ def instant_reward_amount(risk) -> F.Column:
     return F.greatest(F.lit(0.1), F.least(F.lit(0.2), 0.1 + (SAFE_RISK - r) * 0.1))
 
 
-COOLDOWN_SCHEMA = "score_id long, factory_id string, granted boolean"
+COOLDOWN_SCHEMA = StructType([StructField("score_id", LongType()),
+                              StructField("factory_id", StringType()),
+                              StructField("granted", BooleanType())])
 
 
-def _grant_with_cooldown(cooldown_us: int):
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
+def cooldown_fold(cooldown_us: int):
+    """Grant a safe score when strictly more than the cooldown has passed since the
+    last grant; state = time of the last grant (microseconds)."""
+    def fold(pdf: pd.DataFrame, entry: dict | None):
         pdf = pdf.sort_values(["created_at", "score_id"], kind="mergesort")
         times = pdf["created_at"].to_numpy(dtype="datetime64[us]").astype("int64")
+        last = entry["last"] if entry else None
         granted = []
-        last = None
         for t in times:
-            ok = last is None or (t - last) > cooldown_us
+            ok = last is None or (int(t) - last) > cooldown_us
             granted.append(ok)
             if ok:
-                last = t
-        return pd.DataFrame({"score_id": pdf["score_id"].to_numpy(),
-                             "factory_id": pdf["factory_id"].to_numpy(),
-                             "granted": granted})
+                last = int(t)
+        out = pd.DataFrame({"score_id": pdf["score_id"].to_numpy(),
+                            "factory_id": pdf["factory_id"].to_numpy(), "granted": granted})
+        return out, ({"last": last} if last is not None else None)
     return fold
 
 
@@ -67,8 +73,9 @@ def rewards_with_cooldown(scores: DataFrame, factories: DataFrame,
 
     Safety and registration are plain column tests and a join; only the
     safe scores of registered factories enter the order-dependent cooldown
-    fold, projected to (score_id, factory_id, created_at) and grouped per
-    factory.
+    fold, projected to (score_id, factory_id, created_at) and folded per
+    (factory, day) chunk with the carried last-grant time (see
+    :func:`plantwatch.operators.chunked.chunked_fold`).
     """
     registered = factories.select("factory_id").distinct().withColumn("_known", F.lit(True))
     base = (scores.select("score_id", "factory_id", "created_at", "risk_score")
@@ -78,9 +85,8 @@ def rewards_with_cooldown(scores: DataFrame, factories: DataFrame,
     candidates = base.filter(F.col("is_safe") & F.col("_known")).select(
         "score_id", "factory_id", "created_at")
     cooldown_us = int(cooldown.total_seconds() * 1_000_000)
-    decided = (candidates.groupBy("factory_id")
-               .applyInPandas(_grant_with_cooldown(cooldown_us), COOLDOWN_SCHEMA)
-               .select("score_id", "granted"))
+    decided = chunked_fold(candidates, "factory_id", "created_at", cooldown_fold(cooldown_us),
+                           COOLDOWN_SCHEMA).select("score_id", "granted")
     out = base.join(decided, "score_id", "left").withColumn(
         "granted", F.coalesce("granted", F.lit(False)))
     reason = (F.when(~F.col("is_safe"), F.lit("RISK_TOO_HIGH"))

@@ -166,3 +166,24 @@ def session_insights(values: DataFrame) -> DataFrame:
     return (values.select(*keep, F.posexplode(F.array_compact(cards)).alias("card", "c"))
             .select(*keep, (F.col("card") + 1).alias("card"), "c.title", "c.severity",
                     "c.recommendation", "c.value"))
+
+
+# Advice shown with a session warning, by metric and direction.
+SESSION_ADVICE = {
+    "temperature_high": "Cool the work area: check ventilation and air conditioning, and schedule hydration breaks.",
+    "temperature_low": "Warm the work area: check heating and provide insulated clothing and warm breaks.",
+    "humidity_high": "Reduce humidity: improve ventilation or run dehumidifiers and check for leaks.",
+    "humidity_low": "Raise humidity: check the air handling settings and consider humidifiers.",
+    "airQuality_high": "Improve air exchange: increase ventilation and find the source of the CO2 build-up.",
+    "airQuality_low": "Check the air-quality sensor: readings fell below the expected range.",
+    "noise_high": "Reduce noise exposure: enforce hearing protection and rotate workers away from loud machines.",
+    "noise_low": "Check the noise sensor: readings fell below the expected range.",
+    "lighting_high": "Reduce glare: adjust fixtures or add shading at the work stations.",
+    "lighting_low": "Improve lighting: replace failed fixtures and add task lighting at the work stations.",
+}
+
+
+def with_advice(warnings: DataFrame) -> DataFrame:
+    """Session warnings with their advice text (a literal lookup, no join)."""
+    table = F.create_map(*[F.lit(x) for kv in SESSION_ADVICE.items() for x in kv])
+    return warnings.withColumn("advice", F.try_element_at(table, F.col("advice_key")))

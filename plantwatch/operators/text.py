@@ -8,6 +8,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType,
+)
+
+from plantwatch.operators.chunked import chunked_fold
 
 # Moderation categories in reporting order, with the default flag threshold.
 CATEGORIES = ["toxic", "severe_toxic", "obscene", "threat", "insult", "identity_hate"]
@@ -98,39 +103,43 @@ def purge_reports(moderated: DataFrame, factory_id: str | None) -> DataFrame:
 
 
 MORALE_START = 75.0
-MORALE_SCHEMA = "report_id long, factory_id string, submitted_at timestamp_ntz, morale double"
+MORALE_SCHEMA = StructType([StructField("report_id", LongType()),
+                            StructField("factory_id", StringType()),
+                            StructField("submitted_at", TimestampNTZType()),
+                            StructField("morale", DoubleType())])
 
 
-def _morale_fold(pdf: pd.DataFrame) -> pd.DataFrame:
+def morale_fold(pdf: pd.DataFrame, entry: dict | None):
+    """Morale after each report; state = (morale, time of the previous report)."""
     pdf = pdf.sort_values(["submitted_at", "report_id"], kind="mergesort")
     times = pdf["submitted_at"].to_numpy(dtype="datetime64[us]").astype("int64")
     abusive = pdf["is_abusive"].to_numpy()
     sev = pdf["severity"].to_numpy(dtype="float64")
+    m = entry["m"] if entry else MORALE_START
+    prev = entry["prev"] if entry else None
     out = []
-    m = MORALE_START
-    prev = None
     for t, a, s in zip(times, abusive, sev):
         if prev is not None and m < MORALE_START:
-            m = min(MORALE_START, m + float((t - prev) // 1_000_000))
+            m = min(MORALE_START, m + float((int(t) - prev) // 1_000_000))
         m = max(0.0, m - 40.0 * s) if a else min(100.0, m + 5.0)
         out.append(m)
-        prev = t
-    return pd.DataFrame({"report_id": pdf["report_id"].to_numpy(),
-                         "factory_id": pdf["factory_id"].to_numpy(),
-                         "submitted_at": pdf["submitted_at"].to_numpy(),
-                         "morale": out})
+        prev = int(t)
+    frame = pd.DataFrame({"report_id": pdf["report_id"].to_numpy(),
+                          "factory_id": pdf["factory_id"].to_numpy(),
+                          "submitted_at": pdf["submitted_at"].to_numpy(), "morale": out})
+    return frame, ({"m": m, "prev": prev} if prev is not None else None)
 
 
 def worker_morale(moderated: DataFrame) -> DataFrame:
     """Morale after each moderated report, folded per factory in time order.
 
     The update depends on the previous value (clamps and recovery), so it is
-    an ordered fold: grouped per factory with ``applyInPandas`` over just the
-    four columns it needs.
+    an ordered fold, run per (factory, day) chunk with the carried morale and
+    last report time (:func:`plantwatch.operators.chunked.chunked_fold`).
     """
     rows = (moderated.filter(F.col("is_abusive").isNotNull())
             .select("report_id", "factory_id", "submitted_at", "is_abusive", "severity"))
-    return rows.groupBy("factory_id").applyInPandas(_morale_fold, MORALE_SCHEMA)
+    return chunked_fold(rows, "factory_id", "submitted_at", morale_fold, MORALE_SCHEMA)
 
 
 def normalized_text(col: str = "text") -> F.Column:

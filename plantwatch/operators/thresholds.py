@@ -77,3 +77,35 @@ def threshold_breaches(clean: DataFrame, thresholds: DataFrame) -> DataFrame:
     return (tall.join(F.broadcast(limits), "metric").filter(breach)
             .select("reading_id", "factory_id", "reading_timestamp", "metric", "threshold_type",
                     "value", "threshold_value"))
+
+
+# Configured metric -> model channel, and the unit conversion applied to its limits.
+CHANNEL_OF = {"temperature": ("temperature_c", lambda v: (v - 32) * 5 / 9),
+              "humidity": ("humidity_pct", lambda v: v),
+              "pressure": ("pressure_hpa", lambda v: v * 10),
+              "lighting": ("light_lux", lambda v: v)}
+
+
+def threshold_bounds(thresholds: DataFrame) -> DataFrame:
+    """(low, high) per model channel from one revision's limits.
+
+    Lower bounds are the largest limit whose name contains 'min', upper bounds
+    the smallest 'max' limit; a channel with only one kind is one-sided.
+    Temperatures are converted from F to C and kPa pressures to hPa.
+    """
+    lower = F.col("threshold_type").contains("min")
+    upper = F.col("threshold_type").contains("max")
+    rows = thresholds.filter(F.col("metric").isin(*CHANNEL_OF))
+    conv = None
+    for metric, (_, fn) in CHANNEL_OF.items():
+        v = fn(F.col("threshold_value"))
+        conv = F.when(F.col("metric") == metric, v) if conv is None else conv.when(
+            F.col("metric") == metric, v)
+    chan = None
+    for metric, (channel, _) in CHANNEL_OF.items():
+        chan = (F.when(F.col("metric") == metric, F.lit(channel)) if chan is None
+                else chan.when(F.col("metric") == metric, F.lit(channel)))
+    return (rows.withColumn("channel", chan).withColumn("v", conv)
+            .groupBy("channel")
+            .agg(F.max(F.when(lower, F.col("v"))).alias("low"),
+                 F.min(F.when(upper, F.col("v"))).alias("high")))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from plantwatch.operators import packets as pk
+from plantwatch.operators import rewards, text
 from plantwatch.operators.rewards import SAFE_RISK
 
 EWMA_OUT = ("device_id string, received_at timestamp_ntz, mic_rms double, raw_dba double, "
@@ -50,57 +51,26 @@ def stream_ewma(decoded_stream: DataFrame) -> DataFrame:
         _ewma_step, EWMA_OUT, "s double", "append", GroupStateTimeout.NoTimeout)
 
 
-def _forward_step(key, frames, state: GroupState):
-    pdf = _concat(frames).sort_values(["received_at", "line"], kind="mergesort")
-    last_pass, last_sent = None, None
-    if state.exists:
-        last_pass, sent = state.get
-        last_sent = json.loads(sent) if sent else None
-    times = pdf["received_at"].to_numpy(dtype="datetime64[us]").astype("int64")
-    keep = []
-    for t, rec in zip(times, pdf[pk.FORWARD_COLUMNS].to_dict("records")):
-        if last_pass is not None and t - last_pass < pk.THROTTLE_MS * 1000:
-            keep.append(False)
-            continue
-        last_pass = int(t)
-        if last_sent is not None and pk._similar(rec, last_sent):
-            keep.append(False)
-            continue
-        last_sent = {k: (None if isinstance(v, float) and v != v else v)
-                     for k, v in rec.items() if k in pk.SIMILAR or k == "magnetic_ut"}
-        keep.append(True)
-    state.update((last_pass, json.dumps(last_sent) if last_sent else None))
-    yield pdf.loc[keep, pk.FORWARD_COLUMNS]
+def _fold_step(fold):
+    """Adapt a chunk fold ``fold(pdf, entry) -> (out, exit)`` to a state-store step
+    whose state is the fold state as JSON text."""
+    def step(key, frames, state: GroupState):
+        entry = json.loads(state.get[0]) if state.exists and state.get[0] else None
+        out, exit_state = fold(_concat(frames), entry)
+        if exit_state is not None:
+            state.update((json.dumps(exit_state),))
+        yield out
+    return step
 
 
 def stream_forward_packets(smoothed_stream: DataFrame) -> DataFrame:
     """Streaming throttle and similarity drop; last pass time and last sent packet are state."""
     rows = smoothed_stream.select(*pk.FORWARD_COLUMNS, "line")
     return rows.groupBy("device_id").applyInPandasWithState(
-        _forward_step, pk.FORWARD_SCHEMA, "last_pass long, last_sent string", "append",
+        _fold_step(pk.forward_fold), pk.FORWARD_SCHEMA, "state string", "append",
         GroupStateTimeout.NoTimeout)
 
 
-COOLDOWN_OUT = "score_id long, factory_id string, created_at timestamp_ntz, granted boolean"
-
-
-def _cooldown_step(cooldown_us: int):
-    def step(key, frames, state: GroupState):
-        pdf = _concat(frames).sort_values(["created_at", "score_id"], kind="mergesort")
-        last = state.get[0] if state.exists else None
-        granted = []
-        for t in pdf["created_at"].to_numpy(dtype="datetime64[us]").astype("int64"):
-            ok = last is None or t - last > cooldown_us
-            granted.append(ok)
-            if ok:
-                last = int(t)
-        if last is not None:
-            state.update((last,))
-        yield pd.DataFrame({"score_id": pdf["score_id"], "factory_id": pdf["factory_id"],
-                            "created_at": pdf["created_at"], "granted": granted})
-    return step
-
-
 def stream_rewards_cooldown(scores_stream: DataFrame, factories: DataFrame,
                             cooldown: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
     """Instant-reward decisions as a stream; the last grant time per factory is state.
@@ -109,28 +79,10 @@ def stream_rewards_cooldown(scores_stream: DataFrame, factories: DataFrame,
     safe = (scores_stream.filter(F.col("risk_score") < SAFE_RISK)
             .join(known, "factory_id", "left_semi")
             .select("score_id", "factory_id", "created_at"))
+    fold = rewards.cooldown_fold(int(cooldown.total_seconds() * 1_000_000))
     return safe.groupBy("factory_id").applyInPandasWithState(
-        _cooldown_step(int(cooldown.total_seconds() * 1_000_000)), COOLDOWN_OUT,
-        "last_grant long", "append", GroupStateTimeout.NoTimeout)
-
-
-MORALE_OUT = "report_id long, factory_id string, submitted_at timestamp_ntz, morale double"
-
-
-def _morale_step(key, frames, state: GroupState):
-    pdf = _concat(frames).sort_values(["submitted_at", "report_id"], kind="mergesort")
-    m, prev = (state.get if state.exists else (75.0, None))
-    out = []
-    times = pdf["submitted_at"].to_numpy(dtype="datetime64[us]").astype("int64")
-    for t, a, s in zip(times, pdf["is_abusive"].to_numpy(), pdf["severity"].to_numpy()):
-        if prev is not None and m < 75.0:
-            m = min(75.0, m + float((t - prev) // 1_000_000))
-        m = max(0.0, m - 40.0 * s) if a else min(100.0, m + 5.0)
-        out.append(m)
-        prev = int(t)
-    state.update((float(m), prev))
-    yield pd.DataFrame({"report_id": pdf["report_id"], "factory_id": pdf["factory_id"],
-                        "submitted_at": pdf["submitted_at"], "morale": out})
+        _fold_step(fold), rewards.COOLDOWN_SCHEMA, "state string", "append",
+        GroupStateTimeout.NoTimeout)
 
 
 def stream_morale(moderated_stream: DataFrame) -> DataFrame:
@@ -138,7 +90,8 @@ def stream_morale(moderated_stream: DataFrame) -> DataFrame:
     rows = (moderated_stream.filter(F.col("is_abusive").isNotNull())
             .select("report_id", "factory_id", "submitted_at", "is_abusive", "severity"))
     return rows.groupBy("factory_id").applyInPandasWithState(
-        _morale_step, MORALE_OUT, "m double, last long", "append", GroupStateTimeout.NoTimeout)
+        _fold_step(text.morale_fold), text.MORALE_SCHEMA, "state string", "append",
+        GroupStateTimeout.NoTimeout)
 
 
 def stream_idle_sessions(packets_stream: DataFrame, gap_seconds: int = 30,
