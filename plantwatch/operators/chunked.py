@@ -60,12 +60,17 @@ def _match(a: DataFrame, b: DataFrame, key: str, how: str) -> DataFrame:
 
 
 def chunked_fold(rows: DataFrame, key: str, ts: str, fold: Fold,
-                 out_schema: StructType) -> DataFrame:
+                 out_schema: StructType,
+                 entry_matters: Callable[[F.Column, F.Column], F.Column] | None = None
+                 ) -> DataFrame:
     """Apply ``fold`` per ``key`` in ``ts`` order, chunked by (key, day of ``ts``).
 
     ``fold(pdf, entry_state)`` gets one chunk's rows (unsorted) and the state
     the chunk starts from (None for the key's initial state) and returns its
     output rows (``out_schema``) and the state it ends with (JSON-serialisable).
+    ``entry_matters(entry_json, chunk_first_ts)``, when given, tells whether an
+    entry state can change a chunk's result; entries that cannot are treated as
+    the initial state, so such chunks are not folded again.
     Each pass is checkpointed to the shared checkpoint folder.
     """
     spark = rows.sparkSession
@@ -78,6 +83,9 @@ def chunked_fold(rows: DataFrame, key: str, ts: str, fold: Fold,
     key_type = data.schema[key].dataType.simpleString()
     used = spark.createDataFrame([], f"{key} {key_type}, {CHUNK_COL} date, _entry string")
     todo, todo_entries, done = data, used, None
+    firsts = None
+    if entry_matters is not None:
+        firsts = data.groupBy(key, CHUNK_COL).agg(F.min(ts).alias("_first"))
     for _ in range(MAX_PASSES):
         part = (todo.groupBy(key, CHUNK_COL)
                 .cogroup(todo_entries.groupBy(key, CHUNK_COL))
@@ -88,6 +96,14 @@ def chunked_fold(rows: DataFrame, key: str, ts: str, fold: Fold,
         prev_exit = F.lag(EXIT_COL).over(Window.partitionBy(key).orderBy(CHUNK_COL))
         implied = exits.select(key, CHUNK_COL,
                                F.when(prev_exit != "null", prev_exit).alias("_entry"))
+        if firsts is not None:
+            fa, fb = implied.alias("_i"), firsts.alias("_f")
+            on = (F.col(f"_i.{key}").eqNullSafe(F.col(f"_f.{key}"))
+                  & F.col(f"_i.{CHUNK_COL}").eqNullSafe(F.col(f"_f.{CHUNK_COL}")))
+            implied = fa.join(fb, on, "left").select(
+                F.col(f"_i.{key}").alias(key), F.col(f"_i.{CHUNK_COL}").alias(CHUNK_COL),
+                F.when(entry_matters(F.col("_i._entry"), F.col("_f._first")),
+                       F.col("_i._entry")).alias("_entry"))
         known = used.select(key, CHUNK_COL, F.col("_entry").alias("_used"))
         cond = (implied[key].eqNullSafe(known[key])
                 & implied[CHUNK_COL].eqNullSafe(known[CHUNK_COL]))

@@ -67,6 +67,17 @@ def cooldown_fold(cooldown_us: int):
     return fold
 
 
+def cooldown_entry_matters(cooldown_us: int):
+    """A carried last-grant time only matters to a chunk whose first score falls
+    within the cooldown after it."""
+    def matters(entry, first_ts):
+        last = F.get_json_object(entry, "$.last").cast("bigint")
+        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+        first_us = F.timestamp_diff("MICROSECOND", epoch, first_ts)
+        return last.isNotNull() & (first_us - last <= cooldown_us)
+    return matters
+
+
 def rewards_with_cooldown(scores: DataFrame, factories: DataFrame,
                           cooldown: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
     """Instant reward decision per posted score.
@@ -86,7 +97,8 @@ def rewards_with_cooldown(scores: DataFrame, factories: DataFrame,
         "score_id", "factory_id", "created_at")
     cooldown_us = int(cooldown.total_seconds() * 1_000_000)
     decided = chunked_fold(candidates, "factory_id", "created_at", cooldown_fold(cooldown_us),
-                           COOLDOWN_SCHEMA).select("score_id", "granted")
+                           COOLDOWN_SCHEMA, cooldown_entry_matters(cooldown_us)
+                           ).select("score_id", "granted")
     out = base.join(decided, "score_id", "left").withColumn(
         "granted", F.coalesce("granted", F.lit(False)))
     reason = (F.when(~F.col("is_safe"), F.lit("RISK_TOO_HIGH"))

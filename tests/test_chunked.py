@@ -37,6 +37,11 @@ def test_random_folds_match_sequential(spark):
     got = {r.score_id: r.granted for r in
            chunked.chunked_fold(df, "factory_id", "created_at", fold,
                                 rewards.COOLDOWN_SCHEMA).collect()}
+    shortcut = {r.score_id: r.granted for r in
+                chunked.chunked_fold(df, "factory_id", "created_at", fold,
+                                     rewards.COOLDOWN_SCHEMA,
+                                     rewards.cooldown_entry_matters(3_600_000_000)).collect()}
+    assert shortcut == got
     pdf = pd.DataFrame(rows, columns=["score_id", "factory_id", "created_at"])
     want = {}
     for _, g in pdf.groupby("factory_id"):
