@@ -14,6 +14,8 @@ resynchronise within minutes of a day start and two passes suffice.
 from __future__ import annotations
 
 import json
+import logging
+import time
 from collections.abc import Callable
 
 import pandas as pd
@@ -21,10 +23,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from plantwatch.session import ensure_checkpoint_dir
+from plantwatch.session import materialize
 
 Fold = Callable[[pd.DataFrame, dict | None], tuple[pd.DataFrame, dict | None]]
 
+LOG = logging.getLogger(__name__)
 EXIT_COL = "_exit"
 CHUNK_COL = "_chunk"
 MAX_PASSES = 64
@@ -59,11 +62,35 @@ def _match(a: DataFrame, b: DataFrame, key: str, how: str) -> DataFrame:
     return la.join(lb, cond, how).select("_a.*")
 
 
+DAY_SECONDS = 86_400
+MIN_CHUNK_SECONDS = 60
+MAX_CHUNK_SECONDS = 7 * DAY_SECONDS
+
+
+def chunk_seconds(rows: DataFrame, key: str, ts: str, target_rows: int) -> int:
+    """Chunk length such that the busiest key's busiest day, cut into chunks, gives
+    chunks of about ``target_rows`` rows (between a minute and a week)."""
+    busiest = (rows.groupBy(key, F.to_date(ts).alias("_d")).count()
+               .agg(F.max("count").alias("m")).first()["m"]) or 0
+    if busiest == 0:
+        return MAX_CHUNK_SECONDS
+    seconds = int(DAY_SECONDS * target_rows / busiest)
+    return max(MIN_CHUNK_SECONDS, min(MAX_CHUNK_SECONDS, seconds))
+
+
+def _epoch_seconds(ts: str) -> F.Column:
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("SECOND", epoch, F.col(ts))
+
+
 def chunked_fold(rows: DataFrame, key: str, ts: str, fold: Fold,
                  out_schema: StructType,
-                 entry_matters: Callable[[F.Column, F.Column], F.Column] | None = None
-                 ) -> DataFrame:
-    """Apply ``fold`` per ``key`` in ``ts`` order, chunked by (key, day of ``ts``).
+                 entry_matters: Callable[[F.Column, F.Column], F.Column] | None = None,
+                 target_rows: int = 200_000) -> DataFrame:
+    """Apply ``fold`` per ``key`` in ``ts`` order, chunked by (key, time slice of ``ts``).
+
+    The slice length comes from :func:`chunk_seconds`, so a key holding a large
+    share of the rows is cut into many slices while light data uses few.
 
     ``fold(pdf, entry_state)`` gets one chunk's rows (unsorted) and the state
     the chunk starts from (None for the key's initial state) and returns its
@@ -71,27 +98,35 @@ def chunked_fold(rows: DataFrame, key: str, ts: str, fold: Fold,
     ``entry_matters(entry_json, chunk_first_ts)``, when given, tells whether an
     entry state can change a chunk's result; entries that cannot are treated as
     the initial state, so such chunks are not folded again.
-    Each pass is checkpointed to the shared checkpoint folder.
+    Each pass is written once under the shared checkpoint folder.
     """
     spark = rows.sparkSession
-    ensure_checkpoint_dir(spark)
-    data = rows.withColumn(CHUNK_COL, F.to_date(ts))
+    rows = materialize(rows, "chunked-fold-input")
+    length = chunk_seconds(rows, key, ts, target_rows)
+    data = rows.withColumn(CHUNK_COL, F.floor(_epoch_seconds(ts) / length))
     full_schema = StructType(out_schema.fields + [
         StructField(EXIT_COL, StringType()),
         StructField(CHUNK_COL, data.schema[CHUNK_COL].dataType)])
     run = _runner(fold, out_schema, key)
     key_type = data.schema[key].dataType.simpleString()
-    used = spark.createDataFrame([], f"{key} {key_type}, {CHUNK_COL} date, _entry string")
+    used = spark.createDataFrame([], f"{key} {key_type}, {CHUNK_COL} bigint, _entry string")
     todo, todo_entries, done = data, used, None
+    parallelism = max(spark.sparkContext.defaultParallelism,
+                      int(spark.conf.get("spark.sql.shuffle.partitions")))
     firsts = None
     if entry_matters is not None:
         firsts = data.groupBy(key, CHUNK_COL).agg(F.min(ts).alias("_first"))
-    for _ in range(MAX_PASSES):
-        part = (todo.groupBy(key, CHUNK_COL)
+    for n_pass in range(1, MAX_PASSES + 1):
+        started = time.perf_counter()
+        # An explicit hash repartition on the group keys: the cogroup reuses it, and
+        # adaptive execution does not merge it into one task when the data is small
+        # but the per-group Python work is not.
+        part = (todo.repartition(parallelism, key, CHUNK_COL).groupBy(key, CHUNK_COL)
                 .cogroup(todo_entries.groupBy(key, CHUNK_COL))
                 .applyInPandas(run, full_schema))
         done = part if done is None else _match(done, part, key, "left_anti").unionByName(part)
-        done = done.checkpoint()
+        done = materialize(done, "chunked-fold")
+        folded = time.perf_counter()
         exits = done.filter(F.col(EXIT_COL).isNotNull()).select(key, CHUNK_COL, EXIT_COL)
         prev_exit = F.lag(EXIT_COL).over(Window.partitionBy(key).orderBy(CHUNK_COL))
         implied = exits.select(key, CHUNK_COL,
@@ -109,10 +144,16 @@ def chunked_fold(rows: DataFrame, key: str, ts: str, fold: Fold,
                 & implied[CHUNK_COL].eqNullSafe(known[CHUNK_COL]))
         changed = (implied.join(known, cond, "left")
                    .filter(~implied["_entry"].eqNullSafe(known["_used"]))
-                   .select(implied[key], implied[CHUNK_COL], implied["_entry"])).checkpoint()
-        if changed.isEmpty():
+                   .select(implied[key], implied[CHUNK_COL], implied["_entry"]))
+        changed = materialize(changed, "chunked-fold-entries")
+        n_changed = changed.count()
+        LOG.info("chunked fold over %s: pass %d folded in %.2fs, checked in %.2fs, "
+                 "%d chunk entries changed", key, n_pass, folded - started,
+                 time.perf_counter() - folded, n_changed)
+        if n_changed == 0:
             break
-        used = _match(used, changed, key, "left_anti").unionByName(changed).checkpoint()
+        used = materialize(_match(used, changed, key, "left_anti").unionByName(changed),
+                           "chunked-fold-entries")
         todo = _match(data, changed, key, "left_semi")
         todo_entries = changed
     return done.filter(F.col(EXIT_COL).isNull()).drop(EXIT_COL, CHUNK_COL)
