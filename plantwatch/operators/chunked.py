@@ -30,7 +30,6 @@ Fold = Callable[[pd.DataFrame, dict | None], tuple[pd.DataFrame, dict | None]]
 LOG = logging.getLogger(__name__)
 EXIT_COL = "_exit"
 CHUNK_COL = "_chunk"
-MAX_PASSES = 64
 
 
 def _runner(fold: Fold, out_schema: StructType, key: str):
@@ -86,7 +85,7 @@ def _epoch_seconds(ts: str) -> F.Column:
 def chunked_fold(rows: DataFrame, key: str, ts: str, fold: Fold,
                  out_schema: StructType,
                  entry_matters: Callable[[F.Column, F.Column], F.Column] | None = None,
-                 target_rows: int = 200_000) -> DataFrame:
+                 target_rows: int = 200_000, order: list[str] | None = None) -> DataFrame:
     """Apply ``fold`` per ``key`` in ``ts`` order, chunked by (key, time slice of ``ts``).
 
     The slice length comes from :func:`chunk_seconds`, so a key holding a large
@@ -95,9 +94,10 @@ def chunked_fold(rows: DataFrame, key: str, ts: str, fold: Fold,
     ``fold(pdf, entry_state)`` gets one chunk's rows (unsorted) and the state
     the chunk starts from (None for the key's initial state) and returns its
     output rows (``out_schema``) and the state it ends with (JSON-serialisable).
-    ``entry_matters(entry_json, chunk_first_ts)``, when given, tells whether an
-    entry state can change a chunk's result; entries that cannot are treated as
-    the initial state, so such chunks are not folded again.
+    ``entry_matters(entry_json, first_row)``, when given, tells whether an entry
+    state can change a chunk's result, from the chunk's first row (a struct of the
+    input columns, first by ``order``, default ``[ts]``); entries that cannot
+    are treated as the initial state, so such chunks are not folded again.
     Each pass is written once under the shared checkpoint folder.
     """
     spark = rows.sparkSession
@@ -115,8 +115,13 @@ def chunked_fold(rows: DataFrame, key: str, ts: str, fold: Fold,
                       int(spark.conf.get("spark.sql.shuffle.partitions")))
     firsts = None
     if entry_matters is not None:
-        firsts = data.groupBy(key, CHUNK_COL).agg(F.min(ts).alias("_first"))
-    for n_pass in range(1, MAX_PASSES + 1):
+        first_by = F.struct(*[F.col(c) for c in (order or [ts])])
+        firsts = data.groupBy(key, CHUNK_COL).agg(
+            F.min_by(F.struct(*[F.col(c) for c in rows.columns]), first_by).alias("_first"))
+    n_pass = 0
+    while True:
+        # Terminates: every pass fixes at least the earliest chunk still wrong.
+        n_pass += 1
         started = time.perf_counter()
         # An explicit hash repartition on the group keys: the cogroup reuses it, and
         # adaptive execution does not merge it into one task when the data is small

@@ -249,7 +249,31 @@ def dedupe_similar_packets(smoothed: DataFrame) -> DataFrame:
     it compares.
     """
     a = smoothed.select(*FORWARD_COLUMNS, "line")
-    return chunked_fold(a, "device_id", "received_at", forward_fold, FORWARD_STRUCT)
+    return chunked_fold(a, "device_id", "received_at", forward_fold, FORWARD_STRUCT,
+                        entry_matters=forward_entry_matters, order=["received_at", "line"])
+
+
+def forward_entry_matters(entry: Column, first: Column) -> Column:
+    """A carried forwarding state changes a chunk only if the chunk's first packet is
+    throttled by it or similar to its last sent packet; otherwise that packet is
+    forwarded either way and both folds continue identically."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    last_pass = F.get_json_object(entry, "$.last_pass").cast("bigint")
+    first_us = F.timestamp_diff("MICROSECOND", epoch, first["received_at"])
+    throttled = F.coalesce(first_us - last_pass < THROTTLE_MS * 1000, F.lit(False))
+
+    def sent(c):
+        return F.get_json_object(entry, f"$.last_sent.{c}").cast("double")
+
+    similar = F.get_json_object(entry, "$.last_sent").isNotNull()
+    for c, tol in SIMILAR.items():
+        similar = similar & (F.abs(F.coalesce(first[c], F.lit(0.0))
+                                   - F.coalesce(sent(c), F.lit(0.0))) <= tol)
+    m_first, m_sent = first["magnetic_ut"], sent("magnetic_ut")
+    similar = similar & ((m_first.isNull() & m_sent.isNull())
+                         | (m_first.isNotNull() & m_sent.isNotNull()
+                            & (F.abs(m_first - m_sent) <= SIMILAR_MAGNETIC)))
+    return throttled | similar
 
 
 RECORD_COLUMNS = ["device_id", "factory_id", "record_time", "layout", "temperature_f",

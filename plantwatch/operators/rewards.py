@@ -70,10 +70,10 @@ def cooldown_fold(cooldown_us: int):
 def cooldown_entry_matters(cooldown_us: int):
     """A carried last-grant time only matters to a chunk whose first score falls
     within the cooldown after it."""
-    def matters(entry, first_ts):
+    def matters(entry, first):
         last = F.get_json_object(entry, "$.last").cast("bigint")
         epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-        first_us = F.timestamp_diff("MICROSECOND", epoch, first_ts)
+        first_us = F.timestamp_diff("MICROSECOND", epoch, first["created_at"])
         return last.isNotNull() & (first_us - last <= cooldown_us)
     return matters
 

@@ -139,7 +139,20 @@ def worker_morale(moderated: DataFrame) -> DataFrame:
     """
     rows = (moderated.filter(F.col("is_abusive").isNotNull())
             .select("report_id", "factory_id", "submitted_at", "is_abusive", "severity"))
-    return chunked_fold(rows, "factory_id", "submitted_at", morale_fold, MORALE_SCHEMA)
+    return chunked_fold(rows, "factory_id", "submitted_at", morale_fold, MORALE_SCHEMA,
+                        entry_matters=morale_entry_matters, order=["submitted_at", "report_id"])
+
+
+def morale_entry_matters(entry: F.Column, first: F.Column) -> F.Column:
+    """A carried morale changes a chunk unless it equals the start value by the chunk's
+    first report: exactly 75, or below 75 and fully recovered by then."""
+    m = F.get_json_object(entry, "$.m").cast("double")
+    prev = F.get_json_object(entry, "$.prev").cast("bigint")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    first_us = F.timestamp_diff("MICROSECOND", epoch, first["submitted_at"])
+    recovered = F.least(F.lit(MORALE_START), m + F.floor((first_us - prev) / 1_000_000))
+    return F.coalesce(F.when(m < MORALE_START, recovered).otherwise(m) != MORALE_START,
+                      F.lit(True))
 
 
 def normalized_text(col: str = "text") -> F.Column:

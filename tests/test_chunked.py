@@ -64,3 +64,24 @@ def test_morale_chunks_match_sequential(spark):
                                       "severity"])
     out, _ = text.morale_fold(pdf, None)
     assert got == dict(zip(out["report_id"], out["morale"]))
+
+
+def test_forwarding_chunks_match_sequential(spark):
+    from plantwatch.operators import packets as pk
+    rng = random.Random(11)
+    start = dt.datetime(2025, 1, 6, 23, 58)
+    rows, t = [], start
+    for i in range(400):
+        t += dt.timedelta(milliseconds=rng.choice([200, 200, 2000, 2100, 30000, 3_600_000]))
+        rows.append(("D", "F", t, 70 + rng.choice([0.0, 0.5, 3.0]), 40.0, 450.0,
+                     50 + rng.choice([0.0, 1.0, 5.0]), 300.0, 1000.0,
+                     rng.choice([None, 0.5]), rng.choice([None, 40.0, 50.0]), str(i)))
+    schema = ("device_id string, factory_id string, received_at timestamp_ntz, "
+              "temperature_f double, humidity_pct double, co2_ppm double, noise_dba double, "
+              "light_lux double, pressure_hpa double, vibration_ms2 double, magnetic_ut double, "
+              "line string")
+    df = spark.createDataFrame(rows, schema)
+    got = sorted(r.received_at for r in pk.dedupe_similar_packets(df).collect())
+    pdf = pd.DataFrame(rows, columns=[c.split()[0] for c in schema.split(", ")])
+    want = sorted(pk.forward_packets(pdf)["received_at"].dt.to_pydatetime())
+    assert got == want
