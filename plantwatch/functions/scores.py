@@ -133,9 +133,16 @@ def noise_score(dba) -> Column:
     return F.floor(g + 0.5).cast("int")
 
 
-def week_label(date_col) -> Column:
-    """ISO week-based year and week as 'YYYY-Www'."""
+def week_label(date_col, padded: bool = True) -> Column:
+    """ISO week-based year and week as 'YYYY-Www' (the server's form 'YYYY-Wn' with
+    ``padded=False``)."""
     d = _c(date_col)
-    return F.concat(
-        F.extract(F.lit("YEAROFWEEK"), d).cast("string"), F.lit("-W"),
-        F.lpad(F.weekofyear(d).cast("string"), 2, "0"))
+    week = F.weekofyear(d).cast("string")
+    return F.concat(F.extract(F.lit("YEAROFWEEK"), d).cast("string"), F.lit("-W"),
+                    F.lpad(week, 2, "0") if padded else week)
+
+
+def completeness(*cols) -> Column:
+    """Share of the given metric columns that are present, 0..1."""
+    present = [F.when(_c(c).isNotNull(), 1.0).otherwise(0.0) for c in cols]
+    return sum(present) / len(present)

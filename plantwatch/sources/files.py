@@ -95,3 +95,73 @@ def load_sml2010(spark: SparkSession, path: str, layout: str = "tab") -> DataFra
                                        "lighting_habitacion", "temp_exterior",
                                        "humidity_exterior")],
         F.lit(None).cast("double").alias("pressure"), "source_file")
+
+
+def _schema(cols: list[tuple[str, str]]) -> StructType:
+    from pyspark.sql.types import DoubleType, IntegerType, LongType
+
+    types = {"string": StringType(), "double": DoubleType(), "int": IntegerType(),
+             "long": LongType()}
+    return StructType([StructField(n, types[t], True) for n, t in cols])
+
+
+# Column layouts of the published station files, in file order.
+AIR_QUALITY_EU_COLUMNS = [("time_str", "string"), ("co2_ppm", "double"), ("pm25", "double"),
+                          ("pm10", "double"), ("temperature", "double"), ("humidity", "double"),
+                          ("category_1", "string"), ("category_2", "string"),
+                          ("status", "string")]
+AIR_QUALITY_UCI_COLUMNS = [("date_str", "string"), ("time_str", "string"), ("co_gt", "double"),
+                           ("pt08_s1_co", "double"), ("nmhc_gt", "double"), ("c6h6_gt", "double"),
+                           ("pt08_s2_nmhc", "double"), ("nox_gt", "double"),
+                           ("pt08_s3_nox", "double"), ("no2_gt", "double"),
+                           ("pt08_s4_no2", "double"), ("pt08_s5_o3", "double"),
+                           ("temperature", "double"), ("relative_humidity", "double"),
+                           ("absolute_humidity", "double")]
+BEIJING_COLUMNS = [("row_no", "long"), ("year", "int"), ("month", "int"), ("day", "int"),
+                   ("hour", "int"), ("pm25", "double"), ("dewp", "double"), ("temp", "double"),
+                   ("pres", "double"), ("cbwd", "string"), ("iws", "double"),
+                   ("is_snow", "double"), ("ir_rain", "double")]
+STEEL_COLUMNS = [("date_str", "string"), ("usage_kwh", "double"),
+                 ("lagging_reactive_kvarh", "double"), ("leading_reactive_kvarh", "double"),
+                 ("co2_tco2", "double"), ("lagging_power_factor", "double"),
+                 ("leading_power_factor", "double"), ("nsm", "long"),
+                 ("week_status", "string"), ("day_of_week", "string"), ("load_type", "string")]
+INCIDENT_COLUMNS = [("incident_id", "long"), ("incident_date", "string"), ("country", "string"),
+                    ("local_site", "string"), ("industry_sector", "string"),
+                    ("accident_level", "string"), ("potential_level", "string"),
+                    ("genre", "string"), ("employee_type", "string"),
+                    ("critical_risk", "string"), ("description", "string")]
+
+
+def _landed(df: DataFrame) -> DataFrame:
+    return (with_source_file(df)
+            .withColumn("ingestion_timestamp", F.current_timestamp().cast("timestamp_ntz")))
+
+
+def load_air_quality(spark: SparkSession, path: str) -> DataFrame:
+    """First station source (comma-separated) as the raw table, with its file."""
+    return _landed(read_delimited(spark, path, _schema(AIR_QUALITY_EU_COLUMNS)))
+
+
+def load_air_quality_uci(spark: SparkSession, path: str) -> DataFrame:
+    """Hourly chemical sensors: semicolon-separated, decimal commas, -200 as missing."""
+    return _landed(read_delimited(spark, path, _schema(AIR_QUALITY_UCI_COLUMNS), sep=";",
+                                  null_tokens=SEMICOLON_NULLS, decimal_comma=True))
+
+
+def load_beijing(spark: SparkSession, path: str) -> DataFrame:
+    return _landed(read_delimited(spark, path, _schema(BEIJING_COLUMNS)))
+
+
+def load_steel(spark: SparkSession, path: str) -> DataFrame:
+    return _landed(read_delimited(spark, path, _schema(STEEL_COLUMNS)))
+
+
+def load_incidents_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Incident log exported as CSV; descriptions may span lines inside quotes."""
+    text_schema = StructType([StructField(n, StringType(), True) for n, _ in INCIDENT_COLUMNS])
+    raw = (spark.read.option("header", True).option("multiLine", True).option("quote", '"')
+           .option("escape", '"').schema(text_schema).csv(path))
+    typed = raw.select(*[(F.col(n).try_cast("bigint") if t == "long" else F.col(n)).alias(n)
+                         for n, t in INCIDENT_COLUMNS])
+    return _landed(typed)
