@@ -23,23 +23,28 @@ ANOMALY_Z = 2.576
 
 
 def anomaly_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normal hourly temperature per factory and hour of day from the training weeks."""
     return anomaly.anomaly_baseline(load_clean(spark, data_dir), TRAIN_END)
 
 
 def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly temperatures after training outside their hour-of-day band."""
     return anomaly.detect_anomalies(load_clean(spark, data_dir), TRAIN_END, ANOMALY_Z)
 
 
 def temperature_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next 24 hourly temperature means per factory with a 95 % band."""
     return anomaly.temperature_forecast(load_clean(spark, data_dir))
 
 
 def compliance_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which country/region/sector slices moved the daily score between two four-week periods."""
     return contribution.compliance_contribution(
         load_daily(spark, data_dir), read_table(spark, data_dir, "factories"), BEFORE, AFTER)
 
 
 def top_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten slices whose daily score deviates most from the overall mean, by size."""
     return contribution.top_insights(load_daily(spark, data_dir),
                                      read_table(spark, data_dir, "factories"), INSIGHTS_K)
 
@@ -50,22 +55,27 @@ def _session(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-metric statistics of the report factory's last 24 hours of readings."""
     return sessions.session_stats(_session(spark, data_dir))
 
 
 def session_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics violated in over a tenth of that session's readings."""
     return sessions.session_warnings(session_stats(spark, data_dir))
 
 
 def session_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule-based insight cards for that session."""
     return sessions.session_insights(sessions.session_values(_session(spark, data_dir)))
 
 
 def compliance_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A readable compliance paragraph per factory-day."""
     return reports.compliance_report_text(load_daily(spark, data_dir))
 
 
 def anomaly_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A plain-language explanation per anomalous hourly temperature."""
     return reports.anomaly_explanation(detect_anomalies(spark, data_dir))
 
 

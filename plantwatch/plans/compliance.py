@@ -37,40 +37,49 @@ def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly facts per factory, node and hour: means, breach counts, count-weighted score, risk level, breach map."""
     return load_hourly(spark, data_dir)
 
 
 def hourly_compliance_vector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly facts scored from the hour's means with the tiered per-metric penalties."""
     return comp.hourly_compliance_vector(load_clean(spark, data_dir))
 
 
 def daily_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily facts per factory: score average/min/max, breaches with breakdown, risk level."""
     return load_daily(spark, data_dir)
 
 
 def weekly_compliance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly trend per factory (Monday weeks): mean and minimum score, breaches, usual risk level, days."""
     return comp.weekly_trend(load_daily(spark, data_dir))
 
 
 def hourly_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rolling 1-hour and 24-hour features per factory, taken at each hour's last valid reading."""
     return feature_store_op(load_clean(spark, data_dir))
 
 
 def factory_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current status of every active factory: latest hourly values and the last 24 hours' summary."""
     return comp.factory_dashboard(read_table(spark, data_dir, "factories"),
                                   load_hourly(spark, data_dir), AS_OF)
 
 
 def breach_details_flat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per hourly fact and breach category that has breaches."""
     return comp.breach_details_flat(load_hourly(spark, data_dir))
 
 
 def breach_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Breach totals per category for the report factory over one week, with share of hours affected."""
     return comp.breach_summary(breach_details_flat(spark, data_dir), REPORT_FACTORY,
                                BREACH_SUMMARY_START, BREACH_SUMMARY_END)
 
 
 def public_compliance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anonymized daily summary by country, region and sector, fit for public sharing."""
     return comp.public_summary(load_daily(spark, data_dir),
                                read_table(spark, data_dir, "factories"))
 

@@ -30,66 +30,81 @@ def _decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_reward_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pending payouts for factory-days whose average score reaches a reward tier."""
     return rewards.daily_reward_evaluation(load_daily(spark, data_dir))
 
 
 def rewards_with_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instant reward decision per posted model score (safe, registered, outside the one-hour cooldown)."""
     return _decisions(spark, data_dir)
 
 
 def reward_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per factory, sum, count and last time of granted instant rewards."""
     return rewards.reward_totals(_decisions(spark, data_dir))
 
 
 def qualifying_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active factories whose latest safety score qualifies for a reward at the check time."""
     return rewards.qualifying_companies(read_table(spark, data_dir, "factories"),
                                         read_table(spark, data_dir, "risk_scores"),
                                         _decisions(spark, data_dir), AS_OF)
 
 
 def reward_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reward display values per posted score: safety score, band, hourly to monthly amounts."""
     return rewards.reward_projection(read_table(spark, data_dir, "risk_scores"))
 
 
 def critical_hour_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CRITICAL hourly facts from ten minutes before the check time onward."""
     return alerts.critical_hour_alerts(load_hourly(spark, data_dir), MIDSPAN)
 
 
 def noise_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings above 90 dBA from ten minutes before the check time onward."""
     return alerts.noise_alerts(load_clean(spark, data_dir), MIDSPAN)
 
 
 def offline_node_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active sensor nodes silent for over 30 minutes before the check time, never-seen ones included."""
     return alerts.offline_node_alerts(read_table(spark, data_dir, "sensor_nodes"),
                                       load_clean(spark, data_dir), MIDSPAN)
 
 
 def fallback_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule-based risk and confidence per cleaned reading, for when no model score is available."""
     return risk.fallback_risk_scores(load_clean(spark, data_dir))
 
 
 def readings_with_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cleaned reading with the model score posted for its factory, node and time."""
     return risk.readings_with_risk(load_clean(spark, data_dir),
                                    read_table(spark, data_dir, "risk_scores"))
 
 
 def latest_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest reading of every node with its risk score and safe flag."""
     return risk.latest_per_device(readings_with_risk(spark, data_dir), AS_OF)
 
 
 def risk_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per factory score summary with sketch-based median and 95th percentile."""
     return risk.risk_score_quantiles(read_table(spark, data_dir, "risk_scores"))
 
 
 def reading_health_indices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Celsius, heat index, permissible noise hours and PM2.5 index per cleaned reading."""
     return risk.reading_health_indices(load_clean(spark, data_dir))
 
 
 def masked_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily payouts as an analyst sees them: pseudonymous factory ids, amounts hidden."""
     return governance.masked_payouts(daily_reward_evaluation(spark, data_dir), ANALYST_ROLE)
 
 
 def row_access_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily facts an analyst may read: only factories in the analyst's assigned regions."""
     assignments = spark.createDataFrame(REGION_ASSIGNMENTS, "user string, region string")
     return governance.row_access_by_region(load_daily(spark, data_dir),
                                            read_table(spark, data_dir, "factories"),
@@ -97,24 +112,29 @@ def row_access_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last-hour means of five metrics for the report factory, now and as recorded 30 minutes earlier."""
     return governance.compare_points(load_clean(spark, data_dir), REPORT_FACTORY, MIDSPAN,
                                      COMPARE_MINUTES)
 
 
 def publish_compliance_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A canonical JSON report and its SHA-256 hash per factory-day."""
     return governance.publish_compliance_reports(load_daily(spark, data_dir), AS_OF)
 
 
 def verify_published_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Public view of published reports with country, region and a recomputed hash check."""
     return governance.verify_published_reports(publish_compliance_reports(spark, data_dir),
                                                read_table(spark, data_dir, "factories"))
 
 
 def run_audit_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit record of a processing run: cleaned rows recorded in the ten minutes before it."""
     return governance.run_audit_record(load_clean(spark, data_dir), MIDSPAN)
 
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PASS/FAIL rows of the pipeline's self-checks on cleaned rows and facts."""
     clean = load_clean(spark, data_dir)
     hourly = load_hourly(spark, data_dir)
     return quality.data_quality_report(read_table(spark, data_dir, "sensor_readings"), clean,
@@ -126,26 +146,32 @@ COUNTED_TABLES = ("sensor_readings", "risk_scores", "text_reports", "incidents",
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored row count of each landed table."""
     return quality.table_row_counts({t: read_table(spark, data_dir, t) for t in COUNTED_TABLES})
 
 
 def recent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most recently landed raw readings."""
     return quality.recent_rows(read_table(spark, data_dir, "sensor_readings"), RECENT_N)
 
 
 def payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed fields read back out of each raw reading's stored API payload."""
     return semi.payload_fields(read_table(spark, data_dir, "sensor_readings"))
 
 
 def factory_metadata_flat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Factory metadata as key/value rows, factories without metadata kept."""
     return semi.factory_metadata_flat(read_table(spark, data_dir, "factories"))
 
 
 def sensor_capabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per sensor node and sensor type it carries."""
     return semi.sensor_capabilities(read_table(spark, data_dir, "sensor_nodes"))
 
 
 def upsert_node_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The node registry with last_seen refreshed from readings and unknown nodes added."""
     return registry.upsert_node_last_seen(read_table(spark, data_dir, "sensor_nodes"),
                                           load_clean(spark, data_dir), AS_OF)
 

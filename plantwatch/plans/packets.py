@@ -24,35 +24,43 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_device_packets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed metric rows of the kept serial lines (both layouts)."""
     return pk.decode_device_packets(read_table(spark, data_dir, "device_packets"))
 
 
 def dropped_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serial lines dropped by the decoder, counted by reason."""
     return pk.dropped_line_counts(read_table(spark, data_dir, "device_packets"))
 
 
 def ewma_noise_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smoothed microphone noise level per device."""
     return _smoothed(spark, data_dir).select("device_id", "received_at", "mic_rms", "raw_dba",
                                              "noise_dba")
 
 
 def dedupe_similar_packets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device packets the bridge forwards after the throttle and similarity drop."""
     return pk.dedupe_similar_packets(_smoothed(spark, data_dir))
 
 
 def bridge_packets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The API records the bridge posts, from both packet layouts."""
     return pk.bridge_packets(_records(spark, data_dir))
 
 
 def ingest_api_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """API records validated into raw-reading rows, rejects with a reason."""
     return pk.ingest_api_records(_records(spark, data_dir))
 
 
 def idle_device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device sessions separated by 30 seconds of silence."""
     return pk.idle_device_sessions(read_table(spark, data_dir, "device_packets"))
 
 
 def dashboard_live_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live dashboard risk per bridge record from morale and environment."""
     morale = text.worker_morale(text.moderate_text_reports(
         read_table(spark, data_dir, "text_reports")))
     return pk.dashboard_live_risk(_records(spark, data_dir), morale)

@@ -19,34 +19,42 @@ def _loaded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The incident log with one row per id, parsed dates and trimmed descriptions."""
     return _loaded(spark, data_dir)
 
 
 def incident_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incident counts, sites, potential levels and employee types per pattern."""
     return incidents.incident_analytics(_loaded(spark, data_dir))
 
 
 def incident_text_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents with descriptions longer than 50 characters."""
     return incidents.incident_text_filters(_loaded(spark, data_dir), TEXT_MIN_LEN)
 
 
 def classify_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One of six hazard classes per described incident, by keyword hits."""
     return incidents.classify_incidents(_loaded(spark, data_dir), CLASSIFY_MIN_LEN)
 
 
 def incident_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lexicon sentiment score in -1..1 per incident description."""
     return incidents.incident_sentiment(_loaded(spark, data_dir))
 
 
 def incident_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An extractive two-sentence summary per long incident description."""
     return incidents.incident_summary(_loaded(spark, data_dir), SUMMARY_MIN_LEN)
 
 
 def load_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest safety-threshold revision as tall limit rows."""
     return thresholds.load_thresholds(read_table(spark, data_dir, "threshold_config"))
 
 
 def threshold_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading value beyond a configured limit."""
     return thresholds.threshold_breaches(load_clean(spark, data_dir),
                                          load_thresholds(spark, data_dir))
 
@@ -57,10 +65,12 @@ def _stations(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def unify_air_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four station sources in one schema with per-source extras."""
     return stations.unify_air_quality(*_stations(spark, data_dir))
 
 
 def archive_station_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station row with a typed timestamp and its measurements as JSON."""
     return stations.archive_station_sources(*_stations(spark, data_dir))
 
 

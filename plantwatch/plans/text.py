@@ -18,26 +18,32 @@ def _moderated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def moderate_text_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moderation record per worker report (flags, abuse, severity), without the text."""
     return _moderated(spark, data_dir)
 
 
 def abuse_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per factory totals of moderated reports, abuse rate, severity and per-category counts."""
     return text.abuse_summary(_moderated(spark, data_dir))
 
 
 def abuse_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report factory's newest abusive reports as warnings."""
     return text.abuse_warnings(_moderated(spark, data_dir), REPORT_FACTORY, WARNINGS_N)
 
 
 def latest_reports_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report factory's newest records among the newest thousand overall."""
     return text.latest_reports_top(_moderated(spark, data_dir), REPORT_FACTORY, CLIENT_LIST_N)
 
 
 def purge_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The moderation records left after removing the report factory's records."""
     return text.purge_reports(_moderated(spark, data_dir), REPORT_FACTORY)
 
 
 def worker_morale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Morale per factory after each moderated report, in time order."""
     return text.worker_morale(_moderated(spark, data_dir))
 
 
