@@ -69,6 +69,18 @@ def session_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.session_insights(sessions.session_values(_session(spark, data_dir)))
 
 
+def session_warning_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session warnings with the advice text for their metric and direction."""
+    return sessions.with_advice(session_warnings(spark, data_dir))
+
+
+def feature_store_with_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly feature store with the temperature anomaly flag of each factory-hour."""
+    from plantwatch.plans.compliance import hourly_feature_store
+    return anomaly.attach_anomaly_flag(hourly_feature_store(spark, data_dir),
+                                       detect_anomalies(spark, data_dir))
+
+
 def compliance_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """A readable compliance paragraph per factory-day."""
     return reports.compliance_report_text(load_daily(spark, data_dir))

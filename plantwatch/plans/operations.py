@@ -44,6 +44,11 @@ def reward_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return rewards.reward_totals(_decisions(spark, data_dir))
 
 
+def instant_reward_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Granted instant rewards as payout records (type SOL, status CONFIRMED, week label)."""
+    return rewards.payout_records(_decisions(spark, data_dir))
+
+
 def qualifying_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active factories whose latest safety score qualifies for a reward at the check time."""
     return rewards.qualifying_companies(read_table(spark, data_dir, "factories"),

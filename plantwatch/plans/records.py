@@ -59,6 +59,11 @@ def threshold_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
                                          load_thresholds(spark, data_dir))
 
 
+def threshold_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Low and high bound per model channel from the latest threshold revision."""
+    return thresholds.threshold_bounds(load_thresholds(spark, data_dir))
+
+
 def _stations(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, t)
             for t in ("air_quality_eu", "air_quality_uci", "beijing_pm25", "sml2010")]
