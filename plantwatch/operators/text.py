@@ -187,3 +187,12 @@ def score_toxicity(model: PipelineModel, reports: DataFrame) -> DataFrame:
     p = vector_to_array("probability")[1]
     return scored.select("report_id", p.alias("toxic_probability"),
                          (p >= 0.5).alias("predicted_toxic"))
+
+
+def save_toxicity_model(model: PipelineModel, path: str) -> None:
+    """Save the fitted classifier for later scoring."""
+    model.write().overwrite().save(path)
+
+
+def load_toxicity_model(path: str) -> PipelineModel:
+    return PipelineModel.load(path)
