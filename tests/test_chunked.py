@@ -85,3 +85,46 @@ def test_forwarding_chunks_match_sequential(spark):
     pdf = pd.DataFrame(rows, columns=[c.split()[0] for c in schema.split(", ")])
     want = sorted(pk.forward_packets(pdf)["received_at"].dt.to_pydatetime())
     assert got == want
+
+
+def test_tiny_chunks_on_real_data_match_sequential(spark):
+    """Forcing slices of a few rows (as a very hot key would get) keeps every fold exact."""
+    from plantwatch.operators import packets as pk
+    from plantwatch.plans import packets as pp, text as tp
+    from plantwatch.sources import read_table
+    from tests.helpers import sf_dir
+
+    scores = read_table(spark, sf_dir("sf0.01"), "risk_scores").filter("risk_score < 0.3") \
+        .select("score_id", "factory_id", "created_at")
+    fold = rewards.cooldown_fold(3_600_000_000)
+    tiny = {r.score_id: r.granted for r in chunked.chunked_fold(
+        scores, "factory_id", "created_at", fold, rewards.COOLDOWN_SCHEMA,
+        rewards.cooldown_entry_matters(3_600_000_000), target_rows=3).collect()}
+    pdf = scores.toPandas()
+    want = {}
+    for _, g in pdf.groupby("factory_id", dropna=False):
+        out, _ = fold(g, None)
+        want.update(dict(zip(out["score_id"], out["granted"])))
+    assert tiny == want
+
+    smoothed = pk.ewma_noise_smoothing(pk.decode_lines(
+        read_table(spark, sf_dir("sf0.01"), "device_packets"))).select(*pk.FORWARD_COLUMNS, "line")
+    fwd = sorted((r.device_id, r.received_at) for r in chunked.chunked_fold(
+        smoothed, "device_id", "received_at", pk.forward_fold, pk.FORWARD_STRUCT,
+        pk.forward_entry_matters, target_rows=5, order=["received_at", "line"]).collect())
+    spdf = smoothed.toPandas()
+    seq = sorted((d, t.to_pydatetime()) for d, g in spdf.groupby("device_id")
+                 for t in pk.forward_packets(g)["received_at"])
+    assert fwd == seq
+
+    mod = tp.moderate_text_reports(spark, sf_dir("sf0.01")).filter("is_abusive IS NOT NULL") \
+        .select("report_id", "factory_id", "submitted_at", "is_abusive", "severity")
+    mor = {r.report_id: r.morale for r in chunked.chunked_fold(
+        mod, "factory_id", "submitted_at", text.morale_fold, text.MORALE_SCHEMA,
+        text.morale_entry_matters, target_rows=2, order=["submitted_at", "report_id"]).collect()}
+    mpdf = mod.toPandas()
+    mwant = {}
+    for _, g in mpdf.groupby("factory_id", dropna=False):
+        out, _ = text.morale_fold(g, None)
+        mwant.update(dict(zip(out["report_id"], out["morale"])))
+    assert mor == mwant
