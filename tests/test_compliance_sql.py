@@ -24,3 +24,18 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
 def test_matches_reference_sql(spark, job, sql, folder):
     assert_same(job(spark, sf_dir(folder)), sql, sf_dir(folder))
+
+
+def test_feature_store_hour_slices_equal_day_slices(spark):
+    from plantwatch.operators.features import hourly_feature_store as fs
+
+    cleaned = c.clean_readings(spark, sf_dir("sf0.01"))
+    day = fs(cleaned)
+    hour = fs(cleaned, target_rows=1)  # forces one-hour slices, 24 context copies
+    cols = day.columns
+
+    def rows(df):
+        return sorted((tuple(round(x, 9) if isinstance(x, float) else x for x in r)
+                       for r in df.select(*cols).collect()), key=str)
+
+    assert rows(day) == rows(hour)
