@@ -352,17 +352,34 @@ def api_payload_text(records: DataFrame) -> Column:
 def idle_device_sessions(packets: DataFrame, gap_seconds: int = 30) -> DataFrame:
     """Per device, sessions separated by at least ``gap_seconds`` of silence.
 
-    ``session_window`` merges sessions map-side before the shuffle, so a busy
-    device contributes a handful of partial sessions per task, not its rows.
+    Sessions are cut per (device, day) with a running count of gaps, so a busy
+    device is spread over its days; the per-day sessions (far fewer rows than
+    packets) are then merged across midnight when the gap between them is short.
+    The result equals one ordered pass per device.
     """
-    gap = f"{gap_seconds} seconds"
-    return (packets.groupBy("device_id", F.session_window("received_at", gap).alias("s"))
-            .agg(F.min("received_at").alias("session_start"),
-                 F.max("received_at").alias("last_packet"),
-                 F.count(F.lit(1)).alias("packets"))
-            .select("device_id", "session_start", "last_packet",
-                    (F.col("last_packet") + F.expr(f"INTERVAL {gap_seconds} SECONDS"))
-                    .alias("session_end"), "packets"))
+    gap_us = gap_seconds * 1_000_000
+    rows = packets.select("device_id", "received_at").withColumn(
+        "_day", F.to_date("received_at"))
+    w = Window.partitionBy("device_id", "_day").orderBy("received_at")
+    step = F.timestamp_diff("MICROSECOND", F.lag("received_at").over(w), F.col("received_at"))
+    rows = rows.withColumn("_new", F.when(step.isNull() | (step >= gap_us), 1).otherwise(0))
+    rows = rows.withColumn("_sid", F.sum("_new").over(
+        w.rowsBetween(Window.unboundedPreceding, 0)))
+    daily = (rows.groupBy("device_id", "_day", "_sid")
+             .agg(F.min("received_at").alias("session_start"),
+                  F.max("received_at").alias("last_packet"),
+                  F.count(F.lit(1)).alias("packets")))
+    ws = Window.partitionBy("device_id").orderBy("session_start")
+    gap = F.timestamp_diff("MICROSECOND", F.lag("last_packet").over(ws), F.col("session_start"))
+    merged = (daily.withColumn("_new", F.when(gap.isNull() | (gap >= gap_us), 1).otherwise(0))
+              .withColumn("_gid", F.sum("_new").over(ws.rowsBetween(Window.unboundedPreceding, 0)))
+              .groupBy("device_id", "_gid")
+              .agg(F.min("session_start").alias("session_start"),
+                   F.max("last_packet").alias("last_packet"),
+                   F.sum("packets").cast("bigint").alias("packets")))
+    return merged.select("device_id", "session_start", "last_packet",
+                         F.timestamp_add("SECOND", F.lit(gap_seconds), F.col("last_packet"))
+                         .alias("session_end"), "packets")
 
 
 def noise_score_column(noise) -> Column:

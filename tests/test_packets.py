@@ -124,3 +124,12 @@ def test_ewma_carries_across_days(spark):
         s = 0.4 * raw + 0.6 * s
         want.append(int(s * 10 + 0.5) / 10)
     assert got == want
+
+
+def test_idle_sessions_merge_across_midnight(spark):
+    base = dt.datetime(2025, 1, 6, 23, 59, 50)
+    times = [0, 15, 44, 74, 75]  # seconds after base: 15 s gap crosses midnight
+    df = spark.createDataFrame([("D", "F", base + dt.timedelta(seconds=s), "x") for s in times],
+                               "device_id string, factory_id string, received_at timestamp_ntz, line string")
+    got = sorted((r.session_start, r.packets) for r in pk.idle_device_sessions(df).collect())
+    assert got == [(base, 3), (base + dt.timedelta(seconds=74), 2)]
