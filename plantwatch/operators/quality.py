@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantwatch.operators.compliance import BREACH_CATEGORIES, HOURLY_KEYS
+from plantwatch.operators.compliance import HOURLY_KEYS
 
 
 def _check(name: str, found: DataFrame, expected) -> DataFrame:

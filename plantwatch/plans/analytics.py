@@ -91,7 +91,7 @@ def anomaly_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.anomaly_explanation(detect_anomalies(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 
 _CLEAN = ("clean_readings", CLEAN_READINGS_SQL)
 _HOURLY_T = ("hourly_t", """

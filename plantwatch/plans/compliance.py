@@ -89,7 +89,7 @@ def late_readings_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_readings(load_clean(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 
 _TIE = ", ".join(f"{c} NULLS FIRST" for c in clean_ops.TIE_BREAK)
 

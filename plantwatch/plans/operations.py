@@ -181,7 +181,7 @@ def upsert_node_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
                                           load_clean(spark, data_dir), AS_OF)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 
 _CLEAN = ("clean_readings", CLEAN_READINGS_SQL)
 _HOURLY = ("hourly_compliance", _HOURLY_BODY)

@@ -66,7 +66,7 @@ def dashboard_live_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return pk.dashboard_live_risk(_records(spark, data_dir), morale)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 
 _NUM = "('BIGINT', 'UBIGINT', 'DOUBLE')"
 

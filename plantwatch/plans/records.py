@@ -79,7 +79,7 @@ def archive_station_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.archive_station_sources(*_stations(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 
 _INC_TIE = ", ".join(f"{c} NULLS FIRST" for c in incidents._TIE)
 _INC_TS = ("coalesce(try_strptime(trim(incident_date), '%Y-%m-%d %H:%M:%S'), "

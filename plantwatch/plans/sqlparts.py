@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL that the tests run in DuckDB.
+"""Shared pieces of the result SQL that the tests run in DuckDB.
 
 Each job module keeps, beside its job, the SQL that states what the job
 returns over the landed tables (registered as views under their names).

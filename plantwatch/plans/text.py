@@ -53,7 +53,7 @@ def toxicity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.score_toxicity(text.fit_toxicity_model(reports), reports)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 
 _CATS = ", ".join(f"'{c}'" for c in text.CATEGORIES)
 

@@ -1,4 +1,4 @@
-"""Anomaly, forecast, contribution and session jobs against reference SQL; text checks."""
+"""Anomaly, forecast, contribution and session jobs against result SQL; text checks."""
 
 import pytest
 
@@ -18,7 +18,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
-def test_matches_reference_sql(spark, job, sql, folder):
+def test_matches_result_sql(spark, job, sql, folder):
     assert_same(job(spark, sf_dir(folder)), sql, sf_dir(folder))
 
 

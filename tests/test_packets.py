@@ -1,4 +1,4 @@
-"""Device-packet path: reference SQL, the forwarding fold, bridge and intake rules."""
+"""Device-packet path: result SQL, the forwarding fold, bridge and intake rules."""
 
 import datetime as dt
 
@@ -19,7 +19,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
-def test_matches_reference_sql(spark, job, sql, folder):
+def test_matches_result_sql(spark, job, sql, folder):
     assert_same(job(spark, sf_dir(folder)), sql, sf_dir(folder))
 
 
@@ -73,7 +73,7 @@ def test_ingest_reasons(spark):
     assert (None, 101.0) in out
 
 
-def _fold_reference(pdf):
+def _sequential_fold(pdf):
     return pk.forward_packets(pdf)
 
 
@@ -82,7 +82,7 @@ def test_forwarding_equals_sequential_fold(spark):
         spark.read.parquet(sf_dir("sf0.01") + "/device_packets.parquet")))
     got = pk.dedupe_similar_packets(smoothed).toPandas()
     src = smoothed.select(*pk.FORWARD_COLUMNS, "line").toPandas()
-    want = pd.concat([_fold_reference(g) for _, g in src.groupby("device_id")])
+    want = pd.concat([_sequential_fold(g) for _, g in src.groupby("device_id")])
     key = ["device_id", "received_at", "temperature_f"]
     g = got.sort_values(key).reset_index(drop=True)
     w = want.sort_values(key).reset_index(drop=True)

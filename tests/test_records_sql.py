@@ -1,4 +1,4 @@
-"""Incident, threshold, station-source and payload jobs against reference SQL."""
+"""Incident, threshold, station-source and payload jobs against result SQL."""
 
 import pytest
 
@@ -21,5 +21,5 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql,json_cols", CASES, ids=[j.__name__ for j, _, _ in CASES])
-def test_matches_reference_sql(spark, job, sql, json_cols, folder):
+def test_matches_result_sql(spark, job, sql, json_cols, folder):
     assert_same(job(spark, sf_dir(folder)), sql, sf_dir(folder), json_columns=json_cols)

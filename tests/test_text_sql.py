@@ -1,4 +1,4 @@
-"""Text-report jobs against reference SQL, and the classifier's held-out accuracy."""
+"""Text-report jobs against result SQL, and the classifier's held-out accuracy."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
-def test_matches_reference_sql(spark, job, sql, folder):
+def test_matches_result_sql(spark, job, sql, folder):
     assert_same(job(spark, sf_dir(folder)), sql, sf_dir(folder))
 
 
