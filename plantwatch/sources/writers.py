@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantwatch.functions import week_label
 from plantwatch.session import ensure_checkpoint_dir
 
 
@@ -83,7 +82,3 @@ def clustered(df: DataFrame, cluster_cols: list[str], partitions: int | None = N
     else:
         df = df.repartitionByRange(*cluster_cols)
     return df.sortWithinPartitions(*cluster_cols)
-
-
-def payout_week_label(date_col: str) -> Column:
-    return week_label(date_col)
