@@ -245,3 +245,37 @@ UNION ALL
 SELECT factory_id, factory_name, NULL, NULL FROM obj o
 WHERE NOT EXISTS (SELECT 1 FROM kv WHERE kv.factory_id = o.factory_id)
 """
+
+_TERMS = ", ".join(f"('{t}', '{c}', {i})" for i, (c, ts) in enumerate(incidents.HAZARD_TERMS.items())
+                   for t in ts)
+_LEXICON = ", ".join(f"('{t}', {v})" for t, v in incidents.SENTIMENT_LEXICON.items())
+_TOKENS = ("SELECT incident_id, unnest(regexp_split_to_array(lower(description), '[^\\p{L}]+')) "
+           "AS term FROM described")
+
+CLASSIFY_INCIDENTS_SQL = with_ctes(
+    _LOADED,
+    ("described", f"SELECT * FROM loaded WHERE description IS NOT NULL AND length(description) > {CLASSIFY_MIN_LEN}"),
+    ("terms", f"SELECT * FROM (VALUES {_TERMS}) t(term, hazard_class, class_order)"),
+    ("words", f"SELECT * FROM ({_TOKENS}) w WHERE term <> ''"),
+    ("hits", """SELECT w.incident_id, t.hazard_class, t.class_order, count(*) AS hits
+                FROM words w JOIN terms t ON w.term = t.term GROUP BY 1, 2, 3"""),
+    ("best", """SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY incident_id
+                ORDER BY hits DESC, class_order) AS rn FROM hits) x WHERE rn = 1"""),
+    body="""
+SELECT d.incident_id, d.incident_ts, d.country,
+       coalesce(b.hazard_class, 'Procedural Failure') AS hazard_class,
+       CAST(coalesce(b.hits, 0) AS BIGINT) AS matched_terms
+FROM described d LEFT JOIN best b ON d.incident_id = b.incident_id""")
+
+INCIDENT_SENTIMENT_SQL = with_ctes(
+    _LOADED,
+    ("described", "SELECT * FROM loaded WHERE description IS NOT NULL"),
+    ("lex", f"SELECT * FROM (VALUES {_LEXICON}) l(term, score)"),
+    ("words", f"SELECT * FROM ({_TOKENS}) w WHERE term <> ''"),
+    ("scored", """SELECT w.incident_id, avg(l.score) AS s, count(*) AS n
+                  FROM words w JOIN lex l ON w.term = l.term GROUP BY 1"""),
+    body="""
+SELECT d.incident_id, d.incident_ts, d.country, d.accident_level,
+       greatest(-1.0, least(1.0, coalesce(s.s, 0.0))) AS sentiment_score,
+       CAST(coalesce(s.n, 0) AS BIGINT) AS matched_terms
+FROM described d LEFT JOIN scored s ON d.incident_id = s.incident_id""")

@@ -16,6 +16,8 @@ CASES = [
     (r.archive_station_sources, r.ARCHIVE_STATION_SOURCES_SQL, ("row_values",)),
     (o.payload_fields, r.PAYLOAD_FIELDS_SQL, ()),
     (o.factory_metadata_flat, r.FACTORY_METADATA_FLAT_SQL, ()),
+    (r.classify_incidents, r.CLASSIFY_INCIDENTS_SQL, ()),
+    (r.incident_sentiment, r.INCIDENT_SENTIMENT_SQL, ()),
 ]
 
 
