@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plantwatch.operators import anomaly, contribution, reports, sessions
 from plantwatch.plans.compliance import (
-    CLEAN_READINGS_SQL, _DAILY_BODY, _HOURLY_BODY, load_clean, load_daily,
+    CLEAN_READINGS_SQL, HOURLY_FEATURE_STORE_SQL, _DAILY_BODY, _HOURLY_BODY, load_clean,
+    load_daily,
 )
 from plantwatch.plans.defaults import MIDSPAN, REPORT_FACTORY, TRAIN_END, ts_sql
 from plantwatch.plans.sqlparts import round_half_up_sql, with_ctes
@@ -220,3 +221,8 @@ SELECT metric, mean, {round_half_up_sql('violation_rate', 1)} AS violation_rate,
        metric || '_' || CASE WHEN coalesce(mean > {_HI_CASE}, false) THEN 'high' ELSE 'low' END
          AS advice_key
 FROM stats WHERE violations > 0.1 * readings AND "values" > 0""")
+
+FEATURE_STORE_WITH_ANOMALY_FLAGS_SQL = with_ctes(
+    ("features", HOURLY_FEATURE_STORE_SQL), _CLEAN, _HOURLY_T, _BASE, ("flags", _DETECT_BODY), body="""
+SELECT f.*, a.is_anomaly AS temp_anomaly_flag
+FROM features f LEFT JOIN flags a ON f.factory_id = a.factory_id AND f.feature_timestamp = a.ts""")

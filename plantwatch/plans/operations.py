@@ -436,3 +436,9 @@ SELECT coalesce(n.sensor_node_id, s.sensor_node_id) AS sensor_node_id,
        CASE WHEN n.last_seen IS NULL THEN s.seen WHEN s.seen IS NULL THEN n.last_seen
             ELSE greatest(n.last_seen, s.seen) END AS last_seen
 FROM sensor_nodes n FULL OUTER JOIN seen s ON n.sensor_node_id = s.sensor_node_id""")
+
+INSTANT_REWARD_PAYOUTS_SQL = with_ctes(*_COOLDOWN_CTES, body="""
+SELECT factory_id, score_id, created_at, 'SOL' AS reward_type, reward_amount,
+       'CONFIRMED' AS payout_status, (1 - risk_score) * 100 AS compliance_score,
+       strftime(CAST(created_at AS DATE), '%G-W%V') AS compliance_period
+FROM decisions WHERE granted""", recursive=True)

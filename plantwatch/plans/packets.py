@@ -150,3 +150,22 @@ FROM (SELECT *, sum(CASE WHEN prev IS NULL OR received_at - prev >= INTERVAL 30
             FROM device_packets) a) b
 GROUP BY device_id, sid
 """
+
+DROPPED_LINE_COUNTS_SQL = """
+SELECT drop_reason, count(*) AS count FROM (
+  SELECT CASE WHEN t = '' THEN 'empty'
+              WHEN NOT starts_with(t, '{') THEN 'not_json'
+              WHEN contains(t, '"err"') THEN 'error_line'
+              WHEN contains(t, '"status"') THEN 'status_line'
+              WHEN NOT json_valid(t)
+                   OR regexp_matches(t, '[:\\[,]\\s*-?(nan|inf|infinity)\\s*[,}\\]]', 'i')
+                THEN 'malformed_json'
+              WHEN (json_type(t, '$.temp_c') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                    AND (json_exists(t, '$.ts_ms') OR json_exists(t, '$.accel')))
+                   OR (json_exists(t, '$.metrics') AND json_exists(t, '$.deviceId')
+                       AND json_exists(t, '$.companyId')) THEN NULL
+              ELSE 'unknown_layout' END AS drop_reason
+  FROM (SELECT trim(line) AS t FROM device_packets) l) r
+WHERE drop_reason IS NOT NULL
+GROUP BY 1
+"""

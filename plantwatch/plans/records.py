@@ -279,3 +279,14 @@ SELECT d.incident_id, d.incident_ts, d.country, d.accident_level,
        greatest(-1.0, least(1.0, coalesce(s.s, 0.0))) AS sentiment_score,
        CAST(coalesce(s.n, 0) AS BIGINT) AS matched_terms
 FROM described d LEFT JOIN scored s ON d.incident_id = s.incident_id""")
+
+THRESHOLD_BOUNDS_SQL = with_ctes(*_THRESHOLD_CTES, ("limits", _THRESHOLD_BODY), ("conv", """
+SELECT CASE metric WHEN 'temperature' THEN 'temperature_c' WHEN 'humidity' THEN 'humidity_pct'
+                   WHEN 'pressure' THEN 'pressure_hpa' ELSE 'light_lux' END AS channel,
+       threshold_type,
+       CASE metric WHEN 'temperature' THEN (threshold_value - 32) * 5 / 9
+                   WHEN 'pressure' THEN threshold_value * 10 ELSE threshold_value END AS v
+FROM limits WHERE metric IN ('temperature', 'humidity', 'pressure', 'lighting')"""), body="""
+SELECT channel, max(v) FILTER (WHERE contains(threshold_type, 'min')) AS low,
+       min(v) FILTER (WHERE contains(threshold_type, 'max')) AS high
+FROM conv GROUP BY 1""")

@@ -13,6 +13,7 @@ CASES = [
     (a.top_insights, a.TOP_INSIGHTS_SQL),
     (a.session_stats, a.SESSION_STATS_SQL),
     (a.session_warnings, a.SESSION_WARNINGS_SQL),
+    (a.feature_store_with_anomaly_flags, a.FEATURE_STORE_WITH_ANOMALY_FLAGS_SQL),
 ]
 
 

@@ -27,6 +27,7 @@ CASES = [
     (o.recent_rows, o.RECENT_ROWS_SQL),
     (o.sensor_capabilities, o.SENSOR_CAPABILITIES_SQL),
     (o.upsert_node_last_seen, o.UPSERT_NODE_LAST_SEEN_SQL),
+    (o.instant_reward_payouts, o.INSTANT_REWARD_PAYOUTS_SQL),
 ]
 
 

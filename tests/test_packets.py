@@ -14,6 +14,7 @@ CASES = [
     (p.decode_device_packets, p.DECODE_DEVICE_PACKETS_SQL),
     (p.ewma_noise_smoothing, p.EWMA_NOISE_SMOOTHING_SQL),
     (p.idle_device_sessions, p.IDLE_DEVICE_SESSIONS_SQL),
+    (p.dropped_line_counts, p.DROPPED_LINE_COUNTS_SQL),
 ]
 
 

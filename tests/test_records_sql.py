@@ -18,6 +18,7 @@ CASES = [
     (o.factory_metadata_flat, r.FACTORY_METADATA_FLAT_SQL, ()),
     (r.classify_incidents, r.CLASSIFY_INCIDENTS_SQL, ()),
     (r.incident_sentiment, r.INCIDENT_SENTIMENT_SQL, ()),
+    (r.threshold_bounds, r.THRESHOLD_BOUNDS_SQL, ()),
 ]
 
 
