@@ -212,7 +212,7 @@ _LOWER = {name: lo for name, _, lo, _ in _RULES if lo is not None}
 _HI_CASE = "CASE metric " + " ".join(f"WHEN '{k}' THEN {v}" for k, v in _UPPER.items()) + " END"
 _LO_CASE = "CASE metric " + " ".join(f"WHEN '{k}' THEN {v}" for k, v in _LOWER.items()) + " END"
 
-SESSION_WARNINGS_SQL = with_ctes(_SESSION, ("stats", _STATS_BODY), body=f"""
+_SESSION_WARNINGS_BODY = f"""
 SELECT metric, mean, {round_half_up_sql('violation_rate', 1)} AS violation_rate,
        coalesce({_HI_CASE} IS NOT NULL AND mean > {_HI_CASE}, false) AS is_high,
        coalesce({_LO_CASE} IS NOT NULL AND mean < {_LO_CASE}, false) AS is_low,
@@ -220,9 +220,19 @@ SELECT metric, mean, {round_half_up_sql('violation_rate', 1)} AS violation_rate,
        CASE WHEN violation_rate > 50 THEN 'high' ELSE 'medium' END AS severity,
        metric || '_' || CASE WHEN coalesce(mean > {_HI_CASE}, false) THEN 'high' ELSE 'low' END
          AS advice_key
-FROM stats WHERE violations > 0.1 * readings AND "values" > 0""")
+FROM stats WHERE violations > 0.1 * readings AND "values" > 0"""
+
+SESSION_WARNINGS_SQL = with_ctes(_SESSION, ("stats", _STATS_BODY), body=_SESSION_WARNINGS_BODY)
 
 FEATURE_STORE_WITH_ANOMALY_FLAGS_SQL = with_ctes(
     ("features", HOURLY_FEATURE_STORE_SQL), _CLEAN, _HOURLY_T, _BASE, ("flags", _DETECT_BODY), body="""
 SELECT f.*, a.is_anomaly AS temp_anomaly_flag
 FROM features f LEFT JOIN flags a ON f.factory_id = a.factory_id AND f.feature_timestamp = a.ts""")
+
+_ADVICE_CASE = "CASE advice_key " + " ".join(
+    "WHEN '{}' THEN '{}'".format(k, v.replace("'", "''"))
+    for k, v in sessions.SESSION_ADVICE.items()) + " END"
+
+SESSION_WARNING_ADVICE_SQL = with_ctes(_SESSION, ("stats", _STATS_BODY),
+                                       ("warned", _SESSION_WARNINGS_BODY),
+                                       body=f"SELECT *, {_ADVICE_CASE} AS advice FROM warned")
