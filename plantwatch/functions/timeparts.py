@@ -24,3 +24,15 @@ def week_start(date_col) -> Column:
 def day_of_week_sunday0(ts) -> Column:
     """Day of week with Sunday = 0 ... Saturday = 6."""
     return F.dayofweek(_c(ts)) - 1
+
+
+def ntz_literal(value) -> Column:
+    """A timestamp_ntz literal from a naive ``datetime`` (or date), built from its text
+    so neither the Python process's nor the session's time zone shifts it."""
+    import datetime as dt
+
+    if isinstance(value, dt.datetime):
+        text = value.strftime("%Y-%m-%d %H:%M:%S.%f")
+    else:
+        text = f"{value:%Y-%m-%d} 00:00:00"
+    return F.lit(text).cast("timestamp_ntz")

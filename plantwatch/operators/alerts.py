@@ -6,10 +6,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from plantwatch.functions.timeparts import ntz_literal
 
 
 def _since(as_of: dt.datetime, delta: dt.timedelta):
-    return F.lit(as_of - delta).cast("timestamp_ntz")
+    return ntz_literal(as_of - delta)
 
 
 def critical_hour_alerts(hourly: DataFrame, as_of: dt.datetime,
@@ -29,7 +30,7 @@ def noise_alerts(clean: DataFrame, as_of: dt.datetime, limit_dba: float = 90.0,
 
 def last_seen(clean: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Newest reading time per node at or before ``as_of`` (partial aggregate)."""
-    at = F.lit(as_of).cast("timestamp_ntz")
+    at = ntz_literal(as_of)
     return (clean.filter(F.col("reading_timestamp") <= at)
             .groupBy("sensor_node_id").agg(F.max("reading_timestamp").alias("last_seen")))
 

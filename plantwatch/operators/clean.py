@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantwatch.functions import f_to_c
+from plantwatch.functions.timeparts import ntz_literal
 
 METRICS = ["temperature_f", "humidity_pct", "co2_ppm", "pm25_mg_m3", "pm10_mg_m3",
            "voc_mg_m3", "noise_dba", "light_lux", "vibration_ms2"]
@@ -59,7 +60,7 @@ def quality_flags(co2: Column, temp_f: Column, humidity: Column, noise: Column,
         ("TEMP_OUT_OF_RANGE", (temp_f < -40) | (temp_f > 160)),
         ("HUMIDITY_OUT_OF_RANGE", (humidity < 0) | (humidity > 100)),
         ("NOISE_OUT_OF_RANGE", (noise < 0) | (noise > 200)),
-        ("FUTURE_TIMESTAMP", ts > F.lit(as_of).cast("timestamp_ntz")),
+        ("FUTURE_TIMESTAMP", ts > ntz_literal(as_of)),
     ]
     return F.array_compact(F.array(*[F.when(c, F.lit(name)) for name, c in checks]))
 

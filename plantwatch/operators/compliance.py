@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantwatch.functions import compliance_score_vector, reward_status, risk_level
-from plantwatch.functions.timeparts import hour_start, week_start
+from plantwatch.functions.timeparts import hour_start, ntz_literal, week_start
 from plantwatch.operators.clean import first_per_key, valid_rows
 
 BREACH_CATEGORIES = ["temperature", "humidity", "noise", "light", "vibration"]
@@ -134,8 +134,8 @@ def breach_details_flat(hourly: DataFrame) -> DataFrame:
 def breach_summary(flat: DataFrame, factory_id: str, start_date: dt.date,
                    end_date: dt.date) -> DataFrame:
     """Totals per breach category for one factory between two midnights (inclusive)."""
-    start = F.lit(dt.datetime.combine(start_date, dt.time())).cast("timestamp_ntz")
-    end = F.lit(dt.datetime.combine(end_date, dt.time())).cast("timestamp_ntz")
+    start = ntz_literal(start_date)
+    end = ntz_literal(end_date)
     hours = (end_date - start_date).days * 24
     rows = flat.filter((F.col("factory_id") == factory_id)
                        & F.col("hour_timestamp").between(start, end))
@@ -166,7 +166,7 @@ def factory_dashboard(factories: DataFrame, hourly: DataFrame, as_of: dt.datetim
     dimension, and the latest row per factory is cut with a top-1 window, so
     no join multiplies hourly rows.
     """
-    since = F.lit(as_of - dt.timedelta(hours=24)).cast("timestamp_ntz")
+    since = ntz_literal(as_of - dt.timedelta(hours=24))
     latest = first_per_key(hourly, ["factory_id"],
                            [F.col("hour_timestamp").desc(), F.col("sensor_node_id").asc_nulls_last()])
     latest = latest.select(

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from plantwatch.functions.timeparts import ntz_literal
 
 CLEAR_ID_ROLES = ("ADMIN", "AUDITOR")
 CLEAR_AMOUNT_ROLES = ("ADMIN", "FINANCE")
@@ -67,11 +68,11 @@ def compare_points(clean: DataFrame, factory_id: str, as_of: dt.datetime,
     so an earlier state is a filter on that stamp. One conditional aggregate
     computes both points in a single pass.
     """
-    at = F.lit(as_of).cast("timestamp_ntz")
-    past_at = F.lit(as_of - dt.timedelta(minutes=minutes)).cast("timestamp_ntz")
+    at = ntz_literal(as_of)
+    past_at = ntz_literal(as_of - dt.timedelta(minutes=minutes))
     rows = clean.filter((F.col("factory_id") == factory_id)
                         & (F.col("reading_timestamp")
-                           >= F.lit(as_of - dt.timedelta(hours=1)).cast("timestamp_ntz")))
+                           >= ntz_literal(as_of - dt.timedelta(hours=1))))
     aggs = []
     for i, (_, col) in enumerate(COMPARE_METRICS):
         aggs.append(F.avg(F.when(F.col("ingestion_timestamp") <= at, F.col(col))).alias(f"c{i}"))
@@ -120,7 +121,7 @@ def publish_compliance_reports(daily: DataFrame, generated_at: dt.datetime,
         rows = rows.filter(F.col("factory_id") == factory_id)
     if report_date is not None:
         rows = rows.filter(F.col("compliance_date") == F.lit(report_date))
-    rows = rows.withColumn("generated_at", F.lit(generated_at).cast("timestamp_ntz"))
+    rows = rows.withColumn("generated_at", ntz_literal(generated_at))
     return (rows.withColumn("report_json", F.to_json(_report_struct()))
             .select("factory_id", F.col("compliance_date").alias("report_date"), "report_json",
                     F.sha2("report_json", 256).alias("report_hash"), "generated_at"))
@@ -142,8 +143,8 @@ def verify_published_reports(reports: DataFrame, factories: DataFrame) -> DataFr
 
 def run_audit_record(clean: DataFrame, as_of: dt.datetime,
                      window: dt.timedelta = dt.timedelta(minutes=10)) -> DataFrame:
-    at = F.lit(as_of).cast("timestamp_ntz")
-    since = F.lit(as_of - window).cast("timestamp_ntz")
+    at = ntz_literal(as_of)
+    since = ntz_literal(as_of - window)
     counted = clean.agg(F.count_if(F.col("ingestion_timestamp").between(since, at))
                         .alias("records_processed"))
     return counted.select(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantwatch.operators.clean import first_per_key
+from plantwatch.functions.timeparts import ntz_literal
 
 NODE_COLUMNS = ["sensor_node_id", "factory_id", "node_type", "location_zone",
                 "sensors_available", "firmware_version", "installed_date", "is_active",
@@ -20,7 +21,7 @@ def upsert_node_last_seen(nodes: DataFrame, clean: DataFrame, as_of: dt.datetime
     Plain Parquet has no MERGE, so the upsert is a full outer join on the key
     whose result replaces the registry; running it twice gives the same table.
     """
-    at = F.lit(as_of).cast("timestamp_ntz")
+    at = ntz_literal(as_of)
     seen = first_per_key(
         clean.filter((F.col("reading_timestamp") <= at) & F.col("sensor_node_id").isNotNull()),
         ["sensor_node_id"], [F.col("reading_timestamp").desc(), F.col("reading_id").desc()],

@@ -11,6 +11,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from plantwatch.functions import round_half_up, week_label
 from plantwatch.operators.chunked import chunked_fold
+from plantwatch.functions.timeparts import ntz_literal
 
 # Daily payout tiers on the average compliance score: (lowest score, type, USD).
 DAILY_REWARD_TIERS = [(95, "CERTIFICATION", 500.0), (85, "INSURANCE_DISCOUNT", 200.0),
@@ -144,7 +145,7 @@ def qualifying_companies(factories: DataFrame, scores: DataFrame, decisions: Dat
     """Active factories whose latest safety score qualifies and whose last reward
     is at least the cooldown old at ``as_of``."""
     from plantwatch.operators.clean import first_per_key
-    at = F.lit(as_of).cast("timestamp_ntz")
+    at = ntz_literal(as_of)
     posted = scores.filter(F.col("risk_score").isNotNull() & (F.col("created_at") <= at))
     latest = first_per_key(posted, ["factory_id"],
                            [F.col("created_at").desc(), F.col("score_id").desc()])
@@ -153,7 +154,7 @@ def qualifying_companies(factories: DataFrame, scores: DataFrame, decisions: Dat
     active = factories.filter(F.col("is_active")).select("factory_id")
     s = F.col("safety_score")
     cooled = (F.col("last_reward_at").isNull()
-              | (F.col("last_reward_at") <= F.lit(as_of - cooldown).cast("timestamp_ntz")))
+              | (F.col("last_reward_at") <= ntz_literal(as_of - cooldown)))
     eligible = (s >= min_score) & cooled
     return (active.join(latest.select("factory_id", F.col("created_at").alias("latest_score_at"),
                                       safety_score("risk_score").alias("safety_score")),

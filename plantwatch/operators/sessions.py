@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantwatch.functions import noise_score, round_half_up
+from plantwatch.functions.timeparts import ntz_literal
 
 # Session rule per metric: (metric, reading column, lower bound, upper bound).
 SESSION_RULES = [
@@ -27,7 +28,7 @@ def session_rows(readings: DataFrame, factory_id: str, hours: int | None,
     rows = readings.filter(F.col("factory_id") == factory_id)
     if hours is None:
         return rows
-    since = F.lit(as_of - dt.timedelta(hours=hours)).cast("timestamp_ntz")
+    since = ntz_literal(as_of - dt.timedelta(hours=hours))
     return (rows.filter(F.col("reading_timestamp") >= since)
             .orderBy(F.col("reading_timestamp").desc(), F.col("reading_id").desc())
             .limit(SESSION_CAP))

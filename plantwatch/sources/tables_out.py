@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from plantwatch.session import materialize
 from plantwatch.sources.sinks import join_null_safe, upsert_partitions
+from plantwatch.functions.timeparts import ntz_literal
 
 
 def replace_day(daily: DataFrame, path: str, day: dt.date) -> None:
@@ -91,7 +92,7 @@ def write_ingested(records: DataFrame, raw_path: str, quarantine_path: str,
     from plantwatch.operators.packets import ingest_api_records
 
     ingested = ingest_api_records(records, with_payload=True)
-    at = F.lit(ingested_at).cast("timestamp_ntz")
+    at = ntz_literal(ingested_at)
     (ingested.filter(F.col("reject_reason").isNull())
      .drop("device_id", "reject_reason")
      .withColumn("ingestion_timestamp", at)
