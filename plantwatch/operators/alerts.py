@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+
 from plantwatch.functions.timeparts import ntz_literal
 
 
