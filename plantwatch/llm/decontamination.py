@@ -127,9 +127,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that contain an item of ``benchmark``."""
-    leaks = materialize(find_leaks(docs, benchmark).select(F.col("doc_id").alias("leaking")).distinct(),
+    leaks = materialize(find_leaks(docs, benchmark).select(F.col("doc_id").alias("_leaking")).distinct(),
                         "leaks")
-    return docs.join(leaks, docs.doc_id == leaks.leaking, "left_anti")
+    return docs.join(leaks, docs.doc_id == leaks._leaking, "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -269,11 +269,11 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each near-duplicate class: the one with the smallest
     id. Rows that repeat both id and text count as one document."""
     kept = (near_duplicate_classes(docs).where("is_first")
-            .select(F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_text")).distinct())
-    marked = docs.withColumn("kept_text", F.xxhash64("text"))
-    return (marked.join(kept, marked.doc_id.eqNullSafe(kept.kept_id)
-                        & (marked.kept_text == kept.kept_text), "left_semi")
-            .dropDuplicates(["doc_id", "kept_text"]).select(*docs.columns))
+            .select(F.col("doc_id").alias("_kept_id"), F.col("text_hash").alias("_kept_text")).distinct())
+    marked = docs.withColumn("_kept_text", F.xxhash64("text"))
+    return (marked.join(kept, marked.doc_id.eqNullSafe(kept._kept_id)
+                        & (marked._kept_text == kept._kept_text), "left_semi")
+            .dropDuplicates(["doc_id", "_kept_text"]).select(*docs.columns))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -311,12 +311,13 @@ def encode_pieces(docs: DataFrame, model_path: str, n_best: int = N_BEST, keep:
 
     ``piece_ids`` and ``score`` are the best one, ``next_best`` up to ``n_best - 1`` others,
     each as its score and the changes against the best. ``exact`` tells that decoding gives
-    the text back. Null and empty texts have no pieces and the score 0.
+    the text back. Null and empty texts have no pieces and the score 0. A kept column that
+    has the name of an added one gives way to it.
     """
     pieces = load_pieces(model_path)
     spark = docs.sparkSession
     shared = _Shared(spark.sparkContext.broadcast(pieces), hash(tuple(pieces)))
-    keep = keep or ["doc_id"]
+    keep = [c for c in keep or ["doc_id"] if c not in ADDED]
     plain = docs.select(*[docs[c].alias(f"c{i}") for i, c in enumerate(keep)], docs["text"])
     schema = "".join(f"{f.name} {f.dataType.simpleString()}, " for f in plain.schema if f.name != "text")
     return plain.mapInArrow(_encoder(shared, n_best), schema + (

@@ -127,14 +127,14 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
     examples and all other text stay as they are. ``n_chars``, if there is one, follows."""
     live = F.filter("findings", lambda f: f["live"])
     secrets = materialize(scan_secrets(docs).select(
-        F.col("doc_id").alias("id"), "text_hash", live["start"].alias("starts"), live["end"].alias("ends"))
-        .where(F.size("starts") > 0).dropDuplicates(["id", "text_hash"]), "secrets")
-    marked = docs.withColumn("own_hash", F.xxhash64("text"))
-    joined = marked.join(secrets, marked.doc_id.eqNullSafe(secrets.id)
-                         & (marked.own_hash == secrets.text_hash), "left")
-    clean = joined.where("id is null and text_hash is null").select(docs.columns)
-    changed = (joined.where("text_hash is not null")
-               .withColumn("text", _redacted("text", "starts", "ends")).select(docs.columns))
+        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"),
+        live["start"].alias("_starts"), live["end"].alias("_ends"))
+        .where(F.size("_starts") > 0).dropDuplicates(["_id", "_hash"]), "secrets")
+    joined = docs.join(secrets, docs.doc_id.eqNullSafe(secrets._id)
+                       & (F.xxhash64(docs.text) == secrets._hash), "left")
+    clean = joined.where("_hash is null").select(docs.columns)
+    changed = (joined.where("_hash is not null")
+               .withColumn("text", _redacted("text", "_starts", "_ends")).select(docs.columns))
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return clean.unionByName(changed)
