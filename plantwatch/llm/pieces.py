@@ -27,6 +27,8 @@ N_BEST = 3
 ADDED = ("piece_ids", "n_pieces", "score", "exact", "next_best")
 CACHE_WORDS = 300_000
 LONG_WORD = 64
+# The search compares whole numbers of this part of a score, so that equal paths are equal.
+COST_UNIT = 10**9
 _SEGMENT = re.compile(f"{SPACE}+[^{SPACE}]*")
 
 
@@ -162,22 +164,30 @@ class PieceLattice:
                 self.cache[word] = raw[(i + 1) * width - size:(i + 1) * width], total, behind
 
     def n_best(self, word: str, n: int) -> list[tuple[float, list[int]]]:
-        """The ``n`` best paths of a word as (score, ids), best first; ties by ids."""
-        forward = [-math.inf] * (len(word) + 1)
-        forward[0] = 0.0
-        into: list[list] = [[] for _ in forward]
+        """The ``n`` best paths of a word as (score, ids), best first. Among equal ones the
+        search goes on with the path that it extended last."""
+        cost = [0] + [None] * len(word)
+        into: list[list] = [[] for _ in cost]
         for at in range(len(word)):
             for end, ids, value in self._arcs(word, at):
-                into[end].append((at, ids, value))
-                forward[end] = max(forward[end], forward[at] + value)
-        heap, found = [(-forward[-1], (), len(word), 0.0)], []
+                step = round(-value * COST_UNIT)
+                into[end].append((at, ids, value, step))
+                total = cost[at] + step
+                cost[end] = total if cost[end] is None else min(cost[end], total)
+        heap, found, pushed = [(cost[-1], 0, len(word), 0, 0.0, None)], [], 0
         while heap and len(found) < n:
-            cost, tail, at, done = heapq.heappop(heap)
+            _, _, at, spent, score, path = heapq.heappop(heap)
             if at == 0:
-                found.append((-cost, list(tail)))
+                ids = []
+                while path:
+                    ids.extend(path[0])
+                    path = path[1]
+                found.append((score, ids))
                 continue
-            for before, ids, value in into[at]:
-                heapq.heappush(heap, (-(forward[before] + value + done), ids + tail, before, done + value))
+            for before, ids, value, step in into[at]:
+                pushed -= 1
+                heapq.heappush(heap, (cost[before] + spent + step, pushed, before, spent + step,
+                                      score + value, (ids, path)))
         return found
 
     def _split(self, text: str) -> list[str] | None:

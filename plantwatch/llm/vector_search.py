@@ -73,6 +73,12 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return flat.astype(np.float64).reshape(len(column), -1)
 
 
+def unit(vectors: np.ndarray) -> np.ndarray:
+    """The vectors at length 1, also very short and very long ones."""
+    vectors = vectors / np.abs(vectors).max(axis=1)[:, None]
+    return vectors / np.linalg.norm(vectors, axis=1)[:, None]
+
+
 def _lists(shared, ratio: float):
     """Task function: the entry and each list whose distance is within ``ratio`` of the
     nearest centroid's."""
@@ -80,10 +86,7 @@ def _lists(shared, ratio: float):
         for batch in batches:
             for at in range(0, batch.num_rows, 128):
                 part = batch.slice(at, 128)
-                unit = _matrix(part["vector"])
-                unit /= np.linalg.norm(unit / np.abs(unit).max(axis=1)[:, None], axis=1)[:, None] \
-                    * np.abs(unit).max(axis=1)[:, None]
-                lists, distance = shared.value.nearest(unit)
+                lists, distance = shared.value.nearest(unit(_matrix(part["vector"])))
                 row, k = np.nonzero((distance <= ratio * distance[:, :1] + 1e-12) & np.isfinite(distance))
                 yield pa.RecordBatch.from_arrays(
                     [part["entry"].take(pa.array(row)), pa.array(lists[row, k].astype(np.int32))], ["entry", "list"])
@@ -153,11 +156,8 @@ def nearest_neighbours(vectors: DataFrame, asked, k: int = NEIGHBOURS) -> DataFr
     total = entries.count()
     sample = (entries.where(F.pmod(F.xxhash64("entry"), F.lit(1 << 20))
                             < int(min(1.0, FIT_VECTORS / max(total, 1)) * (1 << 20))).select("vector").toPandas())
-    points = np.array(sample["vector"].tolist(), np.float64).reshape(len(sample), -1)
-    if not len(points):
-        points = np.array([r["vector"] for r in entries.select("vector").head(1)] or [[1.0]], np.float64)
-    points /= np.abs(points).max(axis=1)[:, None]
-    points /= np.linalg.norm(points, axis=1)[:, None]
+    rows = sample["vector"].tolist() or [r["vector"] for r in entries.select("vector").head(1)] or [[1.0]]
+    points = unit(np.array(rows, np.float64))
     lists = int(min(max(total // LIST_SIZE, 1), MAX_LISTS, len(points)))
     graph = spark.sparkContext.broadcast(CentroidGraph(balanced_centroids(points, lists)))
 
