@@ -43,3 +43,15 @@ def epoch_seconds_ntz(seconds) -> Column:
     micros = F.round(_c(seconds) * 1_000_000).cast("bigint")
     return F.timestamp_add("MICROSECOND", micros,
                            F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
+def parse_whole_json(text) -> Column:
+    """Variant of a text that is one JSON value from its first to its last character; null
+    for all others. The parser stops after the first value, so the text is parsed as the
+    only element of an array; a text that could close that array is parsed as a field too."""
+    c = _c(text)
+    alone = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
+    closes = c.rlike(r"[}\]]\s*\]")
+    field = F.try_parse_json(F.concat(F.lit('{"v":'), c, F.lit("}")))
+    whole = F.try_variant_get(alone, "$[1]", "variant").isNull() & (~closes | field.isNotNull())
+    return F.when(whole, F.try_variant_get(alone, "$[0]", "variant"))

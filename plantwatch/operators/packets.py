@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampNTZType
 
+from plantwatch.functions.parsing import parse_whole_json
 from plantwatch.functions import c_to_f, round_half_up
 from plantwatch.functions.packets import (
     estimate_co2, estimate_humidity, light_from_clear, magnitude, mic_rms_to_dba, pressure_hpa,
@@ -40,7 +41,7 @@ def classify_lines(packets: DataFrame) -> DataFrame:
     """Parse each line once and label it: layout A, layout B or a drop reason."""
     line = F.trim(F.col("line"))
     parsed = F.when(line.startswith("{") & ~line.contains('"err"') & ~line.contains('"status"'),
-                    F.try_parse_json(line))
+                    parse_whole_json(line))
     df = spread_for_cpu(packets).withColumn("_v", parsed)
     v = F.col("_v")
     is_a = (F.schema_of_variant(F.try_variant_get(v, "$.temp_c", "variant")).rlike(NUMERIC)
@@ -103,7 +104,8 @@ def decode_lines(packets: DataFrame) -> DataFrame:
              .alias("api_device_id"),
              F.when(is_a, F.lit(None)).otherwise(F.try_variant_get(v, "$.companyId", "string"))
              .alias("api_company_id"),
-             F.when(is_a, F.lit(True)).otherwise(_present(v, "$.metrics")).alias("has_metrics")]
+             F.when(is_a, F.lit(True)).otherwise(_present(v, "$.metrics") & (F.schema_of_variant(
+                 F.try_variant_get(v, "$.metrics", "variant")) != "OBJECT<>")).alias("has_metrics")]
     cols += [F.when(is_a, F.lit(True)).otherwise(_present(v, f"$.metrics.{m}"))
              .alias(f"has_{m}") for m in API_METRICS]
     return df.select(*cols)

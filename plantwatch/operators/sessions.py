@@ -96,14 +96,6 @@ def session_values(rows: DataFrame, morale: Column | None = None) -> DataFrame:
                 "pressure_hpa", noise_score("noise_dba").alias("noise_score"), "readings")
 
 
-def _card(cond: Column, title: str | Column, severity: Column, recommendation: str,
-          value: Column) -> Column:
-    t = title if isinstance(title, Column) else F.lit(title)
-    return F.when(cond, F.struct(t.alias("title"), severity.alias("severity"),
-                                 F.lit(recommendation).alias("recommendation"),
-                                 value.cast("double").alias("value")))
-
-
 def dashboard_risk(morale: Column, temp_f: Column, mag: Column, pressure: Column,
                    ns: Column) -> Column:
     """Dashboard risk in 0..1 from morale, temperature (F), magnetic field, pressure and
@@ -119,54 +111,60 @@ def dashboard_risk(morale: Column, temp_f: Column, mag: Column, pressure: Column
     return F.greatest(F.lit(0.0), F.least(F.lit(1.0), risk))
 
 
+# Per metric: severe low, low, high and severe high limit (null: no such limit).
+INSIGHT_LIMITS = {
+    "noise_score": (None, None, 70.0, 85.0), "temperature_c": (14.0, 18.0, 28.0, 34.0),
+    "magnetic_ut": (None, None, 80.0, 120.0), "pressure_hpa": (None, 990.0, 1030.0, None),
+    "morale": (40.0, 60.0, None, None),
+}
+HIGH_RISK = 0.3
+INSIGHT_ADVICE = {
+    "noise_score_high": "Measure at the loudest machine, then shield it or shorten the shifts beside it.",
+    "temperature_c_high": "Move heavy work to cooler hours and check that fresh air reaches the floor.",
+    "temperature_c_low": "Heat the places where people stand longest and let crews take turns there.",
+    "magnetic_ut_high": "Look for the cable or motor behind the field and move seats away from it.",
+    "pressure_hpa_high": "Compare with the nearest weather station; a difference means blocked air exchange.",
+    "pressure_hpa_low": "Compare with the nearest weather station; a difference means a leaking extractor.",
+    "morale_low": "Ask each crew what changed since its last good week and act on the first answer.",
+    "risk_high": "Work through the other cards by severity before the next shift starts.",
+}
+
+
+def _insight(metric: str, value: Column, crossed: Column, severe: Column) -> Column:
+    """Card of one metric; ``crossed`` is the signed limit that it is beyond, as a struct of
+    side and limit, or null within the limits. No card without a value."""
+    advice = F.create_map(*[F.lit(x) for pair in INSIGHT_ADVICE.items() for x in pair])
+    return F.when(value.isNotNull(), F.struct(
+        F.lit(metric).alias("metric"),
+        F.when(crossed.isNull(), "info").when(severe, "danger").otherwise("warning").alias("severity"),
+        value.cast("double").alias("value"), crossed["limit"].alias("limit"),
+        F.try_element_at(advice, F.concat(F.lit(f"{metric}_"), crossed["side"])).alias("advice")))
+
+
 def session_insights(values: DataFrame) -> DataFrame:
-    """Up to six insight cards per session row, in a fixed order with severities
-    info / warning / danger."""
-    m, t, mag, p, n = (F.col(c) for c in ("morale", "temperature_c", "magnetic_ut",
-                                          "pressure_hpa", "noise_score"))
-    risk = dashboard_risk(m, t * 9 / 5 + 32, mag, p, n)
-    hot = t > 28
-    cards = F.array(
-        F.when(n > 70, F.struct(F.lit("Chronic Noise Exposure Risk").alias("title"),
-                                F.when(n > 85, "danger").otherwise("warning").alias("severity"),
-                                F.lit("Implement noise barriers or hearing protection")
-                                .alias("recommendation"), n.cast("double").alias("value")))
-        .otherwise(F.struct(F.lit("Noise Levels Within Safe Range").alias("title"),
-                            F.lit("info").alias("severity"),
-                            F.lit("Continue monitoring to maintain safe levels")
-                            .alias("recommendation"), n.cast("double").alias("value"))),
-        F.when(hot | (t < 18), F.struct(
-            F.when(hot, "Temperature-Related Fatigue Risk").otherwise("Cold Stress Risk")
-            .alias("title"),
-            F.when((t > 34) | (t < 14), "danger").otherwise("warning").alias("severity"),
-            F.when(hot, "Adjust thermostat and monitor hydration stations")
-            .otherwise("Provide warming breaks and insulated workwear").alias("recommendation"),
-            t.alias("value")))
-        .otherwise(F.struct(F.lit("Optimal Temperature Maintained").alias("title"),
-                            F.lit("info").alias("severity"),
-                            F.lit("Maintain current HVAC settings").alias("recommendation"),
-                            t.alias("value"))),
-        _card(mag > 80, "Elevated Magnetic Field Detected",
-              F.when(mag > 120, "danger").otherwise("warning"),
-              "Identify EMF sources and increase safe distance", mag),
-        _card((p < 990) | (p > 1030), "Atmospheric Pressure Anomaly", F.lit("warning"),
-              "Ensure proper ventilation and monitor for symptoms", p),
-        F.when(m < 60, F.struct(F.lit("Low Workforce Morale Detected").alias("title"),
-                                F.when(m < 40, "danger").otherwise("warning").alias("severity"),
-                                F.lit("Conduct team check-ins and review working conditions")
-                                .alias("recommendation"), m.alias("value")))
-        .when(m >= 80, F.struct(F.lit("Excellent Workforce Morale").alias("title"),
-                                F.lit("info").alias("severity"),
-                                F.lit("Recognize and reinforce current positive practices")
-                                .alias("recommendation"), m.alias("value"))),
-        _card(risk >= 0.3, "High Overall Risk Score", F.lit("danger"),
-              "Review all flagged metrics and implement corrective actions", risk),
-    )
-    keep = [c for c in values.columns if c not in ("morale", "temperature_c", "magnetic_ut",
-                                                   "pressure_hpa", "noise_score", "readings")]
-    return (values.select(*keep, F.posexplode(F.array_compact(cards)).alias("card", "c"))
-            .select(*keep, (F.col("card") + 1).alias("card"), "c.title", "c.severity",
-                    "c.recommendation", "c.value"))
+    """Up to six insight cards per session row: one for each metric that has a value and one
+    for the overall risk, with severity (info, warning, danger), value, the limit that the
+    value crossed, and advice. Within the limits, limit and advice are null."""
+    cards = []
+    for metric, (severe_low, low, high, severe_high) in INSIGHT_LIMITS.items():
+        v, crossed, severe = F.col(metric), F.lit(None), F.lit(False)
+        for side, limit in (("high", high), ("low", low)):
+            if limit is not None:
+                beyond = v > limit if side == "high" else v < limit
+                crossed = F.when(beyond, F.struct(F.lit(side).alias("side"), F.lit(limit).alias("limit"))
+                                 ).otherwise(crossed)
+        if severe_high is not None:
+            severe = severe | (v > severe_high)
+        if severe_low is not None:
+            severe = severe | (v < severe_low)
+        cards.append(_insight(metric, v, crossed, severe))
+    risk = dashboard_risk(F.col("morale"), F.col("temperature_c") * 9 / 5 + 32, F.col("magnetic_ut"),
+                          F.col("pressure_hpa"), F.col("noise_score"))
+    above = F.when(risk >= HIGH_RISK, F.struct(F.lit("high").alias("side"), F.lit(HIGH_RISK).alias("limit")))
+    cards.append(_insight("risk", risk, above, F.lit(True)))
+    keep = [c for c in values.columns if c not in (*INSIGHT_LIMITS, "readings")]
+    return (values.select(*keep, F.posexplode(F.array_compact(F.array(*cards))).alias("card", "c"))
+            .select(*keep, (F.col("card") + 1).alias("card"), "c.*"))
 
 
 # Advice shown with a session warning, by metric and direction.

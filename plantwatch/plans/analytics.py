@@ -131,22 +131,22 @@ TEMPERATURE_FORECAST_SQL = with_ctes(_CLEAN, _HOURLY_T, ("span", """
 SELECT factory_id, min(ts) AS t0, max(ts) AS t_last FROM hourly_t GROUP BY 1
 HAVING count(*) >= 48"""), ("h", """
 SELECT h.factory_id, h.ts, h.y, CAST(date_diff('hour', s.t0, h.ts) AS DOUBLE) AS t
-FROM hourly_t h JOIN span s ON h.factory_id = s.factory_id"""), ("fit", """
+FROM hourly_t h JOIN span s ON h.factory_id IS NOT DISTINCT FROM s.factory_id"""), ("fit", """
 SELECT factory_id, regr_intercept(y, t) AS a, regr_slope(y, t) AS b FROM h GROUP BY 1"""),
     ("seas", """
 SELECT h.factory_id, hour(h.ts) AS hod, avg(h.y - (f.a + f.b * h.t)) AS s
-FROM h JOIN fit f ON h.factory_id = f.factory_id GROUP BY 1, 2"""), ("resid", """
+FROM h JOIN fit f ON h.factory_id IS NOT DISTINCT FROM f.factory_id GROUP BY 1, 2"""), ("resid", """
 SELECT h.factory_id, stddev_samp(h.y - (f.a + f.b * h.t) - s.s) AS sd
-FROM h JOIN fit f ON h.factory_id = f.factory_id
-JOIN seas s ON h.factory_id = s.factory_id AND hour(h.ts) = s.hod GROUP BY 1"""), ("fut", """
+FROM h JOIN fit f ON h.factory_id IS NOT DISTINCT FROM f.factory_id
+JOIN seas s ON h.factory_id IS NOT DISTINCT FROM s.factory_id AND hour(h.ts) = s.hod GROUP BY 1"""), ("fut", """
 SELECT factory_id, t0, t_last + k * INTERVAL 1 HOUR AS ts FROM span, range(1, 25) r(k)"""),
     body="""
 SELECT u.factory_id, u.ts,
        f.a + f.b * date_diff('hour', u.t0, u.ts) + coalesce(s.s, 0) AS forecast,
        f.a + f.b * date_diff('hour', u.t0, u.ts) + coalesce(s.s, 0) - 1.96 * r.sd AS lower,
        f.a + f.b * date_diff('hour', u.t0, u.ts) + coalesce(s.s, 0) + 1.96 * r.sd AS upper
-FROM fut u JOIN fit f ON u.factory_id = f.factory_id JOIN resid r ON u.factory_id = r.factory_id
-LEFT JOIN seas s ON u.factory_id = s.factory_id AND hour(u.ts) = s.hod""")
+FROM fut u JOIN fit f ON u.factory_id IS NOT DISTINCT FROM f.factory_id JOIN resid r ON u.factory_id IS NOT DISTINCT FROM r.factory_id
+LEFT JOIN seas s ON u.factory_id IS NOT DISTINCT FROM s.factory_id AND hour(u.ts) = s.hod""")
 
 _DAILY_CTES = (_CLEAN, ("hourly_compliance", _HOURLY_BODY), ("daily_compliance", _DAILY_BODY),
                ("dd", """SELECT d.*, f.country, f.region, f.industry_sector FROM daily_compliance d
@@ -227,7 +227,7 @@ SESSION_WARNINGS_SQL = with_ctes(_SESSION, ("stats", _STATS_BODY), body=_SESSION
 FEATURE_STORE_WITH_ANOMALY_FLAGS_SQL = with_ctes(
     ("features", HOURLY_FEATURE_STORE_SQL), _CLEAN, _HOURLY_T, _BASE, ("flags", _DETECT_BODY), body="""
 SELECT f.*, a.is_anomaly AS temp_anomaly_flag
-FROM features f LEFT JOIN flags a ON f.factory_id = a.factory_id AND f.feature_timestamp = a.ts""")
+FROM features f LEFT JOIN flags a ON f.factory_id IS NOT DISTINCT FROM a.factory_id AND f.feature_timestamp = a.ts""")
 
 _ADVICE_CASE = "CASE advice_key " + " ".join(
     "WHEN '{}' THEN '{}'".format(k, v.replace("'", "''"))

@@ -11,7 +11,7 @@ from plantwatch.sources import read_table
 
 TEXT_MIN_LEN = 50
 SUMMARY_MIN_LEN = 50
-CLASSIFY_MIN_LEN = 0
+CLASSIFY_MIN_LEN = 50
 
 
 def _loaded(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,13 @@ from pyspark.sql import functions as F
 from plantwatch.functions.timeparts import ntz_literal
 from plantwatch.session import materialize
 from plantwatch.sources.sinks import join_null_safe, upsert_partitions
+from plantwatch.sources.writers import assign_ids
+
+# Room for the ids of one ingestion before those of the next millisecond begin.
+IDS_PER_MILLISECOND = 10**6
+# Raw columns that API records don't have.
+ABSENT_FROM_API = {"pm25_mg_m3": "double", "pm10_mg_m3": "double", "voc_mg_m3": "double",
+                   "proximity_value": "int", "source_file": "string"}
 
 
 def replace_day(daily: DataFrame, path: str, day: dt.date) -> None:
@@ -88,13 +95,17 @@ def merge_backfill(spark: SparkSession, late_rows: DataFrame, clean: DataFrame,
 def write_ingested(records: DataFrame, raw_path: str, quarantine_path: str,
                    ingested_at: dt.datetime) -> None:
     """Append accepted API records to the raw readings table (with payload text) and
-    the rejected ones, with their reason, to a quarantine folder."""
+    the rejected ones, with their reason, to a quarantine folder. Accepted rows get ids
+    that count up from the millisecond of the ingestion, so no two appends share one."""
     from plantwatch.operators.packets import ingest_api_records
 
     ingested = ingest_api_records(records, with_payload=True)
     at = ntz_literal(ingested_at)
-    (ingested.filter(F.col("reject_reason").isNull())
-     .drop("device_id", "reject_reason")
+    accepted = ingested.filter(F.col("reject_reason").isNull()).drop("device_id", "reject_reason")
+    millisecond = (ingested_at - dt.datetime(1970, 1, 1)) // dt.timedelta(milliseconds=1)
+    (assign_ids(accepted, ["reading_timestamp", "sensor_node_id"], millisecond * IDS_PER_MILLISECOND,
+                "reading_id")
+     .withColumns({c: F.lit(None).cast(t) for c, t in ABSENT_FROM_API.items()})
      .withColumn("ingestion_timestamp", at)
      .withColumn("reading_date", F.to_date("reading_timestamp"))
      .write.mode("append").partitionBy("reading_date").parquet(raw_path))

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from plantwatch.session import ensure_checkpoint_dir
 
 
-def api_records_to_raw(records: DataFrame, ingested_at: Column | None = None) -> DataFrame:
+def api_records_to_raw(records: DataFrame, ingested_at: Column | None = None,
+                       first_id: int = 1) -> DataFrame:
     """Accepted API records as raw-reading rows: pressure hPa to kPa (0 or missing is null),
-    the record kept as JSON payload text, absent metrics null."""
+    the record kept as JSON payload text, absent metrics null. Ids are distinct from
+    ``first_id`` on."""
     metrics = F.col("metrics")
     p = metrics["pressure"]
     return records.select(
-        F.lit(None).cast("bigint").alias("reading_id"),
+        (F.monotonically_increasing_id() + first_id).alias("reading_id"),
         F.col("companyId").alias("factory_id"), F.col("deviceId").alias("sensor_node_id"),
         F.col("record_time").alias("reading_timestamp"),
         metrics["temperature"].alias("temperature_f"), metrics["humidity"].alias("humidity_pct"),

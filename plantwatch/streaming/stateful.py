@@ -97,10 +97,11 @@ def stream_morale(moderated_stream: DataFrame) -> DataFrame:
 def stream_idle_sessions(packets_stream: DataFrame, gap_seconds: int = 30,
                          watermark: str = "10 minutes") -> DataFrame:
     """Idle-gap sessions per device with an event-time watermark; sessions are emitted
-    once the watermark closes them (append mode)."""
+    once the watermark closes them (append mode). A packet exactly one gap after the last
+    one starts a new session, so the window is a microsecond shorter than the gap."""
     ev = packets_stream.withColumn("_event", F.col("received_at").cast("timestamp")) \
         .withWatermark("_event", watermark)
-    return (ev.groupBy("device_id", F.session_window("_event", f"{gap_seconds} seconds").alias("s"))
+    return (ev.groupBy("device_id", F.session_window("_event", f"{gap_seconds - 1} seconds 999999 microseconds").alias("s"))
             .agg(F.min("received_at").alias("session_start"),
                  F.max("received_at").alias("last_packet"), F.count(F.lit(1)).alias("packets"))
             .select("device_id", "session_start", "last_packet",

@@ -26,16 +26,20 @@ def test_matches_result_sql(spark, job, sql, folder):
     assert_same(job(spark, sf_dir(folder)), sql, sf_dir(folder))
 
 
-def test_feature_store_hour_slices_equal_day_slices(spark):
-    from plantwatch.operators.features import hourly_feature_store as fs
+def test_feature_store_of_a_very_busy_factory(spark):
+    """A factory with a reading every 0.43 seconds for two days."""
+    from plantwatch.operators.features import hourly_feature_store
+
+    n, day = 400_000, 86_400
+    busy = spark.range(n).selectExpr(
+        "id AS reading_id", "'f' AS factory_id", "true AS is_valid",
+        f"timestampadd(MICROSECOND, id * {2 * day * 10**6 // n}, TIMESTAMP_NTZ'2025-01-06 00:00:00') AS reading_timestamp",
+        "id % 40 + 0.0D AS temperature_c", "50.0D AS humidity_pct", "CAST(null AS DOUBLE) AS light_lux",
+        "100.0D AS pressure_kpa", "60.0D + id % 7 AS noise_dba", "1.0D AS vibration_ms2")
+    rows = hourly_feature_store(busy).orderBy("feature_timestamp").collect()
+    assert len(rows) == 48
+    last, step = n - 1, 2 * day / n
+    ids = range(last - int(day / step), last + 1)
+    assert abs(rows[-1].temp_24h_avg - sum(i % 40 for i in ids) / len(ids)) < 1e-9
+    assert rows[-1].noise_1h_max == 66.0 and rows[-1].light_1h_avg is None
 
-    cleaned = c.clean_readings(spark, sf_dir("sf0.01"))
-    day = fs(cleaned)
-    hour = fs(cleaned, target_rows=1)  # forces one-hour slices, 24 context copies
-    cols = day.columns
-
-    def rows(df):
-        return sorted((tuple(round(x, 9) if isinstance(x, float) else x for x in r)
-                       for r in df.select(*cols).collect()), key=str)
-
-    assert rows(day) == rows(hour)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from plantwatch.operators import clean as clean_ops, compliance as comp, late, packets as pk
 from plantwatch.plans import compliance, operations, packets, text
 from plantwatch.plans.defaults import AS_OF
-from plantwatch.sources import read_table, tables_out
+from plantwatch.sources import read_table, sinks, tables_out
 from tests.helpers import sf_dir
 
 
@@ -70,3 +70,20 @@ def test_write_ingested(spark, tmp_path):
     ingested = pk.ingest_api_records(records)
     assert spark.read.parquet(raw).count() == ingested.filter("reject_reason IS NULL").count()
     assert spark.read.parquet(raw).filter("raw_payload IS NULL").count() == 0
+    tables_out.write_ingested(records, raw, quarantine, dt.datetime(2025, 3, 3, 0, 0, 1))
+    appended = spark.read.parquet(raw).drop("reading_date")
+    cleaned = clean_ops.clean_readings(appended, dt.datetime(2025, 3, 4))
+    assert cleaned.count() == 2 * ingested.filter("reject_reason IS NULL").count() > 0
+
+
+def test_merges_open_touched_partitions_only(spark, tmp_path):
+    path = str(tmp_path / "t")
+    days = spark.range(5).selectExpr("id", "date_add(DATE'2025-01-01', CAST(id AS INT)) AS day")
+    days.write.partitionBy("day").parquet(path)
+    batch = spark.sql("SELECT 9L AS id, DATE'2025-01-02' AS day UNION ALL SELECT 1L, DATE'2025-01-02'")
+    current = sinks.touched_partitions(spark.read.parquet(path), batch, "day")
+    assert len(current.inputFiles()) == 5 and current.count() == 1
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan and "2025-01-02" in plan
+    sinks.insert_new_keys(spark, batch, path, ["id"], "day")
+    assert sorted(r.id for r in spark.read.parquet(path).collect()) == [0, 1, 2, 3, 4, 9]
