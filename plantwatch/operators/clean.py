@@ -39,11 +39,15 @@ TIE_BREAK = ["factory_id", "sensor_node_id", "reading_timestamp"] + METRICS + [
     "proximity_value", "pressure_kpa"]
 
 
-def dedupe_deliveries(readings: DataFrame) -> DataFrame:
-    """One row per reading_id: the earliest delivery, ties by source file (null first)."""
+def delivery_order(columns: list[str]) -> list[Column]:
+    """Order of the deliveries of one id: earliest first, ties by source file (null first)."""
     order = [F.col("ingestion_timestamp").asc(), F.col("source_file").asc_nulls_first()]
-    order += [F.col(c).asc_nulls_first() for c in TIE_BREAK if c in readings.columns]
-    return first_per_key(readings, ["reading_id"], order)
+    return order + [F.col(c).asc_nulls_first() for c in TIE_BREAK if c in columns]
+
+
+def dedupe_deliveries(readings: DataFrame) -> DataFrame:
+    """One row per reading_id: the first delivery."""
+    return first_per_key(readings, ["reading_id"], delivery_order(readings.columns))
 
 
 def validity(co2: Column, temp_f: Column, humidity: Column, noise: Column) -> Column:
@@ -65,15 +69,16 @@ def quality_flags(co2: Column, temp_f: Column, humidity: Column, noise: Column,
     return F.array_compact(F.array(*[F.when(c, F.lit(name)) for name, c in checks]))
 
 
-def clean_rows(readings: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Add Celsius, validity and quality flags to raw rows (no deduplication)."""
+def clean_rows(readings: DataFrame, as_of: dt.datetime, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Add Celsius, validity and quality flags to raw rows (no deduplication). Columns
+    named in ``keep`` stay beside those of the cleaned table."""
     co2, t, h, n = (F.col(c) for c in ("co2_ppm", "temperature_f", "humidity_pct", "noise_dba"))
     return (readings
             .withColumn("temperature_c", f_to_c("temperature_f"))
             .withColumn("is_valid", validity(co2, t, h, n))
             .withColumn("quality_flags",
                         quality_flags(co2, t, h, n, F.col("reading_timestamp"), as_of))
-            .select(*CLEAN_COLUMNS))
+            .select(*CLEAN_COLUMNS, *keep))
 
 
 def clean_readings(readings: DataFrame, as_of: dt.datetime) -> DataFrame:

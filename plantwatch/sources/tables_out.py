@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from plantwatch.functions.timeparts import ntz_literal
 from plantwatch.session import materialize
-from plantwatch.sources.sinks import join_null_safe, upsert_partitions
+from plantwatch.sources.sinks import join_null_safe, touched_partitions, upsert_partitions
 from plantwatch.sources.writers import assign_ids
 
 # Room for the ids of one ingestion before those of the next millisecond begin.
@@ -78,14 +78,18 @@ def rewrite_registry(spark: SparkSession, registry_path: str, clean: DataFrame,
 
 def merge_backfill(spark: SparkSession, late_rows: DataFrame, clean: DataFrame,
                    facts_path: str) -> None:
-    """Merge late readings into the hourly facts: the hours they belong to are
-    recomputed from all cleaned rows of those keys and replace the stored rows."""
+    """Merge readings into the hourly facts: the hours they belong to are recomputed from
+    all cleaned rows of those keys and replace the stored rows, so merging twice changes
+    nothing. Of a cleaned table partitioned by ``reading_date`` only their days are read."""
     from plantwatch.functions.timeparts import hour_start
     from plantwatch.operators.compliance import HOURLY_KEYS, hourly_compliance
 
     keys = (late_rows.select("factory_id", "sensor_node_id",
                              hour_start("reading_timestamp").alias("hour_timestamp"))
             .distinct())
+    if "reading_date" in clean.columns:
+        days = keys.select(F.to_date("hour_timestamp").alias("reading_date"))
+        clean = touched_partitions(clean, days, "reading_date")
     affected = join_null_safe(clean.withColumn("hour_timestamp", hour_start("reading_timestamp")),
                               keys, HOURLY_KEYS, "left_semi").drop("hour_timestamp")
     facts = hourly_compliance(affected).withColumn("fact_date", F.to_date("hour_timestamp"))

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from plantwatch.operators import clean as clean_ops
@@ -11,9 +12,10 @@ from plantwatch.operators import compliance as comp
 from plantwatch.operators import packets as pk
 from plantwatch.operators import rewards
 from plantwatch.operators import stations
+from plantwatch.plans import compliance, streams
 from plantwatch.sources import read_table
 from plantwatch.streaming import pipeline, stateful
-from tests.helpers import sf_dir
+from tests.helpers import assert_same, sf_dir
 
 AS_OF = dt.datetime(2025, 3, 3)
 
@@ -26,47 +28,60 @@ def _rows(df, cols):
     return sorted(tuple(r) for r in df.select(*cols).collect())
 
 
-def test_clean_stream_equals_batch_and_restarts(spark, tmp_path):
-    src = sf_dir("sf0.001")
-    target, ckpt = _fresh(tmp_path, "clean"), _fresh(tmp_path, "ckpt")
-    pipeline.stream_clean_readings(spark, src, target, ckpt, AS_OF, file_glob="sensor_readings.parquet")
-    pipeline.stream_clean_readings(spark, src, target, ckpt, AS_OF, file_glob="sensor_readings.parquet")
-    got = spark.read.parquet(target).drop("reading_date")
-    want = clean_ops.clean_readings(read_table(spark, src, "sensor_readings"), AS_OF)
-    assert _rows(got, want.columns) == _rows(want, want.columns)
-
-
-def test_insert_only_merge_skips_known_ids(spark, tmp_path):
-    src = sf_dir("sf0.001")
-    target, ckpt = _fresh(tmp_path, "clean"), _fresh(tmp_path, "ckpt")
-    pipeline.stream_clean_readings(spark, src, target, ckpt, AS_OF, file_glob="sensor_readings.parquet")
-    ckpt2 = _fresh(tmp_path, "ckpt")  # a second, independent run over the same input
-    pipeline.stream_clean_readings(spark, src, target, ckpt2, AS_OF, file_glob="sensor_readings.parquet")
-    got = spark.read.parquet(target)
-    assert got.count() == got.select("reading_id").distinct().count()
-
-
-def test_hourly_stream_equals_batch(spark, tmp_path):
-    src = sf_dir("sf0.001")
-    clean_dir = _fresh(tmp_path, "clean")
-    pipeline.stream_clean_readings(spark, src, clean_dir, _fresh(tmp_path, "c1"), AS_OF,
-                                   file_glob="sensor_readings.parquet")
-    facts = _fresh(tmp_path, "facts")
-    pipeline.stream_hourly_compliance(spark, clean_dir, facts, _fresh(tmp_path, "c2"),
-                                      watermark="1000 days")
-    got = spark.read.parquet(facts).drop("fact_date")
-    want = comp.hourly_compliance(spark.read.parquet(clean_dir).drop("reading_date"))
-    cols = [c for c in want.columns if c != "breach_details"]
+def _same_facts(got, want):
     key = comp.HOURLY_KEYS
     g = {tuple(r[k] for k in key): r for r in got.collect()}
     w = {tuple(r[k] for k in key): r for r in want.collect()}
-    assert g.keys() == w.keys()
+    assert got.count() == len(g) and g.keys() == w.keys()
     for k in w:
-        for c in cols:
+        for c in want.columns:
             a, b = g[k][c], w[k][c]
             assert (a is None and b is None) or (abs(a - b) < 1e-9 if isinstance(b, float) else a == b)
 
 
+def test_clean_stream_equals_batch_in_any_pieces(spark, tmp_path):
+    readings = read_table(spark, sf_dir("sf0.001"), "sensor_readings")
+    src, target, ckpt = (_fresh(tmp_path, n) for n in ("landing", "clean", "ckpt"))
+    latest_first = readings.orderBy(F.desc("ingestion_timestamp")).coalesce(1)
+    latest_first.limit(400).coalesce(1).write.mode("append").parquet(src)
+    pipeline.stream_clean_readings(spark, src, target, ckpt, AS_OF)
+    readings.repartition(2).write.mode("append").parquet(src)  # delivers the first rows again
+    pipeline.stream_clean_readings(spark, src, target, ckpt, AS_OF, max_files=1)
+    got = pipeline.read_cleaned(spark, target)
+    want = clean_ops.clean_readings(readings, AS_OF)
+    assert _rows(got, want.columns) == _rows(want, want.columns)
+    pipeline.stream_clean_readings(spark, src, target, _fresh(tmp_path, "ckpt"), AS_OF)
+    assert spark.read.parquet(target).count() == want.count()
+
+
+def test_earlier_delivery_replaces_the_stored_one(spark, tmp_path):
+    one = read_table(spark, sf_dir("sf0.001"), "sensor_readings").filter("reading_timestamp is not null").limit(1)
+    target = _fresh(tmp_path, "clean")
+    at = lambda day, file: (one.withColumn("ingestion_timestamp", F.lit(dt.datetime(2025, 4, day)).cast("timestamp_ntz"))
+                            .withColumn("source_file", F.lit(file).cast("string")))
+    for day, file in [(5, "a"), (3, "b"), (4, "a"), (3, None), (3, "a")]:
+        pipeline.merge_deliveries(at(day, file), target, AS_OF)
+    rows = spark.read.parquet(target).collect()
+    assert [(r.ingestion_timestamp.day, r.source_file) for r in rows] == [(3, None)]
+
+
+def test_hourly_stream_with_backfill_equals_batch(spark, tmp_path):
+    clean = clean_ops.clean_readings(read_table(spark, sf_dir("sf0.001"), "sensor_readings"), AS_OF)
+    clean = clean.withColumn("reading_date", F.to_date("reading_timestamp")).cache()
+    table, store, ckpt = (_fresh(tmp_path, n) for n in ("clean", "store", "ckpt"))
+    want = comp.hourly_compliance(clean)
+    for odd in (1, 0):  # the second piece reaches back over all weeks, so most of it is late
+        (clean.filter(F.coalesce("reading_id", F.lit(0)) % 2 == odd).coalesce(1)
+         .write.mode("append").partitionBy("reading_date").parquet(table))
+        pipeline.stream_hourly_compliance(spark, table, store, ckpt)
+    late = spark.read.parquet(f"{store}/backfill")
+    assert late.count() > 100
+    assert late.filter("timestampadd(HOUR, 1, date_trunc('HOUR', reading_timestamp)) > watermark").count() == 0
+    for _ in range(2):
+        pipeline.backfill_hours(spark, table, store)
+        _same_facts(spark.read.parquet(f"{store}/facts").drop("fact_date"), want)
+
+
 def test_air_quality_stream_equals_batch(spark, tmp_path):
     src = sf_dir("sf0.001")
     sink = _fresh(tmp_path, "aq")
@@ -108,3 +123,12 @@ def test_cooldown_stream_equals_batch(spark, tmp_path):
     want = rewards.rewards_with_cooldown(scores, read_table(spark, src, "factories")) \
         .filter("granted").select("score_id")
     assert _rows(got, ["score_id"]) == _rows(want, ["score_id"])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", [
+    (streams.stream_clean_readings, compliance.CLEAN_READINGS_SQL),
+    (streams.stream_hourly_compliance, compliance.HOURLY_COMPLIANCE_SQL),
+], ids=["clean", "hourly"])
+def test_final_table_matches_result_sql(spark, job, sql, folder):
+    assert_same(job(spark, sf_dir(folder)), sql, sf_dir(folder))
