@@ -30,6 +30,7 @@ STEP = 35
 TOLERANCE = 1e-4
 BUCKET_BLOCK = 2048
 SHINGLES_PER_BLOCK = 500_000
+SALTS = 32
 
 _RNG = np.random.default_rng(11)
 _SLOPE = _RNG.integers(0, 2**31, BANDS * BAND_ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -120,16 +121,21 @@ def _candidate_edges(threshold: float, tolerance: float):
     return run
 
 
-def _in_blocks(rows: DataFrame, key: str, weight: Column, limit: int, payload: list[str]) -> DataFrame:
+def _in_blocks(rows: DataFrame, sizes: DataFrame, key: str, weight: Column, limit: int,
+               payload: list[str]) -> DataFrame:
     """One row per pair of blocks of each group of ``key``: column ``texts`` lists the rows
     with their block, ``one`` and ``two`` are the block numbers. A group whose total weight
-    is within ``limit`` is a single block."""
-    totals = (rows.groupBy(key).agg(F.count("*").alias("members"), F.sum(weight).alias("weight"))
-              .where("members > 1")
-              .select(key, F.ceil(F.col("weight") / limit).cast("int").alias("blocks")))
-    placed = (rows.join(totals, key)
-              .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    is within ``limit`` is a single block. ``sizes`` has the ``key`` and the weight of all rows.
+
+    Only the few larger groups are looked up, by group and salt, and every pair of blocks is
+    dealt out on its own: no group is bound to one task."""
+    large = (sizes.groupBy(key).agg(F.ceil(F.sum(weight) / limit).cast("int").alias("blocks"))
+             .where("blocks > 1").withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))))
+    salt = F.pmod(F.xxhash64("node", F.lit("salt")), F.lit(SALTS)).cast("int")
+    blocks = F.coalesce("blocks", F.lit(1))
+    placed = (rows.withColumn("salt", salt).join(materialize(large, "large-groups"), [key, "salt"], "left")
+              .withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))))
     return (placed.groupBy(key, F.least("block", "other").alias("one"),
                            F.greatest("block", "other").alias("two"))
             .agg(F.collect_list(F.struct("node", "block", *payload)).alias("texts"))
@@ -229,7 +235,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD,
     crowded = entries.groupBy("band").count().where("count > 1").select("band")
     shared = materialize(entries.join(crowded, "band"), "buckets")
     buckets = shared.join(nodes.select("node", "signature"), "node")
-    edges = (_in_blocks(buckets, "band", F.lit(1), BUCKET_BLOCK, ["signature"]).select("texts")
+    edges = (_in_blocks(buckets, shared, "band", F.lit(1), BUCKET_BLOCK, ["signature"]).select("texts")
              .mapInArrow(_candidate_edges(threshold, tolerance), "a long, b long"))
     clusters = components(edges)
 
@@ -244,7 +250,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD,
             .mapInArrow(_shingles, "component long, node long, copies long, size long, shingles binary"))
     sets = materialize(sets.dropDuplicates(["node"]), "shingles")
     checked = materialize(
-        _in_blocks(sets, "component", F.col("size"), SHINGLES_PER_BLOCK, ["copies", "shingles"])
+        _in_blocks(sets, sets, "component", F.col("size"), SHINGLES_PER_BLOCK, ["copies", "shingles"])
         .select("one", "two", "texts")
         .mapInArrow(_verify(threshold), "node long, links long, root long"), "verified")
     classes = components(checked.where("node <> root").select(F.col("node").alias("a"),

@@ -116,9 +116,10 @@ def _best(k: int):
 
 
 def _in_lists(rows: DataFrame, fields: list[str], name: str) -> DataFrame:
-    """The rows of each list, gathered in blocks of bounded size."""
+    """The rows of each list, gathered in blocks of bounded size. The block counts, at most
+    ``MAX_LISTS`` rows, are broadcast, so the blocks of a long list spread over many tasks."""
     blocks = rows.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    return (rows.join(blocks, "list")
+    return (rows.join(F.broadcast(blocks), "list")
             .groupBy("list", F.pmod(F.xxhash64("entry"), F.col("blocks")).alias("block"))
             .agg(F.collect_list(F.struct(*fields)).alias(name)).drop("block"))
 

@@ -1,6 +1,9 @@
 import random
 import re
 
+import pytest
+
+from plantwatch.llm import near_duplicates
 from plantwatch.llm.near_duplicates import drop_near_duplicates, fewest_matches, near_duplicate_classes
 from tests.llm.corpus import frame, odd_rows, sentence
 
@@ -10,7 +13,10 @@ def shingles(text):
     return {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
 
 
-def test_classes_and_links_match_all_pairs(spark):
+@pytest.mark.parametrize("bucket_block,shingles_per_block", [(2048, 500_000), (2, 150)])
+def test_classes_and_links_match_all_pairs(spark, monkeypatch, bucket_block, shingles_per_block):
+    monkeypatch.setattr(near_duplicates, "BUCKET_BLOCK", bucket_block)
+    monkeypatch.setattr(near_duplicates, "SHINGLES_PER_BLOCK", shingles_per_block)
     rng, texts = random.Random(1), []
     for _ in range(25):
         words = sentence(rng, rng.choice([4, 40, 120])).split()
