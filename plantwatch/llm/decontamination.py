@@ -2,8 +2,8 @@
 
 Numbers, names and units become typed placeholders, so a benchmark question that was asked
 again with other values still has the same template. Windows of template words are joined
-on their hash; a document leaks an item when enough of the item's windows occur in it and
-every slot of the template is filled consistently.
+on their hash; a document leaks an item when enough of the item's windows occur in it, with
+the item's own values or with others that fill every slot of the template consistently.
 """
 
 from __future__ import annotations
@@ -98,7 +98,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
 
     ``coverage`` is the share of the item's template windows found in the document, at least
     the parameter of that name; ``reparameterised`` tells that some slot has another value.
-    Occurrences whose slots are filled inconsistently don't count. Null and empty texts, rows
+    Windows with the item's own values always count; those with other values only where a
+    passage fills their slots consistently. Null and empty texts, rows
     without an id, and items of fewer than five template words are never part of a pair.
     Repeated rows give one pair.
     """
@@ -113,15 +114,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
              .select("doc_id", "window", F.col("at").alias("doc_at"), F.col("slots").alias("filled")))
     pairs = (found.join(items, "window")
              .withColumn("shift", F.col("doc_at") - F.col("at"))
-             .withColumn("filling", F.arrays_zip("slots", "filled")))
+             .withColumn("same", F.col("slots") == F.col("filled")))
     passages = (pairs.groupBy("doc_id", "item_id", "shift")
-                .agg(F.collect_set("at").alias("places"), F.max("windows").alias("windows"),
-                     F.array_distinct(F.flatten(F.collect_set("filling"))).alias("filling"))
-                .where(F.size("filling") == F.size(F.array_distinct("filling.slots"))))
+                .agg(F.collect_set(F.when(F.col("same"), F.col("at"))).alias("same"),
+                     F.collect_set(F.when(~F.col("same"), F.col("at"))).alias("other"),
+                     F.array_distinct(F.flatten(F.collect_set(F.when(
+                         ~F.col("same"), F.arrays_zip("slots", "filled"))))).alias("filling"),
+                     F.max("windows").alias("windows"))
+                .withColumn("other", F.when(F.size("filling") == F.size(F.array_distinct("filling.slots")),
+                                            F.col("other")).otherwise(F.array().cast("array<int>"))))
     return (passages.groupBy("doc_id", "item_id")
-            .agg((F.size(F.array_distinct(F.flatten(F.collect_list("places"))))
+            .agg((F.size(F.array_distinct(F.flatten(F.collect_list(F.concat("same", "other")))))
                   / F.max("windows")).alias("coverage"),
-                 F.max(F.exists("filling", lambda s: s["slots"] != s["filled"])).alias("reparameterised"))
+                 F.max(F.size("other") > 0).alias("reparameterised"))
             .where(F.col("coverage") >= coverage))
 
 

@@ -16,8 +16,18 @@ def test_finds_verbatim_and_reparameterised_items(spark):
                          (3, "so " + mixed), (4, "Trains leave stations every day and people travel far"),
                          (5, " ".join(ITEM.split()[:9]))])
     found = {r.doc_id: (r.item_id, r.reparameterised) for r in find_leaks(docs, benchmark(spark, [(9, ITEM)])).collect()}
-    assert found == {1: (9, False), 2: (9, True)}
-    assert sorted(r.doc_id for r in drop_leaks(docs, benchmark(spark, [(9, ITEM)])).collect()) == [3, 4, 5]
+    assert found == {1: (9, False), 2: (9, True), 3: (9, True)}
+    assert sorted(r.doc_id for r in drop_leaks(docs, benchmark(spark, [(9, ITEM)])).collect()) == [4, 5]
+
+
+def test_inconsistent_values_leave_the_identical_windows(spark):
+    """One of two equal numbers differs, within one window of each other."""
+    item = ("Put 40 apples beside 40 pears on the long table and then count how often the "
+            "children walk around the table before all of the fruit is eaten")
+    docs = frame(spark, [(1, item.replace("40", "75", 1)),
+                         (2, "Put 75 apples beside 40 pears on the long bench and go home")])
+    found = {r.doc_id: r.reparameterised for r in find_leaks(docs, benchmark(spark, [(9, item)])).collect()}
+    assert found == {1: False}
 
 
 def test_odd_rows(spark):
