@@ -36,6 +36,8 @@ _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 _BREAK = np.zeros(256, np.int32)
 _BREAK[list(b".!?:;\n\"(")] = 1
+# Bytes between words that don't change what a short item says.
+_MARKS = b" \t\r\n.,;:!?\"'()[]"
 _UNIT_HASHES = words(np.frombuffer(" ".join(UNITS).encode(), np.uint8))[0]
 
 
@@ -61,34 +63,64 @@ def template(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return h[at], kind[at], start[at], end[np.concatenate([at[1:], [len(h)]]) - 1]
 
 
-def _windows(id_column: str, sizes: list[int] | None, known: np.ndarray | None):
-    """Task function: template windows with their slot values. ``sizes`` None: one size per
-    text, as long as the text allows up to the usual window. ``known``: windows that are not
-    in this Bloom filter are left out."""
+def _template_windows(data: np.ndarray, parts: tuple, size: int, known: np.ndarray | None) -> list[tuple]:
+    """Windows of ``size`` template words with enough plain words, and their slot values."""
+    h, kind, start, end = parts
+    if size < SHORTEST_ITEM or len(h) < size:
+        return []
+    plain = np.concatenate([[0], np.cumsum(kind == 0)])
+    hashes = window_hashes(h, size)
+    good = plain[size:] - plain[:len(plain) - size] >= LITERALS
+    total = int(good.sum())
+    if known is not None:
+        good &= bloom.contains(known, hashes.view(np.int64))
+    return [(int(hashes[at].view(np.int64)), at, size, False, total,
+             [bytes(data[start[k]:end[k]]).decode("utf-8", "replace").lower()
+              for k in np.flatnonzero(kind[at:at + size]) + at])
+            for at in np.flatnonzero(good).tolist()]
+
+
+def _verbatim_windows(data: np.ndarray, parts: tuple, size: int, known: np.ndarray | None) -> list[tuple]:
+    """Windows of ``size`` words as they are written, each with its text without blanks and
+    sentence marks, which tells ``3 + 4`` from ``3.4``."""
+    h, start, end = parts
+    if not 0 < size <= len(h):
+        return []
+    hashes = ~window_hashes(h, size)
+    good = np.ones(len(hashes), bool) if known is None else bloom.contains(known, hashes.view(np.int64))
+    return [(int(hashes[at].view(np.int64)), at, size, True, 1,
+             [bytes(_FOLD[data[start[at]:end[at + size - 1]]]).translate(None, _MARKS).decode("utf-8", "replace")])
+            for at in np.flatnonzero(good).tolist()]
+
+
+def _windows(id_column: str, sizes: list[tuple[int, bool]] | None, known: np.ndarray | None):
+    """Task function: windows of each text with their slot values. ``sizes`` has the sizes to
+    cut and whether they are verbatim. None: template windows of one size, as long as the
+    text allows up to the usual one; a text without any is one verbatim window. ``known``:
+    windows that are not in this Bloom filter are left out."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows: list[tuple] = []
             for owner, data in zip(batch[id_column].to_pylist(), utf8_texts(batch["text"])):
-                h, kind, start, end = template(data)
-                plain = np.concatenate([[0], np.cumsum(kind == 0)])
-                for size in sizes or [min(WINDOW, len(h))]:
-                    if size < SHORTEST_ITEM or len(h) < size:
-                        continue
-                    hashes = window_hashes(h, size)
-                    good = plain[size:] - plain[:len(plain) - size] >= LITERALS
-                    total = int(good.sum())
-                    if known is not None:
-                        good &= bloom.contains(known, hashes.view(np.int64))
-                    for at in np.flatnonzero(good).tolist():
-                        slots = [bytes(data[start[k]:end[k]]).decode("utf-8", "replace").lower()
-                                 for k in np.flatnonzero(kind[at:at + size]) + at]
-                        rows.append((owner, int(hashes[at].view(np.int64)), at, size, total, slots))
-            columns = list(zip(*rows)) if rows else [()] * 6
+                parts = template(data)
+                if sizes is None:
+                    found = _template_windows(data, parts, min(WINDOW, len(parts[0])), known)
+                    if not found:
+                        written = words(_FOLD[data])
+                        found = _verbatim_windows(data, written, len(written[0]), known)
+                else:
+                    written = words(_FOLD[data]) if any(verbatim for _, verbatim in sizes) else None
+                    found = [row for size, verbatim in sizes for row in
+                             (_verbatim_windows(data, written, size, known) if verbatim
+                              else _template_windows(data, parts, size, known))]
+                rows += [(owner, *row) for row in found]
+            columns = list(zip(*rows)) if rows else [()] * 7
             yield pa.RecordBatch.from_arrays(
                 [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
                  pa.array(columns[2], pa.int32()), pa.array(columns[3], pa.int32()),
-                 pa.array(columns[4], pa.int32()), pa.array(columns[5], pa.list_(pa.string()))],
-                [id_column, "window", "at", "size", "windows", "slots"])
+                 pa.array(columns[4], pa.bool_()), pa.array(columns[5], pa.int32()),
+                 pa.array(columns[6], pa.list_(pa.string()))],
+                [id_column, "window", "at", "size", "verbatim", "windows", "slots"])
     return run
 
 
@@ -99,22 +131,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
     ``coverage`` is the share of the item's template windows found in the document, at least
     the parameter of that name; ``reparameterised`` tells that some slot has another value.
     Windows with the item's own values always count; those with other values only where a
-    passage fills their slots consistently. Null and empty texts, rows
-    without an id, and items of fewer than five template words are never part of a pair.
+    passage fills their slots consistently. An item too
+    short for a template window, or with too few plain words, is found where all its words
+    occur as they are written. Texts without words and rows without an id are never part of
+    a pair.
     Repeated rows give one pair.
     """
-    schema = "{} long, window long, at int, size int, windows int, slots array<string>"
+    schema = "{} long, window long, at int, size int, verbatim boolean, windows int, slots array<string>"
     items = materialize(benchmark.where("item_id is not null")
                         .select(F.col("item_id").cast("long"), "text")
                         .mapInArrow(_windows("item_id", None, None), schema.format("item_id")), "items")
-    sizes = [r["size"] for r in items.select("size").distinct().collect()] or [WINDOW]
+    sizes = [(r["size"], r["verbatim"]) for r in items.select("size", "verbatim").distinct().collect()]
     known = bloom.build(items.select("window").distinct(), filter_bytes)
     found = (docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
              .mapInArrow(_windows("doc_id", sorted(sizes), known), schema.format("doc_id"))
              .select("doc_id", "window", F.col("at").alias("doc_at"), F.col("slots").alias("filled")))
     pairs = (found.join(items, "window")
              .withColumn("shift", F.col("doc_at") - F.col("at"))
-             .withColumn("same", F.col("slots") == F.col("filled")))
+             .withColumn("same", F.col("slots") == F.col("filled"))
+             .where("same or not verbatim"))
     passages = (pairs.groupBy("doc_id", "item_id", "shift")
                 .agg(F.collect_set(F.when(F.col("same"), F.col("at"))).alias("same"),
                      F.collect_set(F.when(~F.col("same"), F.col("at"))).alias("other"),

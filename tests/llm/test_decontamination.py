@@ -30,6 +30,15 @@ def test_inconsistent_values_leave_the_identical_windows(spark):
     assert found == {1: False}
 
 
+def test_short_items_are_found_verbatim(spark):
+    items = benchmark(spark, [(1, "What is 15% of 80?"), (2, "12 + 7 = ?"), (3, "Name a prime")])
+    docs = frame(spark, [(1, "Quiz: what is 15% of 80? It is 12."), (2, "What is 20% of 80?"),
+                         (3, "so 12 + 7 = 19"), (4, "version 12.7"), (5, "name a\nprime"), (6, "a prime name")])
+    found = find_leaks(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id, r.coverage, r.reparameterised) for r in found) == [
+        (1, 1, 1.0, False), (3, 2, 1.0, False), (5, 3, 1.0, False)]
+
+
 def test_odd_rows(spark):
     docs, items = frame(spark, odd_rows()), benchmark(spark, [(1, None), (None, ITEM), (2, ""), (3, "too short")])
     assert find_leaks(docs, items).count() == 0
