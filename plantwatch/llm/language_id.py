@@ -14,13 +14,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from plantwatch.session import materialize
 from plantwatch.sources.tables import read_table
 
 PROFILE_SIZE = 400
 FIT_DOCUMENTS = 20_000
 UNDETERMINED = "und"
-# A text this far from every profile is in none of the known languages.
-MIN_SCORE = 0.05
 PIECE = 1 << 18
 
 
@@ -58,13 +57,18 @@ def ranked(codes: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
     return codes[np.argsort(-counts, kind="stable")][:size]
 
 
-def fit_profiles(docs: DataFrame, size: int = PROFILE_SIZE,
-                 fit_documents: int = FIT_DOCUMENTS) -> dict[str, np.ndarray]:
-    """Profile of every non-null ``lang`` of ``docs``. At most about ``fit_documents``
-    documents are counted, chosen by a hash of their id; all of their text counts."""
+def fit_sample(docs: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> DataFrame:
+    """About ``fit_documents`` of the rows with a text and a ``lang``, chosen by a hash of their id."""
     known = docs.where("lang is not null and text is not null")
     share = min(1.0, fit_documents / max(1, known.count()))
-    sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    return known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+
+
+def fit_profiles(docs: DataFrame, size: int = PROFILE_SIZE,
+                 fit_documents: int = FIT_DOCUMENTS) -> dict[str, np.ndarray]:
+    """Profile of every non-null ``lang`` of ``docs``, from the documents of ``fit_sample``;
+    all of their text counts."""
+    sample = fit_sample(docs, fit_documents)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,12 +136,36 @@ def in_fold(column: str, folds: int, fold: int):
     return F.coalesce(F.pmod(F.crc32(F.col(column).cast("string")), F.lit(folds)) == fold, F.lit(False))
 
 
-def drop_unknown_languages(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+def score_limits(sample: DataFrame) -> dict[str, float]:
+    """Lowest score that a text of each language can be expected to have, from labelled
+    documents that were held out of the profiles. The limit is as far below the 1 % quantile
+    as that is below the median, and at most three quarters of the median, as few documents
+    don't show how far scores spread: hardly any text of the language is under it. A
+    language without a rightly recognised document has the lowest limit of the others."""
+    held_out = F.pmod(F.xxhash64("text", "doc_id"), F.lit(3)) == 0
+    judged = identify_language(sample.where(held_out).select("text", "lang"), fit_profiles(sample.where(~held_out)))
+    rows = (judged.where("lang = lang_pred").groupBy("lang")
+            .agg(F.percentile("score", F.array(F.lit(0.01), F.lit(0.5))).alias("at")).collect())
+    limits = {r["lang"]: min(2 * r["at"][0] - r["at"][1], 0.75 * r["at"][1]) for r in rows}
+    lowest = min(limits.values(), default=0.0)
+    return {r["lang"]: limits.get(r["lang"], lowest) for r in sample.select("lang").distinct().collect()}
+
+
+def drop_unknown_languages(docs: DataFrame) -> DataFrame:
     """``docs`` without texts that have no letters or are in none of the languages that the
-    column ``lang`` of ``docs`` names. Columns may have any names."""
+    column ``lang`` of ``docs`` names.
+    Chance moves the score of a short text by about one over the root of its length, which
+    it is granted. Columns may have any names."""
+    sample = materialize(fit_sample(docs.select("doc_id", "text", "lang")), "language-sample")
+    profiles = fit_profiles(sample)
+    if not profiles:
+        return docs.limit(0)
+    limits = F.create_map(*[F.lit(x) for pair in score_limits(sample).items() for x in pair])
     plain = docs.toDF(*[c if c == "text" else f"c{i}" for i, c in enumerate(docs.columns)])
-    judged = identify_language(plain, fit_profiles(docs.select("doc_id", "text", "lang")))
-    return (judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
+    judged = identify_language(plain, profiles)
+    chance = 1 / F.sqrt(F.length("text"))
+    return (judged.where((F.col("lang_pred") != UNDETERMINED)
+                         & (F.col("score") + chance >= limits[F.col("lang_pred")]))
             .select(plain.columns).toDF(*docs.columns))
 
 

@@ -30,6 +30,15 @@ def test_languages(spark):
     assert drop_unknown_languages(docs.limit(0)).count() == 0
 
 
+def test_foreign_language_in_the_same_script_is_dropped(spark):
+    rng = random.Random(5)
+    known = frame(spark, [(i, words_of(rng, "aa")) for i in range(60)], "aa")
+    foreign = frame(spark, [(100 + i, words_of(rng, "bb")) for i in range(20)], None)
+    unlabelled = frame(spark, [(200 + i, words_of(rng, "aa")) for i in range(20)], None)
+    kept = drop_unknown_languages(known.union(foreign).union(unlabelled))
+    assert sorted(r.doc_id for r in kept.collect()) == [*range(60), *range(200, 220)]
+
+
 def test_quality(spark):
     rng = random.Random(6)
     text = lambda i: sentence(rng, 40) if i % 2 else " ".join(f"{w}&&&" for w in sentence(rng, 40).split())
