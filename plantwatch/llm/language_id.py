@@ -19,6 +19,8 @@ from plantwatch.sources.tables import read_table
 
 PROFILE_SIZE = 400
 FIT_DOCUMENTS = 20_000
+# Documents of a language that are counted however many languages there are.
+LEAST_DOCUMENTS = 200
 UNDETERMINED = "und"
 PIECE = 1 << 18
 
@@ -58,10 +60,22 @@ def ranked(codes: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
 
 
 def fit_sample(docs: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> DataFrame:
-    """About ``fit_documents`` of the rows with a text and a ``lang``, chosen by a hash of their id."""
+    """About ``fit_documents`` of the rows with a text and a ``lang``, dealt evenly to the
+    languages: small ones are whole, and each has at least about 200 rows if it has them."""
     known = docs.where("lang is not null and text is not null")
-    share = min(1.0, fit_documents / max(1, known.count()))
-    return known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    left, quota = fit_documents, fit_documents
+    for place, n in enumerate(sorted(sizes.values())):
+        quota = left / (len(sizes) - place)
+        if n > quota:
+            break
+        left -= n
+    quota = max(quota, LEAST_DOCUMENTS)
+    large = [F.lit(x) for lang, n in sizes.items() if n > quota for x in (lang, int(quota / n * (1 << 40)))]
+    if not large:
+        return known
+    return known.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40))
+                       < F.coalesce(F.create_map(*large)[F.col("lang")], F.lit(1 << 40)))
 
 
 def fit_profiles(docs: DataFrame, size: int = PROFILE_SIZE,

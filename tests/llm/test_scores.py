@@ -39,6 +39,13 @@ def test_foreign_language_in_the_same_script_is_dropped(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [*range(60), *range(200, 220)]
 
 
+def test_small_languages_have_a_profile_beside_large_ones(spark):
+    rng = random.Random(7)
+    large = frame(spark, [(i, words_of(rng, "aa")) for i in range(3000)], "aa")
+    small = frame(spark, [(i, words_of(rng, "bb")) for i in range(3)], "bb")
+    assert set(fit_profiles(large.union(small), fit_documents=30)) == {"aa", "bb"}
+
+
 def test_quality(spark):
     rng = random.Random(6)
     text = lambda i: sentence(rng, 40) if i % 2 else " ".join(f"{w}&&&" for w in sentence(rng, 40).split())
