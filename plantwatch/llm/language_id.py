@@ -167,13 +167,13 @@ def score_limits(sample: DataFrame) -> dict[str, float]:
 
 def drop_unknown_languages(docs: DataFrame) -> DataFrame:
     """``docs`` without texts that have no letters or are in none of the languages that the
-    column ``lang`` of ``docs`` names.
+    column ``lang`` of ``docs`` names. If it names none, only texts without letters go.
     Chance moves the score of a short text by about one over the root of its length, which
     it is granted. Columns may have any names."""
     sample = materialize(fit_sample(docs.select("doc_id", "text", "lang")), "language-sample")
     profiles = fit_profiles(sample)
     if not profiles:
-        return docs.limit(0)
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     limits = F.create_map(*[F.lit(x) for pair in score_limits(sample).items() for x in pair])
     plain = docs.toDF(*[c if c == "text" else f"c{i}" for i, c in enumerate(docs.columns)])
     judged = identify_language(plain, profiles)

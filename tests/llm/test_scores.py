@@ -46,6 +46,11 @@ def test_small_languages_have_a_profile_beside_large_ones(spark):
     assert set(fit_profiles(large.union(small), fit_documents=30)) == {"aa", "bb"}
 
 
+def test_without_any_label_only_texts_without_letters_go(spark):
+    docs = frame(spark, [(1, "some words"), (2, "漢字仮名"), (3, "12 ?"), (4, ""), (5, None)], None)
+    assert sorted(r.doc_id for r in drop_unknown_languages(docs).collect()) == [1, 2]
+
+
 def test_quality(spark):
     rng = random.Random(6)
     text = lambda i: sentence(rng, 40) if i % 2 else " ".join(f"{w}&&&" for w in sentence(rng, 40).split())
