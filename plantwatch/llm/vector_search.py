@@ -2,7 +2,8 @@
 
 Balanced clustering of a bounded sample gives centroids. Every vector is posted to its
 nearest centroid and, near a boundary, to the other close ones. A query walks a small graph
-of the centroids and reads the lists whose distance is within a ratio of the nearest one.
+of the centroids and reads the lists whose distance is within a ratio of the nearest one. It
+reads more of them the more lists there are, as its neighbours then lie in more lists.
 Equal vectors are one entry, and long lists are read in blocks.
 """
 
@@ -52,16 +53,17 @@ class CentroidGraph:
         near = np.stack([np.argsort(-(c @ centroids.T), kind="stable")[:EDGES] for c in centroids])
         far = np.random.default_rng(2).integers(0, n, (n, 4))
         self.links = np.concatenate([near, far], axis=1)
-        self.entries = np.linspace(0, n - 1, min(n, BEAM)).astype(np.int64)
 
-    def nearest(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(self, vectors: np.ndarray, width: int = BEAM) -> tuple[np.ndarray, np.ndarray]:
         """Centroids of each unit vector's final beam, nearest first, and their distances."""
-        beam = np.tile(self.entries, (len(vectors), 1))
+        n = len(self.centroids)
+        entries = np.linspace(0, n - 1, min(n, width)).astype(np.int64)
+        beam = np.tile(entries, (len(vectors), 1))
         while True:
             seen = np.sort(np.concatenate([beam, self.links[beam].reshape(len(beam), -1)], axis=1), axis=1)
             distance = np.linalg.norm(self.centroids[seen] - vectors[:, None], axis=2)
             distance[:, 1:][seen[:, 1:] == seen[:, :-1]] = np.inf
-            order = np.argsort(distance, axis=1, kind="stable")[:, :len(self.entries)]
+            order = np.argsort(distance, axis=1, kind="stable")[:, :len(entries)]
             new = np.take_along_axis(seen, order, axis=1)
             if (new == beam).all():
                 return new, np.take_along_axis(distance, order, axis=1)
@@ -79,14 +81,21 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1)[:, None]
 
 
-def _lists(shared, ratio: float):
-    """Task function: the entry and each list whose distance is within ``ratio`` of the
-    nearest centroid's."""
+def search_width(lists: int) -> int:
+    """Lists that a query may read: all of a few, and more by the root of their number."""
+    return max(BEAM, int(np.ceil(2.5 * np.sqrt(lists))))
+
+
+def _lists(shared, ratio: float, width: int):
+    """Task function: the entry and each list, of the nearest ``width``, whose distance is
+    within ``ratio`` of the nearest centroid's."""
+    step = max(1, 128 * BEAM // width)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 128):
-                part = batch.slice(at, 128)
-                lists, distance = shared.value.nearest(unit(_matrix(part["vector"])))
+            for at in range(0, batch.num_rows, step):
+                part = batch.slice(at, step)
+                lists, distance = shared.value.nearest(unit(_matrix(part["vector"])), width)
                 row, k = np.nonzero((distance <= ratio * distance[:, :1] + 1e-12) & np.isfinite(distance))
                 yield pa.RecordBatch.from_arrays(
                     [part["entry"].take(pa.array(row)), pa.array(lists[row, k].astype(np.int32))], ["entry", "list"])
@@ -162,11 +171,11 @@ def nearest_neighbours(vectors: DataFrame, asked, k: int = NEIGHBOURS) -> DataFr
     lists = int(min(max(total // LIST_SIZE, 1), MAX_LISTS, len(points)))
     graph = spark.sparkContext.broadcast(CentroidGraph(balanced_centroids(points, lists)))
 
-    def posted(rows: DataFrame, ratio: float) -> DataFrame:
-        return rows.select("entry", "vector").mapInArrow(_lists(graph, ratio), "entry long, list int")
+    def posted(rows: DataFrame, ratio: float, width: int) -> DataFrame:
+        return rows.select("entry", "vector").mapInArrow(_lists(graph, ratio, width), "entry long, list int")
 
-    index = materialize(_in_lists(posted(entries, POST_RATIO).join(entries, "entry"), ["ids", "vector"], "posted"),
-                        "lists")
+    index = materialize(_in_lists(posted(entries, POST_RATIO, BEAM).join(entries, "entry"),
+                               ["ids", "vector"], "posted"), "lists")
 
     def search(probes: DataFrame) -> DataFrame:
         pairs = _in_lists(probes.join(wanted, "entry"), ["entry", "vector"], "asked").join(index, "list")
@@ -177,7 +186,7 @@ def nearest_neighbours(vectors: DataFrame, asked, k: int = NEIGHBOURS) -> DataFr
         place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
         return found.withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
 
-    found = materialize(search(posted(wanted, SEARCH_RATIO)), "found")
+    found = materialize(search(posted(wanted, SEARCH_RATIO, search_width(lists))), "found")
     enough = found.groupBy("query").count().where(F.col("count") > k).select(F.col("query").alias("entry"))
     short = materialize(wanted.select("entry").join(enough, "entry", "left_anti"), "short")
     if not short.isEmpty():
