@@ -131,11 +131,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
     ``coverage`` is the share of the item's template windows found in the document, at least
     the parameter of that name; ``reparameterised`` tells that some slot has another value.
     Windows with the item's own values always count; those with other values only where a
-    passage fills their slots consistently. An item too
-    short for a template window, or with too few plain words, is found where all its words
-    occur as they are written. Texts without words and rows without an id are never part of
-    a pair.
-    Repeated rows give one pair.
+    passage fills their slots consistently. An item too short for a template window, or with
+    too few plain words, is found where all its words occur as they are written. Texts
+    without words and rows without an id are never part of a pair. Repeated rows give one
+    pair.
     """
     schema = "{} long, window long, at int, size int, verbatim boolean, windows int, slots array<string>"
     items = materialize(benchmark.where("item_id is not null")
@@ -166,10 +165,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that contain an item of ``benchmark``."""
-    leaks = materialize(find_leaks(docs, benchmark).select(F.col("doc_id").alias("_leaking")).distinct(),
+    """``docs`` without the documents that contain an item of ``benchmark``. Only the text
+    counts, so ids may be missing or repeated."""
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    leaks = materialize(find_leaks(texts, benchmark).select(F.col("doc_id").alias("_leaking")).distinct(),
                         "leaks")
-    return docs.join(leaks, docs.doc_id == leaks._leaking, "left_anti")
+    return docs.join(leaks, F.xxhash64(docs.text) == leaks._leaking, "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,12 @@ def test_short_items_are_found_verbatim(spark):
         (1, 1, 1.0, False), (3, 2, 1.0, False), (5, 3, 1.0, False)]
 
 
+def test_leaks_are_dropped_by_text_not_by_id(spark):
+    docs = frame(spark, [(None, ITEM), (1, ITEM), (1, "a clean text"), (None, "another one"), (None, None)])
+    kept = drop_leaks(docs, benchmark(spark, [(9, ITEM)])).collect()
+    assert sorted(str(r.text) for r in kept) == ["None", "a clean text", "another one"]
+
+
 def test_odd_rows(spark):
     docs, items = frame(spark, odd_rows()), benchmark(spark, [(1, None), (None, ITEM), (2, ""), (3, "too short")])
     assert find_leaks(docs, items).count() == 0
