@@ -1,6 +1,8 @@
 """Array views of text inside a task: UTF-8 bytes, words, and 64-bit word hashes.
 
-A word is a maximal run of ASCII letters, digits, underscores and non-ASCII characters.
+A word is a maximal run of ASCII letters, digits, underscores and non-ASCII characters other
+than punctuation and spaces. Chinese characters and Japanese kana, written without blanks,
+are words of their own.
 Texts of any length are handled in blocks, so working memory does not grow with them.
 """
 
@@ -8,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -50,11 +53,48 @@ def utf8_texts(column: pa.Array, lower: bool = False) -> Iterator[np.ndarray]:
         yield raw[start:end]
 
 
+@lru_cache(maxsize=1)
+def _characters() -> np.ndarray:
+    """For each code point: 0 for a break, 1 for a part of a word, 2 for a word of its own."""
+    kinds = np.ones(0x200000, np.uint8)
+    kinds[:0x20000] = [category(c)[0] not in "PZ" and not c.isspace() for c in map(chr, range(0x20000))]
+    for first, last in ((0x3041, 0x30FF), (0x31F0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF),
+                        (0xF900, 0xFAFF), (0x20000, 0x3FFFF)):
+        kinds[first:last + 1] *= 2
+    return kinds
+
+
+def _split(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each byte is part of a word, and the places inside a run of such bytes where
+    another word starts."""
+    inside = IS_WORD[data]
+    # Two-byte characters from C3 to CC are letters, marks and symbols only.
+    lead = np.flatnonzero((data == 0xC2) | (data >= 0xCD))
+    width = 2 + (data[lead] >= 0xE0) + (data[lead] >= 0xF0)
+    whole = lead + width <= len(data)
+    lead, width = lead[whole], width[whole]
+    if not len(lead):
+        return inside, lead
+    code = (data[lead] & (0xFF >> (width + 1))).astype(np.int64)
+    for k in (1, 2, 3):
+        more = width > k
+        code[more] = code[more] << 6 | data[lead[more] + k] & 0x3F
+    kind = _characters()[code]
+    for k in range(4):
+        inside[lead[(kind == 0) & (width > k)] + k] = False
+    alone = kind == 2
+    cuts = np.unique(np.concatenate([lead[alone], lead[alone] + width[alone]]))
+    cuts = cuts[(cuts > 0) & (cuts < len(data))]
+    return inside, cuts[inside[cuts] & inside[cuts - 1]]
+
+
 def _block_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     inside = np.zeros(len(data) + 2, np.int8)
-    inside[1:-1] = IS_WORD[data]
+    inside[1:-1], cuts = _split(data)
     edges = np.flatnonzero(np.diff(inside))
     starts, ends = edges[::2], edges[1::2]
+    if len(cuts):
+        starts, ends = np.sort(np.concatenate([starts, cuts])), np.sort(np.concatenate([ends, cuts]))
     up, down = _powers()
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * up[:len(data)], out=sums[1:])
@@ -69,8 +109,9 @@ def words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     while at < len(data):
         end = min(at + BLOCK, len(data))
         if end < len(data):
-            gaps = np.flatnonzero(~IS_WORD[data[max(at, end - 4096):end]])
-            end = max(at, end - 4096) + int(gaps[-1]) + 1 if len(gaps) else end
+            inside, cuts = _split(data[max(at, end - 4096):end])
+            gaps = np.concatenate([np.flatnonzero(~inside) + 1, cuts])
+            end = max(at, end - 4096) + int(gaps.max()) if len(gaps) else end
         h, s, e = _block_words(data[at:end])
         parts.append((h, s + at, e + at))
         at = end
