@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from plantwatch.llm.textbytes import BASE, mix, window_hashes
+from plantwatch.llm.textbytes import BASE, mix
 
 K = 12
 PICKED = 2
@@ -29,45 +29,64 @@ ROWS_PER_BATCH = 256
 
 _RNG = np.random.default_rng(23)
 _SLOPE = _RNG.integers(0, 2**31, (COMPONENTS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_SHIFT = _RNG.integers(0, 2**32, (COMPONENTS, 1), dtype=np.uint32)
 
 
 def kmers(text: str) -> np.ndarray:
     """One hash for the k-mer that ends at each character. The text is taken to start with
     k - 1 blanks of its own kind, so texts shorter than a k-mer have some too."""
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    return window_hashes(np.r_[np.zeros(K - 1, np.uint64), mix(codes + np.uint64(1))], K)
+    total = np.zeros(len(codes) + K - 1, np.uint64)
+    total[K - 1:] = mix(codes + np.uint64(1))
+    size = 1
+    while size < K:
+        # Two windows that overlap cover any length up to twice theirs.
+        step = min(size, K - size)
+        total = total[:-step] * np.uint64(pow(BASE, size, 2**64)) + total[step:]
+        size += step
+    return mix(total)
 
 
 def occurrences(values: np.ndarray) -> np.ndarray:
     """How often each value has occurred before."""
-    order = np.argsort(values, kind="stable")
-    place = np.arange(len(values))
-    first = np.r_[True, np.diff(values[order]) != 0]
-    before = np.empty(len(values), np.uint64)
-    before[order] = place - np.maximum.accumulate(np.where(first, place, 0))
+    before = np.zeros(len(values), np.uint64)
+    ordered = np.sort(values)
+    repeated = ordered[1:][ordered[1:] == ordered[:-1]]
+    if len(repeated):
+        places = np.flatnonzero(repeated[np.minimum(np.searchsorted(repeated, values), len(repeated) - 1)] == values)
+        places = places[np.argsort(values[places], kind="stable")]
+        number = np.arange(len(places))
+        first = np.ones(len(places), bool)
+        first[1:] = values[places[1:]] != values[places[:-1]]
+        before[places] = number - np.maximum.accumulate(np.where(first, number, 0))
     return before
 
 
+def _least(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each hash function the smallest results over up to a chunk of values, and their places."""
+    hashed, row = values * _SLOPE, np.arange(COMPONENTS)
+    places = np.empty((min(PICKED, len(values)), COMPONENTS), np.int64)
+    least = np.empty(places.shape, np.uint32)
+    for k in range(len(places)):
+        places[k] = hashed.argmin(axis=1)
+        least[k] = hashed[row, places[k]]
+        hashed[row, places[k]] = 2**32 - 1
+    return least, places
+
+
 def fingerprint(text: str) -> bytes:
     """The components of a text's fingerprint as hexadecimal digits."""
     if not text:
         return b"0" * (DIGITS * COMPONENTS)
     mers = kmers(text)
-    values = (mix(mers * np.uint64(BASE) + occurrences(mers)) >> np.uint64(32)).astype(np.uint32)
-    best, places = np.zeros((COMPONENTS, 0), np.uint32), np.zeros((COMPONENTS, 0), np.int64)
-    for at in range(0, len(values), CHUNK):
-        hashed = values[at:at + CHUNK] * _SLOPE + _SHIFT
-        row = np.arange(COMPONENTS)
-        for _ in range(min(PICKED, hashed.shape[1])):
-            place = hashed.argmin(axis=1)
-            best = np.c_[best, hashed[row, place]]
-            places = np.c_[places, place + at]
-            hashed[row, place] = 2**32 - 1
-        least = np.argsort(best, axis=1, kind="stable")[:, :PICKED]
-        best, places = np.take_along_axis(best, least, 1), np.take_along_axis(places, least, 1)
+    values = (mix(mers + occurrences(mers) * np.uint64(BASE)) >> np.uint64(32)).astype(np.uint32)
+    best, places = _least(values[:CHUNK])
+    for at in range(CHUNK, len(values), CHUNK):
+        more, there = _least(values[at:at + CHUNK])
+        best, places = np.concatenate([best, more]), np.concatenate([places, there + at])
+        order = np.argsort(best, axis=0, kind="stable")[:PICKED]
+        best, places = np.take_along_axis(best, order, 0), np.take_along_axis(places, order, 0)
     total = np.zeros(COMPONENTS, np.uint64)
-    for chosen in np.sort(places, axis=1).T:
+    for chosen in np.sort(places, axis=0):
         total = mix(total * np.uint64(BASE) + mers[chosen])
     return (total >> np.uint64(64 - 4 * DIGITS)).astype(">u2").tobytes().hex().encode()
 

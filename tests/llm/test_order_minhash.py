@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from plantwatch.llm.order_minhash import (
-    _SHIFT, _SLOPE, COMPONENTS, DIGITS, PICKED, fingerprint, fingerprint_texts, kmers, likeness,
+    _SLOPE, COMPONENTS, DIGITS, PICKED, fingerprint, fingerprint_texts, kmers, likeness,
 )
 from plantwatch.llm.textbytes import BASE, mix
 from tests.llm.corpus import frame, odd_rows, sentence
@@ -20,10 +20,10 @@ def picked_by_hand(text):
     mers, seen, values = kmers(text), {}, []
     for m in mers.tolist():
         seen[m] = seen.get(m, -1) + 1
-        values.append(int(mix(np.array([m * BASE + seen[m] & 2**64 - 1], np.uint64))[0]) >> 32)
+        values.append(int(mix(np.array([m + seen[m] * BASE & 2**64 - 1], np.uint64))[0]) >> 32)
     result = []
-    for slope, shift in zip(_SLOPE[:, 0].tolist(), _SHIFT[:, 0].tolist()):
-        least = sorted(range(len(mers)), key=lambda i: ((values[i] * slope + shift) % 2**32, i))[:PICKED]
+    for slope in _SLOPE[:, 0].tolist():
+        least = sorted(range(len(mers)), key=lambda i: (values[i] * slope % 2**32, i))[:PICKED]
         total = np.zeros(1, np.uint64)
         for place in sorted(least):
             total = mix(total * np.uint64(BASE) + mers[place])
@@ -39,14 +39,14 @@ def test_matches_sorting_all_numbered_kmers():
 
 def test_follows_edits_and_order():
     rng = random.Random(2)
-    text = " ".join(f"{rng.choice(sentence(rng, 3))}{rng.randrange(10**6)}" for _ in range(300))
+    text = " ".join(f"{rng.choice('abcdef')}{rng.randrange(10**6)}" for _ in range(300))
     words = text.split()
     few = " ".join(w if i % 60 else "new" for i, w in enumerate(words))
     many = " ".join(w if i % 6 else "new" for i, w in enumerate(words))
     swapped = " ".join(words[150:] + words[:150])
     assert alike(text, text) == 1 > alike(text, few) > alike(text, many) > alike(text, text[::-1]) == 0
     # Half the pairs of k-mers change their order although hardly any k-mer is new.
-    assert 0.2 < alike(text, swapped) < 0.8
+    assert 0.3 < alike(text, swapped) < 0.7
 
 
 def test_columns_odd_rows_and_empty_table(spark):
