@@ -23,6 +23,8 @@ WINDOW = 8
 SHORTEST_ITEM = 5
 LITERALS = 4
 COVERAGE = 0.5
+# Shorter items occur in ordinary prose; only a text of nothing else contains them.
+FEWEST_WORDS = 2
 
 # Words that name a unit when they follow a number.
 UNITS = ("mm", "cm", "m", "km", "g", "kg", "mg", "lb", "oz", "ml", "l", "s", "min", "h", "hours",
@@ -84,7 +86,7 @@ def _verbatim_windows(data: np.ndarray, parts: tuple, size: int, known: np.ndarr
     """Windows of ``size`` words as they are written, each with its text without blanks and
     sentence marks, which tells ``3 + 4`` from ``3.4``."""
     h, start, end = parts
-    if not 0 < size <= len(h):
+    if not 0 < size <= len(h) or size < FEWEST_WORDS and len(h) > size:
         return []
     hashes = ~window_hashes(h, size)
     good = np.ones(len(hashes), bool) if known is None else bloom.contains(known, hashes.view(np.int64))
@@ -132,9 +134,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
     the parameter of that name; ``reparameterised`` tells that some slot has another value.
     Windows with the item's own values always count; those with other values only where a
     passage fills their slots consistently. An item too short for a template window, or with
-    too few plain words, is found where all its words occur as they are written. Texts
-    without words and rows without an id are never part of a pair. Repeated rows give one
-    pair.
+    too few plain words, is found where all its words occur as they are written; a single word
+    only where the document has no other words. Texts without words and rows
+    without an id are never part of a pair. Repeated rows give one pair.
     """
     schema = "{} long, window long, at int, size int, verbatim boolean, windows int, slots array<string>"
     items = materialize(benchmark.where("item_id is not null")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from plantwatch.llm import bloom
 from plantwatch.llm.components import components
-from plantwatch.llm.textbytes import BASE, mix, shingle_set, utf8_texts
+from plantwatch.llm.textbytes import BASE, mix, shingle_set, slices, utf8_texts
 from plantwatch.session import materialize
 from plantwatch.sources.tables import read_table
 
@@ -30,6 +30,7 @@ STEP = 35
 TOLERANCE = 1e-4
 BUCKET_BLOCK = 2048
 SHINGLES_PER_BLOCK = 500_000
+TEXTS_PER_BLOCK = 1024
 SALTS = 32
 
 _RNG = np.random.default_rng(11)
@@ -51,7 +52,7 @@ def _signed(h) -> list[int]:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         sums, xors, sizes, sigs, bands = [], [], [], [], []
         for text in utf8_texts(batch["text"], lower=True):
             s = shingle_set(text, SHINGLE_WORDS)
@@ -100,10 +101,10 @@ def _candidate_edges(threshold: float, tolerance: float):
     least = [(end, fewest_matches(end, threshold, tolerance)) for end in range(STEP, n + 1, STEP)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found: set[tuple[int, int]] = set()
-            for rows in batch["texts"].to_pylist():
-                rows.sort(key=lambda r: r["node"])
+            for texts in batch["texts"]:
+                rows = sorted(texts.as_py(), key=lambda r: r["node"])
                 nodes = [r["node"] for r in rows]
                 signatures = np.frombuffer(b"".join(r["signature"] for r in rows),
                                            np.uint8).reshape(len(rows), n)
@@ -164,10 +165,10 @@ def _verify(threshold: float):
     """Task function: exact similarity of all pairs of a cluster block. Per text: how many
     documents it links to here, and a text that stands for the ones it is connected with."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             out: list[tuple[int, int, int]] = []
-            for one, two, rows in zip(*(batch[c].to_pylist() for c in ("one", "two", "texts"))):
-                rows.sort(key=lambda r: r["node"])
+            for one, two, texts in zip(batch["one"].to_pylist(), batch["two"].to_pylist(), batch["texts"]):
+                rows = sorted(texts.as_py(), key=lambda r: r["node"])
                 nodes = np.array([r["node"] for r in rows])
                 block = np.array([r["block"] for r in rows])
                 copies = np.array([r["copies"] for r in rows])
@@ -197,7 +198,7 @@ def _verify(threshold: float):
 
 
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         kept, sets = [], []
         sums = batch["f1"].to_pylist()
         for i, text in enumerate(utf8_texts(batch["text"], lower=True)):
@@ -240,17 +241,18 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD,
     clusters = components(edges)
 
     wanted = materialize(clusters.join(nodes, "node").select(
-        "component", "node", "copies", "size", "f1", F.col("doc_id").alias("id")), "clustered")
-    near_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(-1))
-    maybe = bloom.build(wanted.select(F.xxhash64(F.coalesce("id", F.lit(-1)))))
-    sets = (docs.select("doc_id", "text", near_id.alias("near_id"))
-            .where(bloom.may_contain(docs, maybe, F.xxhash64("near_id")))
-            .join(wanted, F.col("near_id") == F.coalesce("id", F.lit(-1)))
+        "component", "node", "copies", "size", "f1", F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")),
+        "clustered")
+    maybe = bloom.build(wanted.select(F.xxhash64("id", "hash")))
+    known = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
+    sets = (known.where(bloom.may_contain(known, maybe, F.xxhash64("doc_id", "text_hash")))
+            .join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
             .select("component", "node", "copies", "size", "f1", "text")
             .mapInArrow(_shingles, "component long, node long, copies long, size long, shingles binary"))
     sets = materialize(sets.dropDuplicates(["node"]), "shingles")
+    weight = F.greatest("size", F.lit(SHINGLES_PER_BLOCK // TEXTS_PER_BLOCK))
     checked = materialize(
-        _in_blocks(sets, sets, "component", F.col("size"), SHINGLES_PER_BLOCK, ["copies", "shingles"])
+        _in_blocks(sets, sets, "component", weight, SHINGLES_PER_BLOCK, ["copies", "shingles"])
         .select("one", "two", "texts")
         .mapInArrow(_verify(threshold), "node long, links long, root long"), "verified")
     classes = components(checked.where("node <> root").select(F.col("node").alias("a"),

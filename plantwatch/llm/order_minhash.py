@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from plantwatch.llm.textbytes import BASE, mix
+from plantwatch.llm.textbytes import BASE, mix, slices
 
 K = 12
 PICKED = 2
@@ -25,7 +25,6 @@ COMPONENTS = 64
 # Hexadecimal digits of a component in the text form of a fingerprint.
 DIGITS = 4
 CHUNK = 2048
-ROWS_PER_BATCH = 256
 
 _RNG = np.random.default_rng(23)
 _SLOPE = _RNG.integers(0, 2**31, (COMPONENTS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -93,13 +92,11 @@ def fingerprint(text: str) -> bytes:
 
 def _fingerprints(texts: dict[str, str], kept: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, ROWS_PER_BATCH):
-                batch = whole.slice(at, ROWS_PER_BATCH)
-                prints = [pa.array([fingerprint(t.as_py() or "").decode() for t in batch[c]], pa.string())
-                          for c in texts]
-                yield pa.RecordBatch.from_arrays([*[batch[c] for c in kept], *prints],
-                                                 [*kept, *texts.values()])
+        for batch in slices(batches):
+            prints = [pa.array([fingerprint(t.as_py() or "").decode() for t in batch[c]], pa.string())
+                      for c in texts]
+            yield pa.RecordBatch.from_arrays([*[batch[c] for c in kept], *prints],
+                                             [*kept, *texts.values()])
     return run
 
 

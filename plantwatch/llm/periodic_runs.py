@@ -15,10 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from plantwatch.llm.textbytes import BASE, mix, utf8_texts
+from plantwatch.llm.textbytes import BASE, mix, slices, utf8_texts
 
 MIN_LENGTH = 12
-ROWS_PER_BATCH = 256
 
 
 def repeating_segments(words: np.ndarray, min_length: int = MIN_LENGTH) -> list[tuple[int, int]]:
@@ -111,24 +110,22 @@ def _runs(min_length: int):
     item = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, ROWS_PER_BATCH):
-                batch = whole.slice(at, ROWS_PER_BATCH)
-                counts, found, texts = [], [], []
-                for text in utf8_texts(batch["text"]):
-                    # Splitting bytes breaks at ASCII white space only.
-                    words = text.tobytes().split()
-                    numbers: dict[bytes, int] = {}
-                    ids = np.array([numbers.setdefault(w, len(numbers)) for w in words], np.int64)
-                    runs = find_runs(ids, min_length)
-                    if runs:
-                        words = [words[i] for i in np.flatnonzero(collapse(len(words), runs))]
-                    counts.append(len(ids))
-                    found.append([dict(zip(("start", "length", "period"), r)) for r in runs])
-                    texts.append(b" ".join(words).decode())
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(found, pa.list_(item)),
-                     pa.array(texts, pa.string())], ["doc_id", "n_words", "runs", "collapsed"])
+        for batch in slices(batches):
+            counts, found, texts = [], [], []
+            for text in utf8_texts(batch["text"]):
+                # Splitting bytes breaks at ASCII white space only.
+                words = text.tobytes().split()
+                numbers: dict[bytes, int] = {}
+                ids = np.array([numbers.setdefault(w, len(numbers)) for w in words], np.int64)
+                runs = find_runs(ids, min_length)
+                if runs:
+                    words = [words[i] for i in np.flatnonzero(collapse(len(words), runs))]
+                counts.append(len(ids))
+                found.append([dict(zip(("start", "length", "period"), r)) for r in runs])
+                texts.append(b" ".join(words).decode())
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(found, pa.list_(item)),
+                 pa.array(texts, pa.string())], ["doc_id", "n_words", "runs", "collapsed"])
     return run
 
 

@@ -41,6 +41,13 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that a task holds the results of few texts."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def utf8_texts(column: pa.Array, lower: bool = False) -> Iterator[np.ndarray]:
     """The UTF-8 bytes of each text of an Arrow string column; null gives no bytes."""
     column = pc.fill_null(column, "").cast(pa.large_string())

@@ -31,12 +31,13 @@ def test_inconsistent_values_leave_the_identical_windows(spark):
 
 
 def test_short_items_are_found_verbatim(spark):
-    items = benchmark(spark, [(1, "What is 15% of 80?"), (2, "12 + 7 = ?"), (3, "Name a prime")])
+    items = benchmark(spark, [(1, "What is 15% of 80?"), (2, "12 + 7 = ?"), (3, "Name a prime"), (4, "Prime?")])
     docs = frame(spark, [(1, "Quiz: what is 15% of 80? It is 12."), (2, "What is 20% of 80?"),
-                         (3, "so 12 + 7 = 19"), (4, "version 12.7"), (5, "name a\nprime"), (6, "a prime name")])
+                         (3, "so 12 + 7 = 19"), (4, "version 12.7"), (5, "name a\nprime"), (6, "a prime name"),
+                         (7, "Prime!")])
     found = find_leaks(docs, items).collect()
     assert sorted((r.doc_id, r.item_id, r.coverage, r.reparameterised) for r in found) == [
-        (1, 1, 1.0, False), (3, 2, 1.0, False), (5, 3, 1.0, False)]
+        (1, 1, 1.0, False), (3, 2, 1.0, False), (5, 3, 1.0, False), (7, 4, 1.0, False)]
 
 
 def test_leaks_are_dropped_by_text_not_by_id(spark):

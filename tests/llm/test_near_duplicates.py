@@ -35,6 +35,16 @@ def test_classes_and_links_match_all_pairs(spark, monkeypatch, bucket_block, shi
     assert {r.doc_id: (r.class_id, r.n_links) for r in rows} == {i: (label[i], len(near[i])) for i in sets}
 
 
+@pytest.mark.parametrize("with_ids", [True, False])
+def test_a_crowd_of_short_near_copies(spark, monkeypatch, with_ids):
+    monkeypatch.setattr(near_duplicates, "TEXTS_PER_BLOCK", 100)
+    base = [f"w{k}" for k in range(60)]
+    texts = [" ".join([*base, f"x{i}"]) for i in range(700)]
+    rows = near_duplicate_classes(frame(spark, [(i if with_ids else None, t) for i, t in enumerate(texts)])).collect()
+    assert len(rows) == 700 and sum(r.is_first for r in rows) == 1
+    assert {(r.class_id, r.n_links) for r in rows} == {(0 if with_ids else None, 699)}
+
+
 def test_odd_rows_and_empty_table(spark):
     docs = frame(spark, odd_rows())
     rows = near_duplicate_classes(docs).collect()
