@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from plantwatch.llm import bloom
-from plantwatch.llm.textbytes import mix, utf8_texts, window_hashes, words
+from plantwatch.llm.textbytes import mix, slices, utf8_texts, window_hashes, words
 from plantwatch.session import materialize
 from plantwatch.sources.tables import read_table
 
@@ -101,7 +101,7 @@ def _windows(id_column: str, sizes: list[tuple[int, bool]] | None, known: np.nda
     text allows up to the usual one; a text without any is one verbatim window. ``known``:
     windows that are not in this Bloom filter are left out."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             rows: list[tuple] = []
             for owner, data in zip(batch[id_column].to_pylist(), utf8_texts(batch["text"])):
                 parts = template(data)

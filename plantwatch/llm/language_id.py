@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from plantwatch.llm.textbytes import slices
 from plantwatch.session import materialize
 from plantwatch.sources.tables import read_table
 
@@ -134,7 +135,7 @@ def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray],
     table = docs.sparkSession.sparkContext.broadcast(Profiles(profiles, size))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = [table.value.identify(text.as_py()) for text in batch["text"]]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array([f[0] for f in found], pa.string()),

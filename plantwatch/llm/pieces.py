@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from plantwatch.llm.textbytes import BASE
+from plantwatch.llm.textbytes import BASE, slices
 from plantwatch.sources.tables import read_table
 
 SPACE = "▁"
@@ -279,8 +279,8 @@ _WORKER: dict[int, PieceLattice] = {}
 
 
 def _encoder(shared, n: int):
-    """Task function over rows with a text; the lattice and its word cache live as long as
-    the Python worker."""
+    """Task function over rows with a text; the lattice lives as long as the Python worker,
+    its word cache as long as the task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if shared.id_key not in _WORKER:
             _WORKER.clear()
@@ -288,24 +288,23 @@ def _encoder(shared, n: int):
         lattice = _WORKER[shared.id_key]
         change = pa.struct([("start", pa.int32()), ("length", pa.int32()), ("ids", pa.list_(pa.int32()))])
         other = pa.struct([("score", pa.float64()), ("changes", pa.list_(change))])
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                parts, ends, scores, exact, others = [], [0], [], [], []
-                texts = [text or "" for text in part["text"].to_pylist()]
-                for text, (ids, score, rest) in zip(texts, lattice.encode_all(texts, n)):
-                    parts.append(ids)
-                    ends.append(ends[-1] + len(ids))
-                    scores.append(score)
-                    exact.append(lattice.decode(ids.tolist()) == text)
-                    others.append([{"score": s, "changes": [
-                        {"start": a, "length": m, "ids": new} for a, m, new in changes]} for s, changes in rest])
-                ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(parts)))
-                columns = {c: part[c] for c in part.schema.names if c != "text"} | {
-                    "piece_ids": ids, "n_pieces": pa.array(np.diff(ends).astype(np.int32)),
-                    "score": pa.array(scores, pa.float64()), "exact": pa.array(exact),
-                    "next_best": pa.array(others, pa.list_(other))}
-                yield pa.RecordBatch.from_pydict(columns)
+        for part in slices(batches):
+            parts, ends, scores, exact, others = [], [0], [], [], []
+            texts = [text or "" for text in part["text"].to_pylist()]
+            for text, (ids, score, rest) in zip(texts, lattice.encode_all(texts, n)):
+                parts.append(ids)
+                ends.append(ends[-1] + len(ids))
+                scores.append(score)
+                exact.append(lattice.decode(ids.tolist()) == text)
+                others.append([{"score": s, "changes": [
+                    {"start": a, "length": m, "ids": new} for a, m, new in changes]} for s, changes in rest])
+            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(parts)))
+            columns = {c: part[c] for c in part.schema.names if c != "text"} | {
+                "piece_ids": ids, "n_pieces": pa.array(np.diff(ends).astype(np.int32)),
+                "score": pa.array(scores, pa.float64()), "exact": pa.array(exact),
+                "next_best": pa.array(others, pa.list_(other))}
+            yield pa.RecordBatch.from_pydict(columns)
+        lattice.cache.clear()
     return run
 
 

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StringType
 
+from plantwatch.llm.textbytes import slices
 from plantwatch.session import materialize
 from plantwatch.sources.tables import read_table
 
@@ -68,7 +69,7 @@ _SCANNED = ("doc_id long, text_hash long, owner string, n_assign long, n_access
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     item = pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32()), ("value", pa.int64())])
-    for batch in batches:
+    for batch in slices(batches):
         counts, digests, spans = [], [], []
         for text in batch["text"]:
             found = credentials(text.as_py() or "")

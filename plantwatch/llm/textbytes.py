@@ -42,10 +42,12 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
-    """The same rows in smaller batches, so that a task holds the results of few texts."""
+    """The same rows in smaller batches, so that a task holds the results of few texts. The
+    Python worker outlives the task, so what Arrow has reserved is given back at the end."""
     for batch in batches:
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)
+    pa.default_memory_pool().release_unused()
 
 
 def utf8_texts(column: pa.Array, lower: bool = False) -> Iterator[np.ndarray]:
