@@ -59,6 +59,12 @@ def hourly_partials(clean_valid: DataFrame) -> DataFrame:
     return with_hour(clean_valid).groupBy(*HOURLY_KEYS).agg(*partial_aggs())
 
 
+def breach_score(breaches: dict[str, Column]) -> Column:
+    """Compliance score of an hour from its number of breaches in each category."""
+    penalty = sum(breaches[cat] * BREACH_WEIGHTS[cat] for cat in BREACH_CATEGORIES)
+    return F.greatest(F.lit(0.0), (100 - penalty).cast("double"))
+
+
 def finish_hourly(partials: DataFrame) -> DataFrame:
     """Turn hourly partial sums and counts into the fact row."""
     cols = [F.col(k) for k in HOURLY_KEYS]
@@ -66,8 +72,7 @@ def finish_hourly(partials: DataFrame) -> DataFrame:
         cols.append(F.try_divide(F.col(f"sum_{src}"), F.col(f"n_{src}")).alias(name))
     cols += [F.col(f"{cat}_breaches").cast("bigint").alias(f"{cat}_breaches")
              for cat in BREACH_CATEGORIES]
-    penalty = sum(F.col(f"{cat}_breaches") * BREACH_WEIGHTS[cat] for cat in BREACH_CATEGORIES)
-    score = F.greatest(F.lit(0.0), (100 - penalty).cast("double"))
+    score = breach_score({cat: F.col(f"{cat}_breaches") for cat in BREACH_CATEGORIES})
     return (partials.select(*cols)
             .withColumn("compliance_score", score)
             .withColumn("risk_level", risk_level("compliance_score"))

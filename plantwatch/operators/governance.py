@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantwatch.functions.timeparts import ntz_literal
+from plantwatch.operators.rewards import PAYOUT_COLUMNS
 
 CLEAR_ID_ROLES = ("ADMIN", "AUDITOR")
 CLEAR_AMOUNT_ROLES = ("ADMIN", "FINANCE")
+CLEAR_TRANSACTION_ROLES = ("ADMIN", "BLOCKCHAIN")
 ALL_ROWS_ROLES = ("ADMIN", "AUDITOR")
 
 
@@ -33,6 +35,19 @@ def mask_amount(col: Column, role: str) -> Column:
     return F.lit(None).cast("double")
 
 
+def mask_transaction(col: Column, role: str) -> Column:
+    """Clear for admins and the payment service; others see the first 8 and last 4 characters."""
+    if role in CLEAR_TRANSACTION_ROLES:
+        return col
+    return F.concat(F.substring(col, 1, 8), F.lit("..."), F.substring(col, -4, 4))
+
+
+def payout_ledger(payouts: DataFrame, role: str) -> DataFrame:
+    """The payout table as ``role`` may see it; the role changes no other column and no row."""
+    masked = {"factory_id": mask_factory_id, "reward_amount_usd": mask_amount, "transaction_id": mask_transaction}
+    return payouts.select(*[masked[c](F.col(c), role).alias(c) if c in masked else c for c in PAYOUT_COLUMNS])
+
+
 def masked_payouts(payouts: DataFrame, role: str) -> DataFrame:
     return payouts.select(
         mask_factory_id(F.col("factory_id"), role).alias("factory_id"),

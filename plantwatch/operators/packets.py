@@ -314,9 +314,10 @@ def _blank(c: Column) -> Column:
     return c.isNull() | (F.trim(c) == "")
 
 
-def ingest_api_records(records: DataFrame, with_payload: bool = False) -> DataFrame:
+def ingest_api_records(records: DataFrame, with_payload: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
     """Validate API records; accepted ones become raw-reading rows, rejected keep a reason.
-    With ``with_payload`` the record's JSON text is added for the raw table."""
+    With ``with_payload`` the record's JSON text is added for the raw table; columns named in
+    ``extra`` stay as the record has them."""
     reason = (F.when(_blank(F.col("api_device_id")) | _blank(F.col("api_company_id"))
                      | ~F.col("has_metrics"), F.lit("MISSING_FIELDS"))
               .when(~F.expr(" AND ".join(f"has_{m}" for m in REQUIRED_METRICS)),
@@ -335,7 +336,8 @@ def ingest_api_records(records: DataFrame, with_payload: bool = False) -> DataFr
         *[keep(F.col(c)).alias(c) for c in ("temperature_f", "humidity_pct", "co2_ppm",
                                             "noise_dba", "light_lux", "vibration_ms2")],
         keep(F.when(p.isNotNull() & (p != 0), p / 10)).alias("pressure_kpa"),
-        *([keep(api_payload_text(records)).alias("raw_payload")] if with_payload else []))
+        *([keep(api_payload_text(records)).alias("raw_payload")] if with_payload else []),
+        *[keep(F.col(c)).alias(c) for c in extra])
 
 
 def api_payload_text(records: DataFrame) -> Column:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from plantwatch.operators.compliance import HOURLY_KEYS
+from plantwatch.operators.clean import clean_readings
+from plantwatch.operators.compliance import HOURLY_KEYS, daily_compliance, hourly_compliance
+from plantwatch.session import materialize
 
 
 def _check(name: str, found: DataFrame, expected) -> DataFrame:
@@ -76,3 +80,47 @@ def recent_rows(readings: DataFrame, n: int = 10) -> DataFrame:
             .orderBy(F.col("ingestion_timestamp").desc(), F.col("reading_id").desc(),
                      F.col("source_file").asc_nulls_first())
             .limit(n))
+
+
+STAGES = "stage string, expected long, found long, result string"
+
+
+def trace_readings_to_risk(readings: DataFrame, ingested: DataFrame, as_of: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """Follow stored and newly ingested readings to the risk level of their factory and day.
+
+    Returns the trace, one row per factory and reading date of the cleaned readings, and one
+    PASS/FAIL row per stage: what the stage put out, counted while it ran, against what the
+    trace holds of it. ``ingested`` readings get new ids after those of ``readings``, so
+    repeated ones all count.
+    """
+    spark = readings.sparkSession
+    next_id = (readings.agg(F.max("reading_id")).first()[0] or 0) + 1
+    landed, cleaned, hours, days = (Observation(n) for n in ("landed", "cleaned", "hourly", "daily"))
+    count = F.count(F.lit(1)).alias("n")
+    new = materialize(ingested.observe(landed, count).withColumn("reading_id", F.monotonically_increasing_id() + next_id), "new-readings")
+    stored = readings.select("reading_id").distinct().count()
+    clean = materialize(clean_readings(readings.unionByName(new, allowMissingColumns=True), as_of).observe(cleaned, count), "clean")
+    hourly = materialize(hourly_compliance(clean).observe(hours, count), "hourly")
+    daily = materialize(daily_compliance(hourly).observe(days, count), "daily")
+
+    key = ["factory_id", "reading_date"]
+    rows = (clean.groupBy("factory_id", F.to_date("reading_timestamp").alias("reading_date"))
+            .agg(F.count_if(F.col("reading_id") < next_id).alias("stored_readings"),
+                 F.count_if(F.col("reading_id") >= next_id).alias("device_readings"), F.count_if("is_valid").alias("valid_readings")))
+    nodes = hourly.groupBy("factory_id", F.to_date("hour_timestamp").alias("reading_date")).agg(count.alias("node_hours"))
+    levels = daily.select("factory_id", F.col("compliance_date").alias("reading_date"), "avg_compliance_score", "risk_level")
+    for facts in (nodes, levels):
+        other = facts.withColumnsRenamed({k: f"_{k}" for k in key})
+        same = F.col("factory_id").eqNullSafe(F.col("_factory_id")) & F.col("reading_date").eqNullSafe(F.col("_reading_date"))
+        rows = rows.join(other, same, "left").drop(*[f"_{k}" for k in key])
+    trace = materialize(rows.withColumn("node_hours", F.coalesce("node_hours", F.lit(0))).select(
+        *key, "stored_readings", "device_readings", "valid_readings", "node_hours", "avg_compliance_score", "risk_level"), "trace")
+
+    held = trace.agg(F.sum("stored_readings").alias("stored"), F.sum("device_readings").alias("device"), F.sum("node_hours").alias("hours"),
+                     F.count("avg_compliance_score").alias("days"), F.count("risk_level").alias("levels"),
+                     F.count_if(F.col("valid_readings") > 0).alias("valid_days")).first().asDict()
+    held = {name: n or 0 for name, n in held.items()}
+    both = held["stored"] + held["device"]
+    checks = [("landed", stored + landed.get["n"], both), ("cleaned", cleaned.get["n"], both), ("hourly", hours.get["n"], held["hours"]),
+              ("daily", days.get["n"], held["days"]), ("risk_level", held["valid_days"], held["levels"])]
+    return trace, spark.createDataFrame([(s, e, f, "PASS" if e == f else "FAIL") for s, e, f in checks], STAGES)

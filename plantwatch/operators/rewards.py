@@ -21,15 +21,17 @@ SAFE_RISK = 0.3
 LAMPORTS_PER_SOL = 1_000_000_000
 
 
+def daily_reward_tier(score: F.Column) -> tuple[F.Column, F.Column]:
+    """Type and USD amount of the reward for a day's average score; null below the lowest tier."""
+    tiers = [(score >= low, F.lit(name), F.lit(usd)) for low, name, usd in DAILY_REWARD_TIERS]
+    return (F.coalesce(*[F.when(reached, name) for reached, name, _ in tiers]),
+            F.coalesce(*[F.when(reached, usd) for reached, _, usd in tiers]))
+
+
 def daily_reward_evaluation(daily: DataFrame) -> DataFrame:
     """Pending payout per factory-day whose average score reaches the lowest tier."""
-    score = F.col("avg_compliance_score")
-    rtype = F.when(score >= DAILY_REWARD_TIERS[0][0], F.lit(DAILY_REWARD_TIERS[0][1]))
-    amount = F.when(score >= DAILY_REWARD_TIERS[0][0], F.lit(DAILY_REWARD_TIERS[0][2]))
-    for low, name, usd in DAILY_REWARD_TIERS[1:]:
-        rtype = rtype.when(score >= low, F.lit(name))
-        amount = amount.when(score >= low, F.lit(usd))
-    return (daily.filter(score >= DAILY_REWARD_TIERS[-1][0])
+    rtype, amount = daily_reward_tier(F.col("avg_compliance_score"))
+    return (daily.filter(F.col("avg_compliance_score") >= DAILY_REWARD_TIERS[-1][0])
             .select("factory_id", "compliance_date",
                     F.date_add("compliance_date", 1).alias("payout_date"),
                     rtype.alias("reward_type"), amount.alias("reward_amount_usd"),
@@ -134,6 +136,25 @@ def payout_records(decisions: DataFrame) -> DataFrame:
                     week_label(F.to_date("created_at")).alias("compliance_period")))
 
 
+PAYOUT_COLUMNS = ["factory_id", "payout_date", "reward_type", "reward_amount_usd", "transaction_id",
+                  "compliance_period", "avg_compliance_score", "payout_status"]
+
+
+def payouts(daily_payouts: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Daily and granted instant rewards as rows of one payout table, unmasked. ``payout_key``
+    tells payouts apart: the factory and day, or the score that was rewarded. The transaction
+    id of an instant payout is a stand-in, the hash of its score's id."""
+    day = F.concat_ws(" ", F.lit("daily"), F.date_format("compliance_date", "yyyy-MM-dd"), "factory_id")
+    daily = daily_payouts.withColumns({"payout_key": day, "transaction_id": F.lit(None).cast("string")})
+    instant = payout_records(decisions).select(
+        F.concat_ws(" ", F.lit("instant"), F.col("score_id").cast("string")).alias("payout_key"), "factory_id",
+        F.to_date("created_at").alias("payout_date"), "reward_type",
+        F.lit(None).cast("double").alias("reward_amount_usd"),
+        F.sha2(F.col("score_id").cast("string"), 256).alias("transaction_id"), "compliance_period",
+        F.col("compliance_score").alias("avg_compliance_score"), "payout_status")
+    return daily.select("payout_key", *PAYOUT_COLUMNS).unionByName(instant)
+
+
 def safety_score(risk) -> F.Column:
     r = risk if isinstance(risk, F.Column) else F.col(risk)
     return round_half_up((1 - r) * 100, 0).cast("int")

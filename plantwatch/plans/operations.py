@@ -13,7 +13,9 @@ from plantwatch.plans.compliance import (
 )
 from plantwatch.plans.defaults import AS_OF, MIDSPAN, REPORT_FACTORY, ts_sql
 from plantwatch.plans.sqlparts import round_half_up_sql, with_ctes
+from plantwatch.session import materialize, scratch_path
 from plantwatch.sources import read_table
+from plantwatch.sources.commits import append_together, read_committed
 
 ANALYST_ROLE = "ANALYST"
 ANALYST_USER = "analyst_1"
@@ -108,6 +110,16 @@ def masked_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return governance.masked_payouts(daily_reward_evaluation(spark, data_dir), ANALYST_ROLE)
 
 
+def payout_ledger(spark: SparkSession, data_dir: str, role: str = "AUDITOR", store: str | None = None) -> DataFrame:
+    """Daily and instant reward payouts in one table, as a role may see it, transaction ids masked.
+    The payouts are appended unmasked to the ledger in ``store`` (a fresh one by default), each
+    once however often the job runs."""
+    store = store or scratch_path(spark, "payout-ledger")
+    new = materialize(rewards.payouts(daily_reward_evaluation(spark, data_dir), _decisions(spark, data_dir)), "payouts")
+    append_together(spark, store, {"payouts": (new, ["payout_key"])})
+    return governance.payout_ledger(read_committed(spark, store, "payouts"), role)
+
+
 def row_access_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily facts an analyst may read: only factories in the analyst's assigned regions."""
     assignments = spark.createDataFrame(REGION_ASSIGNMENTS, "user string, region string")
@@ -442,3 +454,13 @@ SELECT factory_id, score_id, created_at, 'SOL' AS reward_type, reward_amount,
        'CONFIRMED' AS payout_status, (1 - risk_score) * 100 AS compliance_score,
        strftime(CAST(created_at AS DATE), '%G-W%V') AS compliance_period
 FROM decisions WHERE granted""", recursive=True)
+
+PAYOUT_LEDGER_SQL = with_ctes(_CLEAN, _HOURLY, _DAILY, ("daily_payouts", _REWARDS_BODY), *_COOLDOWN_CTES, (
+    "transactions", "SELECT *, sha256(CAST(score_id AS VARCHAR)) AS id FROM decisions WHERE granted"), body="""
+SELECT factory_id, payout_date, reward_type, round(reward_amount_usd) AS reward_amount_usd,
+       CAST(NULL AS VARCHAR) AS transaction_id, compliance_period, avg_compliance_score, payout_status
+FROM daily_payouts
+UNION ALL
+SELECT factory_id, CAST(created_at AS DATE), 'SOL', NULL, substr(id, 1, 8) || '...' || right(id, 4),
+       strftime(CAST(created_at AS DATE), '%G-W%V'), (1 - risk_score) * 100, 'CONFIRMED'
+FROM transactions""", recursive=True)

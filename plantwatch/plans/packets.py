@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from plantwatch.operators import packets as pk
-from plantwatch.operators import text
+from plantwatch.operators import feed, packets as pk, quality, text
+from plantwatch.plans.defaults import AS_OF
+from plantwatch.plans.model import fitted_online_model
+from plantwatch.session import scratch_path
 from plantwatch.sources import read_table
 
 
@@ -54,6 +56,25 @@ def ingest_api_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return pk.ingest_api_records(_records(spark, data_dir))
 
 
+def score_device_feed(spark: SparkSession, data_dir: str, store: str | None = None, delivery: str = "landed") -> DataFrame:
+    """Whole intake of the device feed: each accepted record with its model risk and instant reward.
+    Readings, rejects, scores and payouts are appended to ``store``, a fresh one by default;
+    deliveries that it has already are not taken again."""
+    return feed.take_delivery(_records(spark, data_dir), read_table(spark, data_dir, "factories"),
+                              fitted_online_model(spark, data_dir), store or scratch_path(spark, "device-feed"), delivery)
+
+
+def trace_readings_to_risk(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
+    """Stored and newly ingested readings followed to the risk level of their factory and day.
+    One PASS/FAIL row per stage is written to ``report``, a fresh folder by default."""
+    ingested = pk.ingest_api_records(_records(spark, data_dir)).filter("reject_reason is null").drop("device_id", "reject_reason")
+    trace, stages = quality.trace_readings_to_risk(
+        read_table(spark, data_dir, "sensor_readings"),
+        ingested.withColumn("ingestion_timestamp", F.col("reading_timestamp")), AS_OF)
+    stages.write.parquet(report or scratch_path(spark, "trace-report"))
+    return trace
+
+
 def idle_device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device sessions separated by 30 seconds of silence."""
     return pk.idle_device_sessions(read_table(spark, data_dir, "device_packets"))
