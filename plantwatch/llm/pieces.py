@@ -25,7 +25,9 @@ SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 N_BEST = 3
 ADDED = ("piece_ids", "n_pieces", "score", "exact", "next_best")
-CACHE_WORDS = 300_000
+CACHE_WORDS = 100_000
+# Words that are segmented in one go.
+LEARN_WORDS = 2000
 LONG_WORD = 64
 # The search compares whole numbers of this part of a score, so that equal paths are equal.
 COST_UNIT = 10**9
@@ -104,8 +106,8 @@ class PieceLattice:
     def learn(self, words: list[str]) -> None:
         """Put the best paths of many new words, each after a space, into the cache. All
         words advance together, one lattice node at a time."""
-        for at in range(0, len(words), 10_000):
-            self._learn(words[at:at + 10_000])
+        for at in range(0, len(words), LEARN_WORDS):
+            self._learn(words[at:at + LEARN_WORDS])
 
     def _learn(self, words: list[str]) -> None:
         words = sorted(words, key=len, reverse=True)
@@ -213,10 +215,11 @@ class PieceLattice:
         """For each text the ids and score of the best segmentation, and up to ``n - 1``
         next-best ones as (score, changes); a change is (first piece, pieces, new ids)."""
         split = [self._split(t) if t else [] for t in texts]
-        new = set().union(*[s for s in split if s]).difference(self.cache)
+        words = set().union(*[s for s in split if s])
+        new = words.difference(self.cache)
         if len(self.cache) + len(new) > CACHE_WORDS:
-            self.cache.clear()
-            new = set().union(*[s for s in split if s])
+            # Frequent words occur here again; most others never do.
+            self.cache = {w: self.cache[w] for w in words - new}
         long = {w for w in new if len(w) > LONG_WORD}
         self.learn(list(new - long))
         self.cache.update((w, self.best(SPACE + w)) for w in long)

@@ -26,11 +26,11 @@ IS_WORD[[*range(48, 58), *range(65, 91), 95, *range(97, 123), *range(128, 256)]]
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 
 
-@lru_cache(maxsize=1)
-def _powers() -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse modulo 2**64, for one block."""
-    up = np.full(BLOCK + 1, BASE, np.uint64)
-    down = np.full(BLOCK + 1, pow(BASE, -1, 2**64), np.uint64)
+@lru_cache
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of the hash base and of its inverse modulo 2**64."""
+    up = np.full(size, BASE, np.uint64)
+    down = np.full(size, pow(BASE, -1, 2**64), np.uint64)
     up[0] = down[0] = 1
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
@@ -104,7 +104,7 @@ def _block_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     starts, ends = edges[::2], edges[1::2]
     if len(cuts):
         starts, ends = np.sort(np.concatenate([starts, cuts])), np.sort(np.concatenate([ends, cuts]))
-    up, down = _powers()
+    up, down = _powers(1 << len(data).bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * up[:len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts]), starts, ends
