@@ -291,7 +291,7 @@ def _encoder(shared, n: int):
         lattice = _WORKER[shared.id_key]
         change = pa.struct([("start", pa.int32()), ("length", pa.int32()), ("ids", pa.list_(pa.int32()))])
         other = pa.struct([("score", pa.float64()), ("changes", pa.list_(change))])
-        for part in slices(batches):
+        for part in slices(batches, 64):
             parts, ends, scores, exact, others = [], [0], [], [], []
             texts = [text or "" for text in part["text"].to_pylist()]
             for text, (ids, score, rest) in zip(texts, lattice.encode_all(texts, n)):
