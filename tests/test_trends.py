@@ -10,7 +10,9 @@ from plantwatch.plans import trends as jobs
 from tests.helpers import assert_same, sf_dir
 
 CASES = [(jobs.compliance_restatements, jobs.COMPLIANCE_RESTATEMENTS_SQL), (jobs.daily_noise_dose, jobs.DAILY_NOISE_DOSE_SQL),
-         (jobs.risk_score_monitoring, jobs.RISK_SCORE_MONITORING_SQL), (jobs.slow_drift_report, jobs.SLOW_DRIFT_REPORT_SQL)]
+         (jobs.risk_score_monitoring, jobs.RISK_SCORE_MONITORING_SQL), (jobs.slow_drift_report, jobs.SLOW_DRIFT_REPORT_SQL),
+         (jobs.eligibility_history, jobs.ELIGIBILITY_HISTORY_SQL), (jobs.inspection_hours_gap, jobs.INSPECTION_HOURS_GAP_SQL),
+         (jobs.joint_anomalies, jobs.JOINT_ANOMALIES_SQL)]
 METRICS = ["temperature_c", "humidity_pct", "noise_dba", "light_lux", "vibration_ms2"]
 
 
@@ -55,3 +57,26 @@ def test_drift_reaches_the_limit_it_heads_for(spark):
         dt.datetime(2025, 3, 3)).collect()
     got = {r.sensor_node_id: (r.limit_ahead, r.days_to_limit, r.breaching_readings) for r in rows}
     assert got == {"up": (85.0, pytest.approx(6.0), 0), "down": (None, None, 0), "flat": (None, None, 0), "past": (300.0, 0.0, 20)}
+
+
+def test_a_day_without_a_score_ends_a_run(spark):
+    days = [("f", dt.date(2025, 1, d), score) for d, score in ((1, 95.0), (2, 85.0), (4, 96.0), (5, 74.9), (6, 75.0), (7, 99.0))]
+    daily = spark.createDataFrame([*days, (None, dt.date(2025, 1, 1), 99.0)],
+                                  "factory_id string, compliance_date date, avg_compliance_score double")
+    runs = {(r.level, r.start_date.day): (r.end_date.day, r.days, r.min_score, r.still_held)
+            for r in t.eligibility_history(daily, dt.date(2025, 1, 7)).collect()}
+    assert runs == {("CERTIFICATION", 1): (1, 1, 95.0, False), ("CERTIFICATION", 4): (4, 1, 96.0, False),
+                    ("INSURANCE_DISCOUNT", 1): (2, 2, 85.0, False), ("INSURANCE_DISCOUNT", 4): (4, 1, 96.0, False),
+                    ("STABLECOIN", 1): (2, 2, 85.0, False), ("STABLECOIN", 4): (4, 1, 96.0, False),
+                    ("STABLECOIN", 6): (6, 1, 75.0, True)}
+
+
+def test_inspection_hours_end_before_five(spark):
+    """Friday 8:00 and 16:59:59 count as inspected; 7:59:59, 17:00 and Saturday don't."""
+    friday = dt.datetime(2025, 1, 10)
+    times = [(8, 0, 0, 70.0), (16, 59, 59, 70.0), (7, 59, 59, 99.0), (17, 0, 0, 70.0), (36, 0, 0, 99.0)]
+    rows = [("a", at := friday + dt.timedelta(hours=h, minutes=m, seconds=s), at, "noise_dba", level) for h, m, s, level in times]
+    [row] = t.inspection_hours_gap(readings(spark, rows)).collect()
+    assert (row.inspection_readings, row.other_readings, row.inspection_rate) == (2, 3, 0.0)
+    assert row.rate_gap == row.other_rate == pytest.approx(2 / 3)
+    assert row.z_score == pytest.approx((2 / 3) / (0.4 * 0.6 * (1 / 2 + 1 / 3)) ** 0.5)
