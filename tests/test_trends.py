@@ -1,18 +1,21 @@
 """Restated days, noise dose, drift and score monitoring against result SQL and worked examples."""
 
 import datetime as dt
+import random
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
 from plantwatch.operators import trends as t
+from plantwatch.operators.faults import SENSORS, sensor_fault_report
 from plantwatch.plans import trends as jobs
 from tests.helpers import assert_same, sf_dir
 
 CASES = [(jobs.compliance_restatements, jobs.COMPLIANCE_RESTATEMENTS_SQL), (jobs.daily_noise_dose, jobs.DAILY_NOISE_DOSE_SQL),
          (jobs.risk_score_monitoring, jobs.RISK_SCORE_MONITORING_SQL), (jobs.slow_drift_report, jobs.SLOW_DRIFT_REPORT_SQL),
          (jobs.eligibility_history, jobs.ELIGIBILITY_HISTORY_SQL), (jobs.inspection_hours_gap, jobs.INSPECTION_HOURS_GAP_SQL),
-         (jobs.joint_anomalies, jobs.JOINT_ANOMALIES_SQL)]
+         (jobs.joint_anomalies, jobs.JOINT_ANOMALIES_SQL), (jobs.sensor_fault_report, jobs.SENSOR_FAULT_REPORT_SQL)]
 METRICS = ["temperature_c", "humidity_pct", "noise_dba", "light_lux", "vibration_ms2"]
 
 
@@ -80,3 +83,24 @@ def test_inspection_hours_end_before_five(spark):
     assert (row.inspection_readings, row.other_readings, row.inspection_rate) == (2, 3, 0.0)
     assert row.rate_gap == row.other_rate == pytest.approx(2 / 3)
     assert row.z_score == pytest.approx((2 / 3) / (0.4 * 0.6 * (1 / 2 + 1 / 3)) ** 0.5)
+
+
+def test_stuck_values_across_midnights(spark):
+    """Made-up values of few kinds, with nulls, over days of few readings and days without any."""
+    rng, rows, expected = random.Random(8), [], {}
+    for node in map(str, range(40)):
+        at, values = dt.datetime(2025, 1, 7), []
+        for _ in range(rng.randint(1, 30)):
+            at += dt.timedelta(hours=rng.choice([0, 5, 9, 14, 50]))
+            values.append(rng.choice([None, 1.0, 1.0, 1.0, 2.0]))
+            rows.append((len(rows), node, at, values[-1]))
+        present = [v for v in values if v is not None]
+        expected[node] = (len(values), len(values) - len(present), 0, max((len(list(g)) for _, g in groupby(present)), default=0),
+                          next((i for i, v in enumerate(reversed(values)) if v is not None), len(values)))
+    clean = spark.createDataFrame(rows, "reading_id long, sensor_node_id string, reading_timestamp timestamp_ntz, light_lux double")
+    clean = clean.withColumns({c: F.lit(None).cast("double") for c in SENSORS.values() if c != "light_lux"}
+                              | {"quality_flags": F.array().cast("array<string>")})
+    nodes = spark.createDataFrame([(n, "f", True, ["light", "light", "radar"]) for n in [*expected, "new"]],
+                                  "sensor_node_id string, factory_id string, is_active boolean, sensors_available array<string>")
+    found = {r.sensor_node_id: tuple(r)[3:] for r in sensor_fault_report(nodes, clean).collect()}
+    assert found == expected | {"new": (0, 0, 0, 0, 0)}
