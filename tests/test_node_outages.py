@@ -4,6 +4,8 @@ import datetime as dt
 import random
 import time
 
+import pytest
+
 from plantwatch.plans import streams
 from plantwatch.sources.commits import read_committed
 from plantwatch.streaming.outages import read_outages, stream_node_outages
@@ -28,8 +30,9 @@ def made_up_nodes(spark):
                                  "sensor_node_id string, factory_id string, is_active boolean")
 
 
-def test_outages_match_sql(spark):
-    data_dir = sf_dir("sf0.001")
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_outages_match_sql(spark, folder):
+    data_dir = sf_dir(folder)
     assert_same(streams.stream_node_outages(spark, data_dir), streams.NODE_OUTAGES_SQL, data_dir)
 
 
