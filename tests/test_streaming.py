@@ -7,6 +7,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from plantwatch import schemas
 from plantwatch.operators import clean as clean_ops
 from plantwatch.operators import compliance as comp
 from plantwatch.operators import packets as pk
@@ -132,3 +133,12 @@ def test_cooldown_stream_equals_batch(spark, tmp_path):
 ], ids=["clean", "hourly"])
 def test_final_table_matches_result_sql(spark, job, sql, folder):
     assert_same(job(spark, sf_dir(folder)), sql, sf_dir(folder))
+
+
+def test_air_quality_job_reads_a_table_of_several_files(spark, tmp_path):
+    rows = [(None, f"0{i}/01/2023 10:00", 1.0 * i, "f.csv") for i in range(1, 7)] + [(None, "07/01/2023 10:00", None, "f.csv")]
+    table = spark.createDataFrame(rows, "pm25 double, time_str string, co2_ppm double, source_file string")
+    columns = [F.col(c.name) if c.name in table.columns else F.lit(None).cast(c.dataType).alias(c.name)
+               for c in schemas.AIR_QUALITY_EU]
+    table.select(*columns).repartition(3).write.parquet(str(tmp_path / "air_quality_eu.parquet"))
+    assert sorted(r.co2_ppm for r in streams.stream_air_quality_eu(spark, str(tmp_path)).collect()) == [1, 2, 3, 4, 5, 6]
