@@ -142,3 +142,14 @@ def test_air_quality_job_reads_a_table_of_several_files(spark, tmp_path):
                for c in schemas.AIR_QUALITY_EU]
     table.select(*columns).repartition(3).write.parquet(str(tmp_path / "air_quality_eu.parquet"))
     assert sorted(r.co2_ppm for r in streams.stream_air_quality_eu(spark, str(tmp_path)).collect()) == [1, 2, 3, 4, 5, 6]
+
+
+def test_cleaning_job_reads_a_table_of_several_files(spark, tmp_path):
+    day = dt.datetime(2025, 1, 6)
+    table = spark.createDataFrame([(i % 5, day, day + dt.timedelta(minutes=i)) for i in range(10)],
+                                  "reading_id long, reading_timestamp timestamp_ntz, ingestion_timestamp timestamp_ntz")
+    columns = [F.col(c.name) if c.name in table.columns else F.lit(None).cast(c.dataType).alias(c.name)
+               for c in schemas.SENSOR_READINGS]
+    table.select(*columns).repartition(3).write.parquet(str(tmp_path / "sensor_readings.parquet"))
+    got = streams.stream_clean_readings(spark, str(tmp_path)).collect()
+    assert sorted((r.reading_id, r.ingestion_timestamp.minute) for r in got) == [(i, i) for i in range(5)]
