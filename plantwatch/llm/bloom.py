@@ -9,10 +9,13 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 WORDS, BLOCK_BYTES = 4, 32
 MAX_BYTES = 16 << 20
+# The filter reaches Spark's driver in pieces of this many blocks (1 MB), one after the other.
+PIECE_BLOCKS = 1 << 15
 
 
 def _bit(k: int) -> Column:
@@ -21,6 +24,14 @@ def _bit(k: int) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), place)
 
 
+def _packed(rows: pa.Table) -> pa.Table:
+    """The blocks of one piece of the filter as bytes, in order; blocks without a row are empty."""
+    place = rows["block"].to_numpy()
+    words = np.zeros((PIECE_BLOCKS, WORDS), np.int64)
+    words[place % PIECE_BLOCKS] = np.stack([rows[f"w{w}"].to_numpy() for w in range(WORDS)], axis=1)
+    return pa.table({"piece": pa.array([int(place[0]) // PIECE_BLOCKS]), "words": pa.array([words.tobytes()], pa.binary())})
+
+
 def build(hashes: DataFrame, max_bytes: int = MAX_BYTES) -> np.ndarray:
     """Filter of the single column of ``hashes`` (long, well mixed, no nulls): an array of
     blocks with four 64-bit words each, about 16 bits a hash up to ``max_bytes``."""
@@ -28,9 +39,13 @@ def build(hashes: DataFrame, max_bytes: int = MAX_BYTES) -> np.ndarray:
     n_blocks = int(min(hashes.count() * 2 // BLOCK_BYTES + 1, max_bytes // BLOCK_BYTES))
     rows = (hashes.groupBy(F.pmod("hash", F.lit(n_blocks)).alias("block"))
             .agg(*[F.bit_or(_bit(2 * w).bitwiseOR(_bit(2 * w + 1))).alias(f"w{w}")
-                   for w in range(WORDS)]).toPandas())
+                   for w in range(WORDS)]))
+    pieces = (rows.groupBy(F.floor(F.col("block") / PIECE_BLOCKS).alias("piece"))
+              .applyInArrow(_packed, "piece long, words binary"))
     blocks = np.zeros((n_blocks, WORDS), np.uint64)
-    blocks[rows["block"].to_numpy(np.int64)] = rows.iloc[:, 1:].to_numpy(np.int64).view(np.uint64)
+    for piece in pieces.coalesce(1 + n_blocks // PIECE_BLOCKS // 8).toLocalIterator():
+        part = blocks[piece["piece"] * PIECE_BLOCKS:][:PIECE_BLOCKS]
+        part[:] = np.frombuffer(piece["words"], np.uint64).reshape(-1, WORDS)[:len(part)]
     return blocks
 
 
