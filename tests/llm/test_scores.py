@@ -63,3 +63,9 @@ def test_quality(spark):
     odd = score_quality(frame(spark, odd_rows()).select("doc_id", "text"), model).collect()
     assert len(odd) == len(odd_rows()) and all(0 <= r.score <= 1 for r in odd)
     fit_quality(docs.limit(0), labels.limit(0))
+
+
+def test_profiles_count_every_document(spark):
+    rare = "decode(unhex(hex(19968 + id - 24900)), 'utf-16be')"  # a letter of its own for each
+    docs = spark.range(25_000).selectExpr("id as doc_id", f"if(id < 24900, 'a', {rare}) as text", "'x' as lang")
+    assert {97, *range(19968, 20068)} <= set(fit_profiles(docs)["x"].tolist())
