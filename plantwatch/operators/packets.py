@@ -42,7 +42,8 @@ def classify_lines(packets: DataFrame) -> DataFrame:
     line = F.trim(F.col("line"))
     parsed = F.when(line.startswith("{") & ~line.contains('"err"') & ~line.contains('"status"'),
                     parse_whole_json(line))
-    df = spread_for_cpu(packets).withColumn("_v", parsed)
+    # A plain column would be parsed again for each of the fields taken from it.
+    df = spread_for_cpu(packets).withColumn("_v", F.explode(F.array(parsed)))
     v = F.col("_v")
     is_a = (F.schema_of_variant(F.try_variant_get(v, "$.temp_c", "variant")).rlike(NUMERIC)
             & (_present(v, "$.ts_ms") | _present(v, "$.accel")))
@@ -218,15 +219,15 @@ def forward_fold(pdf: pd.DataFrame, entry: dict | None):
     forwarded one. State = (last pass time, compared values of the last sent packet)."""
     pdf = pdf.sort_values(["received_at", "line"], kind="mergesort")
     times = pdf["received_at"].to_numpy(dtype="datetime64[us]").astype("int64")
-    records = pdf[FORWARD_COLUMNS].to_dict("records")
+    compared = zip(*(pdf[c].tolist() for c in COMPARED))
     last_pass = entry["last_pass"] if entry else None
     last_sent = entry["last_sent"] if entry else None
     keep = []
-    for t, rec in zip(times, records):
+    for t, values in zip(times, compared):
         if last_pass is not None and int(t) - last_pass < THROTTLE_MS * 1000:
             keep.append(False)
             continue
-        last_pass = int(t)
+        last_pass, rec = int(t), dict(zip(COMPARED, values))
         if last_sent is not None and _similar(rec, last_sent):
             keep.append(False)
             continue

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from plantwatch.operators import feed, packets as pk, quality, text
 from plantwatch.plans.defaults import AS_OF
 from plantwatch.plans.model import fitted_online_model
-from plantwatch.session import scratch_path
+from plantwatch.session import materialize, scratch_path
 from plantwatch.sources import read_table
 
 
 def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pk.decode_lines(read_table(spark, data_dir, "device_packets"))
+    """Kept lines as typed rows, stored because several steps read them."""
+    return materialize(pk.decode_lines(read_table(spark, data_dir, "device_packets")), "decoded-packets")
 
 
 def _smoothed(spark: SparkSession, data_dir: str) -> DataFrame:
