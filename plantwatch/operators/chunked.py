@@ -63,12 +63,12 @@ def _match(a: DataFrame, b: DataFrame, key: str, how: str) -> DataFrame:
 
 DAY_SECONDS = 86_400
 MIN_CHUNK_SECONDS = 60
-MAX_CHUNK_SECONDS = 7 * DAY_SECONDS
+MAX_CHUNK_SECONDS = 366 * DAY_SECONDS
 
 
 def chunk_seconds(rows: DataFrame, key: str, ts: str, target_rows: int) -> int:
     """Chunk length such that the busiest key's busiest day, cut into chunks, gives
-    chunks of about ``target_rows`` rows (between a minute and a week)."""
+    chunks of about ``target_rows`` rows (between a minute and a year)."""
     busiest = (rows.groupBy(key, F.to_date(ts).alias("_d")).count()
                .agg(F.max("count").alias("m")).first()["m"]) or 0
     if busiest == 0:
