@@ -134,3 +134,11 @@ def test_idle_sessions_merge_across_midnight(spark):
                                "device_id string, factory_id string, received_at timestamp_ntz, line string")
     got = sorted((r.session_start, r.packets) for r in pk.idle_device_sessions(df).collect())
     assert got == [(base, 3), (base + dt.timedelta(seconds=74), 2)]
+
+
+def test_each_line_is_parsed_once(spark):
+    df = spark.createDataFrame(_packet_rows(),
+                               "device_id string, factory_id string, received_at timestamp_ntz, line string")
+    plan = pk.decode_lines(df)._jdf.queryExecution().optimizedPlan().toString()
+    # Strict parsing names the parser three times; more means that fields parse the line again.
+    assert 1 <= plan.count("parseJson") <= 3
