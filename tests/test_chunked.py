@@ -128,3 +128,8 @@ def test_tiny_chunks_on_real_data_match_sequential(spark):
         out, _ = text.morale_fold(g, None)
         mwant.update(dict(zip(out["report_id"], out["morale"])))
     assert mor == mwant
+
+
+def test_quiet_keys_are_not_cut_into_weeks(spark):
+    rows = [(i, "F", dt.datetime(2025, 1, 6) + dt.timedelta(days=i)) for i in range(50)]
+    assert chunked.chunk_seconds(_scores(spark, rows), "factory_id", "created_at", 200_000) > 50 * 86_400
