@@ -16,40 +16,90 @@ from __future__ import annotations
 import json
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from itertools import groupby
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from plantwatch.session import materialize
 
-Fold = Callable[[pd.DataFrame, dict | None], tuple[pd.DataFrame, dict | None]]
-
 LOG = logging.getLogger(__name__)
 EXIT_COL = "_exit"
 CHUNK_COL = "_chunk"
+ENTRY_COL = "_entry"
+FIRST_COL = "_first"
+NO_TIME = int(np.iinfo(np.int64).min)
+
 
+@dataclass(frozen=True)
+class OrderedFold:
+    """A fold over the rows of one key, sorted by ``order``.
 
-def _runner(fold: Fold, out_schema: StructType, key: str):
-    out_cols = [f.name for f in out_schema.fields]
-
-    def run(rows: pd.DataFrame, entry: pd.DataFrame) -> pd.DataFrame:
-        if rows.empty:
-            return pd.DataFrame({c: [] for c in out_cols + [EXIT_COL, CHUNK_COL]})
-        state = None
-        if not entry.empty and entry["_entry"].iloc[0] is not None:
-            state = json.loads(entry["_entry"].iloc[0])
-        out, exit_state = fold(rows.drop(columns=[CHUNK_COL]), state)
-        out = out[out_cols].copy()
-        out[EXIT_COL] = None
-        out[CHUNK_COL] = rows[CHUNK_COL].iloc[0]
-        marker = {c: [None] for c in out_cols}
-        marker[key] = [rows[key].iloc[0]]
-        marker[EXIT_COL] = [json.dumps(exit_state) if exit_state is not None else "null"]
-        marker[CHUNK_COL] = [rows[CHUNK_COL].iloc[0]]
-        return pd.concat([out, pd.DataFrame(marker)], ignore_index=True)
+    ``walk(rows, state)`` gets tuples of the columns ``reads``, times in microseconds, and the
+    state before them (None at first). It returns one result per row and the state after them,
+    which has to be JSON-serialisable. The results become the column ``result``; without one
+    they tell which rows stay. ``columns`` are those of the output.
+    """
+    walk: Callable[[Iterable[tuple], dict | None], tuple[list, dict | None]]
+    order: list[str]
+    reads: list[str]
+    columns: list[str]
+    result: str | None = None
+
+    def __call__(self, pdf: pd.DataFrame, entry: dict | None) -> tuple[pd.DataFrame, dict | None]:
+        """The fold over one frame of rows of a single key, in any order."""
+        pdf = pdf.sort_values(self.order, kind="mergesort")
+        values = [pdf[c].to_numpy(dtype="datetime64[us]").astype("int64") if pdf[c].dtype.kind == "M" else pdf[c]
+                  for c in self.reads]
+        results, state = self.walk(zip(*(v.tolist() for v in values)), entry)
+        out = pdf.loc[results] if self.result is None else pdf.assign(**{self.result: results})
+        return out[self.columns], state
+
+
+def _values(column: pa.Array) -> list:
+    if pa.types.is_timestamp(column.type):
+        column = column.cast(pa.int64()).fill_null(NO_TIME)
+    return column.to_pylist()
+
+
+def _runner(fold: OrderedFold, key: str, schema: pa.Schema):
+    """Folds sorted chunks, many in one Arrow batch, so that a key costs no call of its own.
+    After a chunk's rows comes one with the state it ends with and the values of its first row."""
+    def exits(ended: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist(
+            [{key: k, CHUNK_COL: chunk, FIRST_COL: dict(zip(fold.reads, first)), EXIT_COL: json.dumps(state)}
+             for (k, chunk), first, state in ended], schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = first = state = None
+        for batch in batches:
+            columns, results, ended, start = [_values(batch[c]) for c in fold.reads], [], [], 0
+            for chunk, rows in groupby(zip(batch[key].to_pylist(), batch[CHUNK_COL].to_pylist())):
+                end = start + sum(1 for _ in rows)
+                if chunk != current:
+                    if current is not None:
+                        ended.append((current, first, state))
+                    entry = batch[ENTRY_COL][start].as_py()
+                    current, first, state = chunk, [c[start] for c in columns], json.loads(entry) if entry else None
+                folded, state = fold.walk(zip(*(c[start:end] for c in columns)), state)
+                results += folded
+                start = end
+            made = {fold.result: results} if fold.result else {}
+            out = pa.RecordBatch.from_arrays(
+                [pa.array(made[f.name], f.type) if f.name in made else
+                 pa.nulls(len(results), f.type) if f.name in (EXIT_COL, FIRST_COL) else batch[f.name]
+                 for f in schema], schema=schema)
+            yield out if fold.result else out.filter(pa.array(results, pa.bool_()))
+            if ended:
+                yield exits(ended)
+        if current is not None:
+            yield exits([(current, first, state)])
     return run
 
 
@@ -82,7 +132,7 @@ def _epoch_seconds(ts: str) -> F.Column:
     return F.timestamp_diff("SECOND", epoch, F.col(ts))
 
 
-def chunked_fold(rows: DataFrame, key: str, ts: str, fold: Fold,
+def chunked_fold(rows: DataFrame, key: str, ts: str, fold: OrderedFold,
                  out_schema: StructType,
                  entry_matters: Callable[[F.Column, F.Column], F.Column] | None = None,
                  target_rows: int = 200_000, order: list[str] | None = None) -> DataFrame:
@@ -91,13 +141,11 @@ def chunked_fold(rows: DataFrame, key: str, ts: str, fold: Fold,
     The slice length comes from :func:`chunk_seconds`, so a key holding a large
     share of the rows is cut into many slices while light data uses few.
 
-    ``fold(pdf, entry_state)`` gets one chunk's rows (unsorted) and the state
-    the chunk starts from (None for the key's initial state) and returns its
-    output rows (``out_schema``) and the state it ends with (JSON-serialisable).
+    A chunk's rows are sorted by ``order``, by default the fold's own.
     ``entry_matters(entry_json, first_row)``, when given, tells whether an entry
     state can change a chunk's result, from the chunk's first row (a struct of the
-    input columns, first by ``order``, default ``[ts]``); entries that cannot
-    are treated as the initial state, so such chunks are not folded again.
+    columns the fold reads); entries that cannot are treated as the initial state,
+    so such chunks are not folded again.
     Each pass is written once under the shared checkpoint folder.
     """
     spark = rows.sparkSession
@@ -106,50 +154,40 @@ def chunked_fold(rows: DataFrame, key: str, ts: str, fold: Fold,
     data = rows.withColumn(CHUNK_COL, F.floor(_epoch_seconds(ts) / length))
     full_schema = StructType(out_schema.fields + [
         StructField(EXIT_COL, StringType()),
-        StructField(CHUNK_COL, data.schema[CHUNK_COL].dataType)])
-    run = _runner(fold, out_schema, key)
+        StructField(CHUNK_COL, data.schema[CHUNK_COL].dataType),
+        StructField(FIRST_COL, rows.select(F.struct(*fold.reads)).schema[0].dataType)])
+    run = _runner(fold, key, spark.createDataFrame([], full_schema).toArrow().schema)
     key_type = data.schema[key].dataType.simpleString()
-    used = spark.createDataFrame([], f"{key} {key_type}, {CHUNK_COL} bigint, _entry string")
-    todo, todo_entries, done = data, used, None
+    used = spark.createDataFrame([], f"{key} {key_type}, {CHUNK_COL} bigint, {ENTRY_COL} string")
+    todo, changed, done = data.withColumn(ENTRY_COL, F.lit(None).cast("string")), None, None
     parallelism = max(spark.sparkContext.defaultParallelism,
                       int(spark.conf.get("spark.sql.shuffle.partitions")))
-    firsts = None
-    if entry_matters is not None:
-        first_by = F.struct(*[F.col(c) for c in (order or [ts])])
-        firsts = data.groupBy(key, CHUNK_COL).agg(
-            F.min_by(F.struct(*[F.col(c) for c in rows.columns]), first_by).alias("_first"))
     n_pass = 0
     while True:
         # Terminates: every pass fixes at least the earliest chunk still wrong.
         n_pass += 1
         started = time.perf_counter()
-        # An explicit hash repartition on the group keys: the cogroup reuses it, and
-        # adaptive execution does not merge it into one task when the data is small
-        # but the per-group Python work is not.
-        part = (todo.repartition(parallelism, key, CHUNK_COL).groupBy(key, CHUNK_COL)
-                .cogroup(todo_entries.groupBy(key, CHUNK_COL))
-                .applyInPandas(run, full_schema))
-        done = part if done is None else _match(done, part, key, "left_anti").unionByName(part)
+        # The number of partitions is given, so adaptive execution does not merge them into
+        # one task when the data is small but the per-row Python work is not.
+        part = (todo.repartition(parallelism, key, CHUNK_COL)
+                .sortWithinPartitions(key, CHUNK_COL, *(order or fold.order))
+                .mapInArrow(run, full_schema))
+        done = part if done is None else _match(done, changed, key, "left_anti").unionByName(part)
         done = materialize(done, "chunked-fold")
         folded = time.perf_counter()
-        exits = done.filter(F.col(EXIT_COL).isNotNull()).select(key, CHUNK_COL, EXIT_COL)
+        exits = done.filter(F.col(EXIT_COL).isNotNull())
         prev_exit = F.lag(EXIT_COL).over(Window.partitionBy(key).orderBy(CHUNK_COL))
-        implied = exits.select(key, CHUNK_COL,
-                               F.when(prev_exit != "null", prev_exit).alias("_entry"))
-        if firsts is not None:
-            fa, fb = implied.alias("_i"), firsts.alias("_f")
-            on = (F.col(f"_i.{key}").eqNullSafe(F.col(f"_f.{key}"))
-                  & F.col(f"_i.{CHUNK_COL}").eqNullSafe(F.col(f"_f.{CHUNK_COL}")))
-            implied = fa.join(fb, on, "left").select(
-                F.col(f"_i.{key}").alias(key), F.col(f"_i.{CHUNK_COL}").alias(CHUNK_COL),
-                F.when(entry_matters(F.col("_i._entry"), F.col("_f._first")),
-                       F.col("_i._entry")).alias("_entry"))
-        known = used.select(key, CHUNK_COL, F.col("_entry").alias("_used"))
+        implied = exits.select(key, CHUNK_COL, FIRST_COL,
+                               F.when(prev_exit != "null", prev_exit).alias(ENTRY_COL))
+        if entry_matters is not None:
+            implied = implied.withColumn(
+                ENTRY_COL, F.when(entry_matters(F.col(ENTRY_COL), F.col(FIRST_COL)), F.col(ENTRY_COL)))
+        known = used.select(key, CHUNK_COL, F.col(ENTRY_COL).alias("_used"))
         cond = (implied[key].eqNullSafe(known[key])
                 & implied[CHUNK_COL].eqNullSafe(known[CHUNK_COL]))
         changed = (implied.join(known, cond, "left")
-                   .filter(~implied["_entry"].eqNullSafe(known["_used"]))
-                   .select(implied[key], implied[CHUNK_COL], implied["_entry"]))
+                   .filter(~implied[ENTRY_COL].eqNullSafe(known["_used"]))
+                   .select(implied[key], implied[CHUNK_COL], implied[ENTRY_COL]))
         changed = materialize(changed, "chunked-fold-entries")
         n_changed = changed.count()
         LOG.info("chunked fold over %s: pass %d folded in %.2fs, checked in %.2fs, "
@@ -159,6 +197,7 @@ def chunked_fold(rows: DataFrame, key: str, ts: str, fold: Fold,
             break
         used = materialize(_match(used, changed, key, "left_anti").unionByName(changed),
                            "chunked-fold-entries")
-        todo = _match(data, changed, key, "left_semi")
-        todo_entries = changed
-    return done.filter(F.col(EXIT_COL).isNull()).drop(EXIT_COL, CHUNK_COL)
+        d, e = data.alias("_d"), changed.alias("_e")
+        todo = d.join(e, F.col(f"_d.{key}").eqNullSafe(F.col(f"_e.{key}"))
+                      & F.col(f"_d.{CHUNK_COL}").eqNullSafe(F.col(f"_e.{CHUNK_COL}"))).select("_d.*", f"_e.{ENTRY_COL}")
+    return done.filter(F.col(EXIT_COL).isNull()).select(*out_schema.fieldNames())

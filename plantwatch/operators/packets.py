@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from plantwatch.functions import c_to_f, round_half_up
 from plantwatch.functions.packets import (
     estimate_co2, estimate_humidity, light_from_clear, magnitude, mic_rms_to_dba, pressure_hpa,
 )
-from plantwatch.operators.chunked import chunked_fold
+from plantwatch.operators.chunked import OrderedFold, chunked_fold
 from plantwatch.operators.parallel import spread_for_cpu
 
 NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
@@ -37,13 +39,18 @@ def _present(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "variant").isNotNull()
 
 
+def _computed(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """``df`` with a column that is computed once a row. A plain column would be computed
+    again for each of the columns and filters that use it."""
+    return df.withColumn(name, F.explode(F.array(value)))
+
+
 def classify_lines(packets: DataFrame) -> DataFrame:
     """Parse each line once and label it: layout A, layout B or a drop reason."""
     line = F.trim(F.col("line"))
     parsed = F.when(line.startswith("{") & ~line.contains('"err"') & ~line.contains('"status"'),
                     parse_whole_json(line))
-    # A plain column would be parsed again for each of the fields taken from it.
-    df = spread_for_cpu(packets).withColumn("_v", F.explode(F.array(parsed)))
+    df = _computed(spread_for_cpu(packets), "_v", parsed)
     v = F.col("_v")
     is_a = (F.schema_of_variant(F.try_variant_get(v, "$.temp_c", "variant")).rlike(NUMERIC)
             & (_present(v, "$.ts_ms") | _present(v, "$.accel")))
@@ -53,42 +60,36 @@ def classify_lines(packets: DataFrame) -> DataFrame:
               .when(line.contains('"err"'), "error_line")
               .when(line.contains('"status"'), "status_line")
               .when(v.isNull(), "malformed_json")
-              .when(is_a, F.lit(None))
-              .when(is_b, F.lit(None))
-              .otherwise("unknown_layout"))
-    layout = F.when(reason.isNull(), F.when(is_a, "A").otherwise("B"))
-    return df.withColumn("drop_reason", reason).withColumn("layout", layout)
+              .when(F.col("layout").isNull(), "unknown_layout"))
+    return (_computed(df, "layout", F.when(is_a, "A").when(is_b, "B"))
+            .withColumn("drop_reason", reason))
 
 
-def _decode_a(v: Column) -> dict[str, Column]:
-    t = _num(v, "$.temp_c")
-    p = pressure_hpa(_num(v, "$.pressure_hPa"))
-    mic = _num(v, "$.mic_rms")
-    return {
-        "temperature_f": c_to_f(t),
-        "humidity_pct": estimate_humidity(t, p),
-        "co2_ppm": estimate_co2(mic),
-        "mic_rms": mic,
-        "light_lux": light_from_clear(_num(v, "$.color.c")),
-        "pressure_hpa": p,
-        "vibration_ms2": magnitude(_num(v, "$.accel.x"), _num(v, "$.accel.y"),
-                                   _num(v, "$.accel.z")),
-        "magnetic_ut": round_half_up(_num(v, "$.mag.mag_uT"), 1),
-        "noise_dba": F.lit(None).cast("double"),
-    }
+# Where the numbers of a line stand, by layout.
+PATHS_A = {"temp_c": "$.temp_c", "pressure": "$.pressure_hPa", "mic": "$.mic_rms", "clear": "$.color.c",
+           "x": "$.accel.x", "y": "$.accel.y", "z": "$.accel.z", "magnetic": "$.mag.mag_uT"}
+PATHS_B = {"temperature_f": "$.metrics.temperature", "humidity_pct": "$.metrics.humidity",
+           "co2_ppm": "$.metrics.airQuality", "light_lux": "$.metrics.lighting",
+           "pressure_hpa": "$.metrics.pressure", "vibration_ms2": "$.metrics.vibration",
+           "magnetic_ut": "$.metrics.magnetic_uT", "noise_dba": "$.metrics.noise"}
 
 
-def _decode_b(v: Column) -> dict[str, Column]:
+def _numbers(v: Column, paths: dict[str, str]) -> Column:
+    return F.struct(*[_num(v, path).alias(name) for name, path in paths.items()])
+
+
+def _decode_a(n: Column) -> dict[str, Column]:
+    p = pressure_hpa(n["pressure"])
     return {
-        "temperature_f": _num(v, "$.metrics.temperature"),
-        "humidity_pct": _num(v, "$.metrics.humidity"),
-        "co2_ppm": _num(v, "$.metrics.airQuality"),
-        "mic_rms": F.lit(None).cast("double"),
-        "light_lux": _num(v, "$.metrics.lighting"),
-        "pressure_hpa": _num(v, "$.metrics.pressure"),
-        "vibration_ms2": _num(v, "$.metrics.vibration"),
-        "magnetic_ut": _num(v, "$.metrics.magnetic_uT"),
-        "noise_dba": _num(v, "$.metrics.noise"),
+        "temperature_f": c_to_f(n["temp_c"]),
+        "humidity_pct": estimate_humidity(n["temp_c"], p),
+        "co2_ppm": estimate_co2(n["mic"]),
+        "mic_rms": n["mic"],
+        "light_lux": light_from_clear(n["clear"]),
+        "pressure_hpa": p,
+        "vibration_ms2": magnitude(n["x"], n["y"], n["z"]),
+        "magnetic_ut": round_half_up(n["magnetic"], 1),
+        "noise_dba": F.lit(None).cast("double"),
     }
 
 
@@ -96,11 +97,12 @@ def decode_lines(packets: DataFrame) -> DataFrame:
     """Kept lines as typed rows, with the line text, API fields and metric presence
     flags that the bridge and the API intake need."""
     df = classify_lines(packets).filter(F.col("drop_reason").isNull())
-    v = F.col("_v")
-    a, b = _decode_a(v), _decode_b(v)
-    is_a = F.col("layout") == "A"
+    v, is_a = F.col("_v"), F.col("layout") == "A"
+    df = _computed(df, "_n", F.struct(F.when(is_a, _numbers(v, PATHS_A)).alias("a"),
+                                      F.when(~is_a, _numbers(v, PATHS_B)).alias("b")))
+    a, b = _decode_a(F.col("_n.a")), F.col("_n.b")
     cols = [F.col(c) for c in ("device_id", "factory_id", "received_at", "layout", "line")]
-    cols += [F.when(is_a, a[k]).otherwise(b[k]).alias(k) for k in a]
+    cols += [F.when(is_a, a[k]).otherwise(b[k] if k in PATHS_B else F.lit(None)).alias(k) for k in a]
     cols += [F.when(is_a, F.lit(None)).otherwise(F.try_variant_get(v, "$.deviceId", "string"))
              .alias("api_device_id"),
              F.when(is_a, F.lit(None)).otherwise(F.try_variant_get(v, "$.companyId", "string"))
@@ -214,27 +216,27 @@ def _plain(v):
     return None if v is None or (isinstance(v, float) and v != v) else float(v)
 
 
-def forward_fold(pdf: pd.DataFrame, entry: dict | None):
+def _forward(rows: Iterable[tuple], state: dict | None) -> tuple[list[bool], dict | None]:
     """Throttle on the last passed time, then drop packets similar to the last
     forwarded one. State = (last pass time, compared values of the last sent packet)."""
-    pdf = pdf.sort_values(["received_at", "line"], kind="mergesort")
-    times = pdf["received_at"].to_numpy(dtype="datetime64[us]").astype("int64")
-    compared = zip(*(pdf[c].tolist() for c in COMPARED))
-    last_pass = entry["last_pass"] if entry else None
-    last_sent = entry["last_sent"] if entry else None
+    last_pass = state["last_pass"] if state else None
+    last_sent = state["last_sent"] if state else None
     keep = []
-    for t, values in zip(times, compared):
-        if last_pass is not None and int(t) - last_pass < THROTTLE_MS * 1000:
+    for t, *values in rows:
+        if last_pass is not None and t - last_pass < THROTTLE_MS * 1000:
             keep.append(False)
             continue
-        last_pass, rec = int(t), dict(zip(COMPARED, values))
+        last_pass, rec = t, dict(zip(COMPARED, values))
         if last_sent is not None and _similar(rec, last_sent):
             keep.append(False)
             continue
         last_sent = {c: _plain(rec[c]) for c in COMPARED}
         keep.append(True)
-    state = None if last_pass is None else {"last_pass": last_pass, "last_sent": last_sent}
-    return pdf.loc[keep, FORWARD_COLUMNS], state
+    return keep, None if last_pass is None else {"last_pass": last_pass, "last_sent": last_sent}
+
+
+forward_fold = OrderedFold(_forward, order=["received_at", "line"], reads=["received_at", *COMPARED],
+                           columns=FORWARD_COLUMNS)
 
 
 def forward_packets(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -253,7 +255,7 @@ def dedupe_similar_packets(smoothed: DataFrame) -> DataFrame:
     """
     a = smoothed.select(*FORWARD_COLUMNS, "line")
     return chunked_fold(a, "device_id", "received_at", forward_fold, FORWARD_STRUCT,
-                        entry_matters=forward_entry_matters, order=["received_at", "line"])
+                        entry_matters=forward_entry_matters)
 
 
 def forward_entry_matters(entry: Column, first: Column) -> Column:

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from plantwatch.functions import round_half_up, week_label
 from plantwatch.functions.timeparts import ntz_literal
-from plantwatch.operators.chunked import chunked_fold
+from plantwatch.operators.chunked import OrderedFold, chunked_fold
 
 # Daily payout tiers on the average compliance score: (lowest score, type, USD).
 DAILY_REWARD_TIERS = [(95, "CERTIFICATION", 500.0), (85, "INSURANCE_DISCOUNT", 200.0),
@@ -51,23 +51,20 @@ COOLDOWN_SCHEMA = StructType([StructField("score_id", LongType()),
                               StructField("granted", BooleanType())])
 
 
-def cooldown_fold(cooldown_us: int):
+def cooldown_fold(cooldown_us: int) -> OrderedFold:
     """Grant a safe score when strictly more than the cooldown has passed since the
     last grant; state = time of the last grant (microseconds)."""
-    def fold(pdf: pd.DataFrame, entry: dict | None):
-        pdf = pdf.sort_values(["created_at", "score_id"], kind="mergesort")
-        times = pdf["created_at"].to_numpy(dtype="datetime64[us]").astype("int64")
-        last = entry["last"] if entry else None
+    def walk(rows: Iterable[tuple], state: dict | None) -> tuple[list[bool], dict | None]:
+        last = state["last"] if state else None
         granted = []
-        for t in times:
-            ok = last is None or (int(t) - last) > cooldown_us
+        for t, in rows:
+            ok = last is None or t - last > cooldown_us
             granted.append(ok)
             if ok:
-                last = int(t)
-        out = pd.DataFrame({"score_id": pdf["score_id"].to_numpy(),
-                            "factory_id": pdf["factory_id"].to_numpy(), "granted": granted})
-        return out, ({"last": last} if last is not None else None)
-    return fold
+                last = t
+        return granted, ({"last": last} if last is not None else None)
+    return OrderedFold(walk, order=["created_at", "score_id"], reads=["created_at"],
+                       columns=COOLDOWN_SCHEMA.fieldNames(), result="granted")
 
 
 def cooldown_entry_matters(cooldown_us: int):

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Iterable
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, StopWordsRemover
@@ -12,7 +13,7 @@ from pyspark.sql.types import (
     DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType,
 )
 
-from plantwatch.operators.chunked import chunked_fold
+from plantwatch.operators.chunked import OrderedFold, chunked_fold
 
 # Moderation categories in reporting order, with the default flag threshold.
 CATEGORIES = ["toxic", "severe_toxic", "obscene", "threat", "insult", "identity_hate"]
@@ -109,25 +110,22 @@ MORALE_SCHEMA = StructType([StructField("report_id", LongType()),
                             StructField("morale", DoubleType())])
 
 
-def morale_fold(pdf: pd.DataFrame, entry: dict | None):
+def _morale(rows: Iterable[tuple], state: dict | None) -> tuple[list[float], dict | None]:
     """Morale after each report; state = (morale, time of the previous report)."""
-    pdf = pdf.sort_values(["submitted_at", "report_id"], kind="mergesort")
-    times = pdf["submitted_at"].to_numpy(dtype="datetime64[us]").astype("int64")
-    abusive = pdf["is_abusive"].to_numpy()
-    sev = pdf["severity"].to_numpy(dtype="float64")
-    m = entry["m"] if entry else MORALE_START
-    prev = entry["prev"] if entry else None
+    m = state["m"] if state else MORALE_START
+    prev = state["prev"] if state else None
     out = []
-    for t, a, s in zip(times, abusive, sev):
+    for t, abusive, severity in rows:
         if prev is not None and m < MORALE_START:
-            m = min(MORALE_START, m + float((int(t) - prev) // 1_000_000))
-        m = max(0.0, m - 40.0 * s) if a else min(100.0, m + 5.0)
+            m = min(MORALE_START, m + float((t - prev) // 1_000_000))
+        m = max(0.0, m - 40.0 * severity) if abusive else min(100.0, m + 5.0)
         out.append(m)
-        prev = int(t)
-    frame = pd.DataFrame({"report_id": pdf["report_id"].to_numpy(),
-                          "factory_id": pdf["factory_id"].to_numpy(),
-                          "submitted_at": pdf["submitted_at"].to_numpy(), "morale": out})
-    return frame, ({"m": m, "prev": prev} if prev is not None else None)
+        prev = t
+    return out, ({"m": m, "prev": prev} if prev is not None else None)
+
+
+morale_fold = OrderedFold(_morale, order=["submitted_at", "report_id"], reads=["submitted_at", "is_abusive", "severity"],
+                          columns=MORALE_SCHEMA.fieldNames(), result="morale")
 
 
 def worker_morale(moderated: DataFrame) -> DataFrame:
@@ -140,7 +138,7 @@ def worker_morale(moderated: DataFrame) -> DataFrame:
     rows = (moderated.filter(F.col("is_abusive").isNotNull())
             .select("report_id", "factory_id", "submitted_at", "is_abusive", "severity"))
     return chunked_fold(rows, "factory_id", "submitted_at", morale_fold, MORALE_SCHEMA,
-                        entry_matters=morale_entry_matters, order=["submitted_at", "report_id"])
+                        entry_matters=morale_entry_matters)
 
 
 def morale_entry_matters(entry: F.Column, first: F.Column) -> F.Column:

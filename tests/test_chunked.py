@@ -133,3 +133,17 @@ def test_tiny_chunks_on_real_data_match_sequential(spark):
 def test_quiet_keys_are_not_cut_into_weeks(spark):
     rows = [(i, "F", dt.datetime(2025, 1, 6) + dt.timedelta(days=i)) for i in range(50)]
     assert chunked.chunk_seconds(_scores(spark, rows), "factory_id", "created_at", 200_000) > 50 * 86_400
+
+
+def test_many_keys_are_folded_in_one_batch(spark):
+    start = dt.datetime(2025, 1, 6)
+    rows = [(10 * k + i, f"F{k:03}", start + dt.timedelta(minutes=40 * i)) for k in range(300) for i in range(4)]
+    data = _scores(spark, rows).selectExpr("*", "0L AS _chunk", "CAST(NULL AS string) AS _entry")
+    out = data.limit(0).selectExpr("score_id", "factory_id", "true AS granted", "'' AS _exit", "0L AS _chunk",
+                                   "struct(created_at) AS _first").toArrow().schema
+    fold = chunked._runner(rewards.cooldown_fold(3_600_000_000), "factory_id", out)
+    batches = list(fold(data.toArrow().combine_chunks().to_batches()))
+    assert len(batches) <= 3
+    got = [r for b in batches for r in b.to_pylist() if r["_exit"] is None]
+    assert [r["granted"] for r in got] == [True, False, True, False] * 300
+    assert sum(r["_exit"] is not None for b in batches for r in b.to_pylist()) == 300

@@ -142,3 +142,11 @@ def test_each_line_is_parsed_once(spark):
     plan = pk.decode_lines(df)._jdf.queryExecution().optimizedPlan().toString()
     # Strict parsing names the parser three times; more means that fields parse the line again.
     assert 1 <= plan.count("parseJson") <= 3
+
+
+def test_each_number_is_read_once(spark):
+    df = spark.createDataFrame(_packet_rows(),
+                               "device_id string, factory_id string, received_at timestamp_ntz, line string")
+    plan = pk.decode_lines(df)._jdf.queryExecution().optimizedPlan().toString()
+    # Once for its type and once for its value.
+    assert plan.count("$.mic_rms") == plan.count("$.pressure_hPa") == 2
