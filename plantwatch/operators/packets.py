@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampNTZType
 
-from plantwatch.functions.parsing import parse_whole_json
+from plantwatch.functions.parsing import parse_as_item, whole_item
 from plantwatch.functions import c_to_f, round_half_up
 from plantwatch.functions.packets import (
     estimate_co2, estimate_humidity, light_from_clear, magnitude, mic_rms_to_dba, pressure_hpa,
@@ -45,12 +45,18 @@ def _computed(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.withColumn(name, F.explode(F.array(value)))
 
 
+def _read_apart(df: DataFrame, name: str, source: str, read: Callable[[Column], Column]) -> DataFrame:
+    """``df`` with ``read`` of the column ``source``, computed once a row in a function of its own.
+    Many JSON fields read in place make the generated method so long that the JVM never compiles it."""
+    return df.withColumn(name, F.explode(F.transform(F.array(source), read)))
+
+
 def classify_lines(packets: DataFrame) -> DataFrame:
     """Parse each line once and label it: layout A, layout B or a drop reason."""
     line = F.trim(F.col("line"))
-    parsed = F.when(line.startswith("{") & ~line.contains('"err"') & ~line.contains('"status"'),
-                    parse_whole_json(line))
-    df = _computed(spread_for_cpu(packets), "_v", parsed)
+    parsed = F.when(line.startswith("{") & ~line.contains('"err"') & ~line.contains('"status"'), parse_as_item(line))
+    df = _computed(spread_for_cpu(packets), "_item", parsed)
+    df = _computed(df, "_v", whole_item(line, F.col("_item"))).drop("_item")
     v = F.col("_v")
     is_a = (F.schema_of_variant(F.try_variant_get(v, "$.temp_c", "variant")).rlike(NUMERIC)
             & (_present(v, "$.ts_ms") | _present(v, "$.accel")))
@@ -78,6 +84,15 @@ def _numbers(v: Column, paths: dict[str, str]) -> Column:
     return F.struct(*[_num(v, path).alias(name) for name, path in paths.items()])
 
 
+def _api_fields(v: Column) -> Column:
+    """Who sent an API-shaped line, and which metrics it carries."""
+    filled = F.schema_of_variant(F.try_variant_get(v, "$.metrics", "variant")) != "OBJECT<>"
+    return F.struct(F.try_variant_get(v, "$.deviceId", "string").alias("api_device_id"),
+                    F.try_variant_get(v, "$.companyId", "string").alias("api_company_id"),
+                    (_present(v, "$.metrics") & filled).alias("has_metrics"),
+                    *[_present(v, f"$.metrics.{m}").alias(f"has_{m}") for m in API_METRICS])
+
+
 def _decode_a(n: Column) -> dict[str, Column]:
     p = pressure_hpa(n["pressure"])
     return {
@@ -97,20 +112,17 @@ def decode_lines(packets: DataFrame) -> DataFrame:
     """Kept lines as typed rows, with the line text, API fields and metric presence
     flags that the bridge and the API intake need."""
     df = classify_lines(packets).filter(F.col("drop_reason").isNull())
-    v, is_a = F.col("_v"), F.col("layout") == "A"
-    df = _computed(df, "_n", F.struct(F.when(is_a, _numbers(v, PATHS_A)).alias("a"),
-                                      F.when(~is_a, _numbers(v, PATHS_B)).alias("b")))
-    a, b = _decode_a(F.col("_n.a")), F.col("_n.b")
+    is_a = F.col("layout") == "A"
+    df = df.withColumns({"_va": F.when(is_a, F.col("_v")), "_vb": F.when(~is_a, F.col("_v"))})
+    df = _read_apart(df, "_a", "_va", lambda v: F.when(v.isNotNull(), _numbers(v, PATHS_A)))
+    df = _read_apart(df, "_b", "_vb", lambda v: F.when(v.isNotNull(), F.struct(
+        _numbers(v, PATHS_B).alias("n"), _api_fields(v).alias("api"))))
+    a, b = _decode_a(F.col("_a")), F.col("_b.n")
     cols = [F.col(c) for c in ("device_id", "factory_id", "received_at", "layout", "line")]
     cols += [F.when(is_a, a[k]).otherwise(b[k] if k in PATHS_B else F.lit(None)).alias(k) for k in a]
-    cols += [F.when(is_a, F.lit(None)).otherwise(F.try_variant_get(v, "$.deviceId", "string"))
-             .alias("api_device_id"),
-             F.when(is_a, F.lit(None)).otherwise(F.try_variant_get(v, "$.companyId", "string"))
-             .alias("api_company_id"),
-             F.when(is_a, F.lit(True)).otherwise(_present(v, "$.metrics") & (F.schema_of_variant(
-                 F.try_variant_get(v, "$.metrics", "variant")) != "OBJECT<>")).alias("has_metrics")]
-    cols += [F.when(is_a, F.lit(True)).otherwise(_present(v, f"$.metrics.{m}"))
-             .alias(f"has_{m}") for m in API_METRICS]
+    cols += [F.col(f"_b.api.{c}") for c in ("api_device_id", "api_company_id")]
+    cols += [F.when(is_a, F.lit(True)).otherwise(F.col(f"_b.api.{c}")).alias(c)
+             for c in ("has_metrics", *[f"has_{m}" for m in API_METRICS])]
     return df.select(*cols)
 
 

@@ -150,3 +150,12 @@ def test_each_number_is_read_once(spark):
     plan = pk.decode_lines(df)._jdf.queryExecution().optimizedPlan().toString()
     # Once for its type and once for its value.
     assert plan.count("$.mic_rms") == plan.count("$.pressure_hPa") == 2
+
+
+def test_fields_of_a_line_are_read_in_a_function_of_their_own(spark):
+    df = spark.createDataFrame(_packet_rows(),
+                               "device_id string, factory_id string, received_at timestamp_ntz, line string")
+    plan = pk.decode_lines(df)._jdf.queryExecution().optimizedPlan().toString()
+    in_place = [part for part in plan.splitlines() if "$.mic_rms" in part and "lambdafunction" not in part]
+    assert "$.mic_rms" in plan and not in_place
+    assert plan.count("parseJson") == 2  # the line, and once more as a field if it could close an array
