@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame
 
 
 def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Round-robin a small input over the cluster before CPU-heavy per-row work.
+    """Deal rows evenly over the cluster before CPU-heavy per-row work.
 
-    Large inputs arrive in many splits and are returned unchanged; an input with
-    fewer partitions than the default parallelism (one small file, one row group)
-    would otherwise run the whole parse in a single task.
+    The number of splits doesn't tell how rows lie in them: a file has no more splits with
+    rows than it has row groups, and one group can hold a million rows. So rows are always
+    dealt anew, into as many tasks as there are splits, rounded up to keep every core busy.
     """
     if df.isStreaming:
         return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(-(-max(df.rdd.getNumPartitions(), 1) // cores) * cores)
