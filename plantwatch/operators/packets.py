@@ -207,44 +207,41 @@ FORWARD_SCHEMA = ("device_id string, factory_id string, received_at timestamp_nt
                   "magnetic_ut double")
 
 
-def _similar(a: dict, b: dict) -> bool:
-    for col, tol in SIMILAR.items():
-        x = a[col] if a[col] == a[col] and a[col] is not None else 0.0
-        y = b[col] if b[col] == b[col] and b[col] is not None else 0.0
-        if abs(x - y) > tol:
-            return False
-    ma, mb = a["magnetic_ut"], b["magnetic_ut"]
-    a_none = ma is None or ma != ma
-    b_none = mb is None or mb != mb
-    if a_none or b_none:
-        return a_none and b_none
-    return abs(ma - mb) <= SIMILAR_MAGNETIC
-
-
 COMPARED = list(SIMILAR) + ["magnetic_ut"]
+TOLERANCES = list(SIMILAR.values())
 
 
 def _plain(v):
-    return None if v is None or (isinstance(v, float) and v != v) else float(v)
+    return None if v is None or v != v else float(v)
+
+
+def _similar(a: list, b: list) -> bool:
+    """Whether two packets, given by their plain ``COMPARED`` values, differ in no value by more than allowed."""
+    for x, y, tolerance in zip(a, b, TOLERANCES):
+        if abs((x or 0.0) - (y or 0.0)) > tolerance:
+            return False
+    if a[-1] is None or b[-1] is None:
+        return a[-1] is b[-1]
+    return abs(a[-1] - b[-1]) <= SIMILAR_MAGNETIC
 
 
 def _forward(rows: Iterable[tuple], state: dict | None) -> tuple[list[bool], dict | None]:
     """Throttle on the last passed time, then drop packets similar to the last
     forwarded one. State = (last pass time, compared values of the last sent packet)."""
     last_pass = state["last_pass"] if state else None
-    last_sent = state["last_sent"] if state else None
+    last_sent = [state["last_sent"][c] for c in COMPARED] if state and state["last_sent"] else None
     keep = []
-    for t, *values in rows:
-        if last_pass is not None and t - last_pass < THROTTLE_MS * 1000:
-            keep.append(False)
-            continue
-        last_pass, rec = t, dict(zip(COMPARED, values))
-        if last_sent is not None and _similar(rec, last_sent):
+    for row in rows:
+        if last_pass is not None and row[0] - last_pass < THROTTLE_MS * 1000:
             keep.append(False)
             continue
-        last_sent = {c: _plain(rec[c]) for c in COMPARED}
-        keep.append(True)
-    return keep, None if last_pass is None else {"last_pass": last_pass, "last_sent": last_sent}
+        last_pass, values = row[0], [_plain(v) for v in row[1:]]
+        new = last_sent is None or not _similar(values, last_sent)
+        if new:
+            last_sent = values
+        keep.append(new)
+    sent = None if last_sent is None else dict(zip(COMPARED, last_sent))
+    return keep, None if last_pass is None else {"last_pass": last_pass, "last_sent": sent}
 
 
 forward_fold = OrderedFold(_forward, order=["received_at", "line"], reads=["received_at", *COMPARED],

@@ -159,3 +159,11 @@ def test_fields_of_a_line_are_read_in_a_function_of_their_own(spark):
     in_place = [part for part in plan.splitlines() if "$.mic_rms" in part and "lambdafunction" not in part]
     assert "$.mic_rms" in plan and not in_place
     assert plan.count("parseJson") == 2  # the line, and once more as a field if it could close an array
+
+
+def test_packets_are_compared_by_plain_values():
+    sent = [72.0, 40.0, 50.0, 100.0, 1000.0, None, 40.0]
+    assert pk._similar([73.0, 42.0, 48.0, 120.0, 995.0, 0.1, 45.0], sent)
+    assert not pk._similar([73.1, 40.0, 50.0, 100.0, 1000.0, None, 40.0], sent)
+    assert not pk._similar([72.0, 40.0, 50.0, 100.0, 1000.0, None, None], sent)  # one has no magnetic field
+    assert pk._similar([*sent[:-1], None], [*sent[:-1], None])
