@@ -18,7 +18,6 @@ import logging
 import time
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -65,9 +64,18 @@ class OrderedFold:
 def _values(column: pa.Array) -> list:
     if pa.types.is_timestamp(column.type):
         column = column.cast(pa.int64()).fill_null(NO_TIME)
+    if column.null_count == 0 and (pa.types.is_floating(column.type) or pa.types.is_integer(column.type)):
+        return column.to_numpy().tolist()  # the same numbers, several times faster
     return column.to_pylist()
 
 
+def _chunk_ends(keys: pa.Array, chunks: pa.Array) -> list[int]:
+    """Where each stretch of rows with the same key and chunk ends."""
+    keys = keys.dictionary_encode(null_encoding="encode").indices.to_numpy()
+    chunks = chunks.fill_null(NO_TIME).to_numpy()
+    return [*(np.flatnonzero((keys[1:] != keys[:-1]) | (chunks[1:] != chunks[:-1])) + 1).tolist(), len(keys)]
+
+
 def _runner(fold: OrderedFold, key: str, schema: pa.Schema):
     """Folds sorted chunks, many in one Arrow batch, so that a key costs no call of its own.
     After a chunk's rows comes one with the state it ends with and the values of its first row."""
@@ -80,8 +88,8 @@ def _runner(fold: OrderedFold, key: str, schema: pa.Schema):
         current = first = state = None
         for batch in batches:
             columns, results, ended, start = [_values(batch[c]) for c in fold.reads], [], [], 0
-            for chunk, rows in groupby(zip(batch[key].to_pylist(), batch[CHUNK_COL].to_pylist())):
-                end = start + sum(1 for _ in rows)
+            for end in _chunk_ends(batch[key], batch[CHUNK_COL]) if batch.num_rows else []:
+                chunk = batch[key][start].as_py(), batch[CHUNK_COL][start].as_py()
                 if chunk != current:
                     if current is not None:
                         ended.append((current, first, state))

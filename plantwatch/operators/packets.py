@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import reduce
+from operator import or_
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -61,19 +63,18 @@ def classify_lines(packets: DataFrame) -> DataFrame:
     is_a = (F.schema_of_variant(F.try_variant_get(v, "$.temp_c", "variant")).rlike(NUMERIC)
             & (_present(v, "$.ts_ms") | _present(v, "$.accel")))
     is_b = _present(v, "$.metrics") & _present(v, "$.deviceId") & _present(v, "$.companyId")
-    reason = (F.when(line == "", "empty")
+    reason = (F.when(v.isNotNull(), F.when(F.col("layout").isNull(), "unknown_layout"))
+              .when(line == "", "empty")
               .when(~line.startswith("{"), "not_json")
               .when(line.contains('"err"'), "error_line")
               .when(line.contains('"status"'), "status_line")
-              .when(v.isNull(), "malformed_json")
-              .when(F.col("layout").isNull(), "unknown_layout"))
+              .otherwise("malformed_json"))
     return (_computed(df, "layout", F.when(is_a, "A").when(is_b, "B"))
             .withColumn("drop_reason", reason))
 
 
-# Where the numbers of a line stand, by layout.
-PATHS_A = {"temp_c": "$.temp_c", "pressure": "$.pressure_hPa", "mic": "$.mic_rms", "clear": "$.color.c",
-           "x": "$.accel.x", "y": "$.accel.y", "z": "$.accel.z", "magnetic": "$.mag.mag_uT"}
+# Where the numbers of a line stand, by layout; those of layout A by the object that holds them.
+NUMBERS_A = {"": ["temp_c", "pressure_hPa", "mic_rms"], "color": ["c"], "accel": ["x", "y", "z"], "mag": ["mag_uT"]}
 PATHS_B = {"temperature_f": "$.metrics.temperature", "humidity_pct": "$.metrics.humidity",
            "co2_ppm": "$.metrics.airQuality", "light_lux": "$.metrics.lighting",
            "pressure_hpa": "$.metrics.pressure", "vibration_ms2": "$.metrics.vibration",
@@ -84,6 +85,24 @@ def _numbers(v: Column, paths: dict[str, str]) -> Column:
     return F.struct(*[_num(v, path).alias(name) for name, path in paths.items()])
 
 
+# How a field starts whose value is a text or a truth value, which a cast would turn into a number.
+# A space may hide one. Devices send none, and searching for a pattern takes longer than all of these.
+NOT_PLAIN = [':"', ":t", ":f", ": ", ":\t", ":\n", ":\r"]
+
+
+def _numbers_a(v: Column, plain: Column) -> Column:
+    """Numbers of a layout-A line, nested as there. A ``plain`` line has neither texts nor truth
+    values, so one cast reads all its numbers; in others each value's type is looked at first."""
+    def nested(number: Callable[[str, str], object], group: Callable[[str, list], object]) -> list:
+        return [f for held, names in NUMBERS_A.items()
+                for f in ([number("$", n) for n in names] if not held else
+                          [group(held, [number(f"$.{held}", n) for n in names])])]
+
+    types = nested(lambda at, n: f"{n}: double", lambda held, inner: f"{held}: struct<{', '.join(inner)}>")
+    each = nested(lambda at, n: _num(v, f"{at}.{n}").alias(n), lambda held, inner: F.struct(*inner).alias(held))
+    return F.when(plain, F.try_variant_get(v, "$", f"struct<{', '.join(types)}>")).otherwise(F.struct(*each))
+
+
 def _api_fields(v: Column) -> Column:
     """Who sent an API-shaped line, and which metrics it carries."""
     filled = F.schema_of_variant(F.try_variant_get(v, "$.metrics", "variant")) != "OBJECT<>"
@@ -94,16 +113,16 @@ def _api_fields(v: Column) -> Column:
 
 
 def _decode_a(n: Column) -> dict[str, Column]:
-    p = pressure_hpa(n["pressure"])
+    p, mic, accel = pressure_hpa(n["pressure_hPa"]), n["mic_rms"], n["accel"]
     return {
         "temperature_f": c_to_f(n["temp_c"]),
         "humidity_pct": estimate_humidity(n["temp_c"], p),
-        "co2_ppm": estimate_co2(n["mic"]),
-        "mic_rms": n["mic"],
-        "light_lux": light_from_clear(n["clear"]),
+        "co2_ppm": estimate_co2(mic),
+        "mic_rms": mic,
+        "light_lux": light_from_clear(n["color"]["c"]),
         "pressure_hpa": p,
-        "vibration_ms2": magnitude(n["x"], n["y"], n["z"]),
-        "magnetic_ut": round_half_up(n["magnetic"], 1),
+        "vibration_ms2": magnitude(accel["x"], accel["y"], accel["z"]),
+        "magnetic_ut": round_half_up(n["mag"]["mag_uT"], 1),
         "noise_dba": F.lit(None).cast("double"),
     }
 
@@ -113,15 +132,15 @@ def decode_lines(packets: DataFrame) -> DataFrame:
     flags that the bridge and the API intake need."""
     df = classify_lines(packets).filter(F.col("drop_reason").isNull())
     is_a = F.col("layout") == "A"
-    df = df.withColumns({"_va": F.when(is_a, F.col("_v")), "_vb": F.when(~is_a, F.col("_v"))})
-    df = _read_apart(df, "_a", "_va", lambda v: F.when(v.isNotNull(), _numbers(v, PATHS_A)))
-    df = _read_apart(df, "_b", "_vb", lambda v: F.when(v.isNotNull(), F.struct(
-        _numbers(v, PATHS_B).alias("n"), _api_fields(v).alias("api"))))
-    a, b = _decode_a(F.col("_a")), F.col("_b.n")
+    df = df.withColumn("_plain", ~reduce(or_, [F.col("line").contains(start) for start in NOT_PLAIN]))
+    df = _read_apart(df, "_f", "_v", lambda v: F.struct(
+        F.when(is_a, _numbers_a(v, F.col("_plain"))).alias("a"),
+        F.when(~is_a, F.struct(_numbers(v, PATHS_B).alias("n"), _api_fields(v).alias("api"))).alias("b")))
+    a, b = _decode_a(F.col("_f.a")), F.col("_f.b.n")
     cols = [F.col(c) for c in ("device_id", "factory_id", "received_at", "layout", "line")]
     cols += [F.when(is_a, a[k]).otherwise(b[k] if k in PATHS_B else F.lit(None)).alias(k) for k in a]
-    cols += [F.col(f"_b.api.{c}") for c in ("api_device_id", "api_company_id")]
-    cols += [F.when(is_a, F.lit(True)).otherwise(F.col(f"_b.api.{c}")).alias(c)
+    cols += [F.col(f"_f.b.api.{c}") for c in ("api_device_id", "api_company_id")]
+    cols += [F.when(is_a, F.lit(True)).otherwise(F.col(f"_f.b.api.{c}")).alias(c)
              for c in ("has_metrics", *[f"has_{m}" for m in API_METRICS])]
     return df.select(*cols)
 
@@ -211,10 +230,6 @@ COMPARED = list(SIMILAR) + ["magnetic_ut"]
 TOLERANCES = list(SIMILAR.values())
 
 
-def _plain(v):
-    return None if v is None or v != v else float(v)
-
-
 def _similar(a: list, b: list) -> bool:
     """Whether two packets, given by their plain ``COMPARED`` values, differ in no value by more than allowed."""
     for x, y, tolerance in zip(a, b, TOLERANCES):
@@ -235,7 +250,7 @@ def _forward(rows: Iterable[tuple], state: dict | None) -> tuple[list[bool], dic
         if last_pass is not None and row[0] - last_pass < THROTTLE_MS * 1000:
             keep.append(False)
             continue
-        last_pass, values = row[0], [_plain(v) for v in row[1:]]
+        last_pass, values = row[0], [None if v != v else v for v in row[1:]]
         new = last_sent is None or not _similar(values, last_sent)
         if new:
             last_sent = values

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from plantwatch.operators.clean import clean_readings
-from plantwatch.operators.compliance import HOURLY_KEYS, daily_compliance, hourly_compliance
+from plantwatch.operators.compliance import HOURLY_KEYS, MEANS, daily_compliance, hourly_compliance
 from plantwatch.session import materialize
 
 
@@ -82,6 +82,8 @@ def recent_rows(readings: DataFrame, n: int = 10) -> DataFrame:
             .limit(n))
 
 
+# Columns of the cleaned readings that the facts and the trace are made of.
+TRACED = ["reading_id", "is_valid", "factory_id", "sensor_node_id", "reading_timestamp", *[source for _, source in MEANS]]
 STAGES = "stage string, expected long, found long, result string"
 
 
@@ -99,7 +101,8 @@ def trace_readings_to_risk(readings: DataFrame, ingested: DataFrame, as_of: dt.d
     count = F.count(F.lit(1)).alias("n")
     new = materialize(ingested.observe(landed, count).withColumn("reading_id", F.monotonically_increasing_id() + next_id), "new-readings")
     stored = readings.select("reading_id").distinct().count()
-    clean = materialize(clean_readings(readings.unionByName(new, allowMissingColumns=True), as_of).observe(cleaned, count), "clean")
+    clean = clean_readings(readings.unionByName(new, allowMissingColumns=True), as_of).select(*TRACED)
+    clean = materialize(clean.observe(cleaned, count), "clean")
     hourly = materialize(hourly_compliance(clean).observe(hours, count), "hourly")
     daily = materialize(daily_compliance(hourly).observe(days, count), "daily")
 

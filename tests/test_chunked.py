@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 import pandas as pd
+import pyarrow as pa
 
 from plantwatch.operators import chunked, rewards, text
 
@@ -147,3 +148,8 @@ def test_many_keys_are_folded_in_one_batch(spark):
     got = [r for b in batches for r in b.to_pylist() if r["_exit"] is None]
     assert [r["granted"] for r in got] == [True, False, True, False] * 300
     assert sum(r["_exit"] is not None for b in batches for r in b.to_pylist()) == 300
+
+
+def test_stretches_end_where_key_or_chunk_changes():
+    keys = pa.array(["a", "a", None, None, "b", "b", "b"])
+    assert chunked._chunk_ends(keys, pa.array([1, 1, 1, 2, 2, None, None])) == [2, 3, 4, 5, 7]

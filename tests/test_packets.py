@@ -1,6 +1,7 @@
 """Device-packet path: result SQL, the forwarding fold, bridge and intake rules."""
 
 import datetime as dt
+import json
 
 import pandas as pd
 import pytest
@@ -161,6 +162,20 @@ def test_fields_of_a_line_are_read_in_a_function_of_their_own(spark):
     assert plan.count("parseJson") == 2  # the line, and once more as a field if it could close an array
 
 
+def test_plain_lines_are_read_in_one_cast(spark):
+    # Made up for the test: the same fields as numbers, as texts and as truth values, close together and spaced out.
+    fields = ({"temp_c": 22.5, "mic_rms": 300.5, "accel": {"x": 3, "y": 4.0}, "mag": {"mag_uT": 40.04}, "color": None},
+              {"temp_c": 22.5, "mic_rms": "300.5", "accel": {"x": "3", "y": 4.0}, "mag": {"mag_uT": True}, "color": 7})
+    lines = [json.dumps({**f, "ts_ms": 1}, separators=s) for f in fields for s in ((",", ":"), (", ", ": "), (",", ":\t"))]
+    df = spark.createDataFrame([("D", "F", dt.datetime(2025, 1, 6, 0, 0, i), line) for i, line in enumerate(lines)],
+                               "device_id string, factory_id string, received_at timestamp_ntz, line string")
+    got = [(r.mic_rms, r.vibration_ms2, r.magnetic_ut, r.light_lux)
+           for r in pk.decode_device_packets(df).orderBy("received_at").collect()]
+    assert got == [(300.5, 5.0, 40.0, 114.4)] * 3 + [(None, 4.0, None, 114.4)] * 3
+    plan = pk.decode_lines(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("explode(transform(") == 1
+
+
 def test_packets_are_compared_by_plain_values():
     sent = [72.0, 40.0, 50.0, 100.0, 1000.0, None, 40.0]
     assert pk._similar([73.0, 42.0, 48.0, 120.0, 995.0, 0.1, 45.0], sent)
